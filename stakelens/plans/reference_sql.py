@@ -1,0 +1,22 @@
+"""DuckDB statements that state independently what each report returns.
+
+They read the raw tables as views named ``deposits``, ``withdrawals``,
+``eth_transactions`` and ``watchlist`` and serve as the reference the tests compare
+the Spark reports with. They are written for one machine and are not part of any job.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PACKAGE = "stakelens.plans.sql"
+
+
+def names() -> list[str]:
+    """Reports that have a reference statement."""
+    return sorted(p.name[:-4] for p in resources.files(_PACKAGE).iterdir() if p.name.endswith(".sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference statement of report ``name``."""
+    return resources.files(_PACKAGE).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -29,7 +29,12 @@ from stakelens.operators.scope import Addresses
 from stakelens.operators.series import share_of_total, top_k
 from stakelens.plans._inputs import legs_of, requested_subjects, transactions_of
 
-ZERO_WEI = F.lit(0).cast("decimal(38,0)")
+
+
+def zero_wei():
+    """Exact zero in the wei type, for sums that must stay ``decimal(38,0)``."""
+    return F.lit(0).cast("decimal(38,0)")
+
 # 10,000 ETH in wei: the threshold for whale transfers.
 WHALE_WEI = 10_000 * WEI_PER_ETH
 
@@ -39,11 +44,11 @@ def _flow_aggregates() -> list:
     return [
         F.count(F.lit(1)).alias("transfers"),
         F.sum(F.when(is_in, 1).otherwise(0)).alias("inbound"),
-        F.sum(F.when(is_in, v).otherwise(ZERO_WEI)).alias("received_wei"),
+        F.sum(F.when(is_in, v).otherwise(zero_wei())).alias("received_wei"),
         F.sum(F.when(is_out, 1).otherwise(0)).alias("outbound"),
-        F.sum(F.when(is_out, v).otherwise(ZERO_WEI)).alias("sent_wei"),
+        F.sum(F.when(is_out, v).otherwise(zero_wei())).alias("sent_wei"),
         F.sum(F.when(is_in, v).otherwise(-v)).alias("net_wei"),
-        F.sum(F.when(is_out, gas_fee_wei()).otherwise(ZERO_WEI)).alias("gas_wei"),
+        F.sum(F.when(is_out, gas_fee_wei()).otherwise(zero_wei())).alias("gas_wei"),
     ]
 
 
@@ -187,7 +192,7 @@ def whale_transfers(transactions: DataFrame, min_wei: int = WHALE_WEI, *, dedupl
 
 
 def _value_transfer_rows(transactions: DataFrame, deduplicated: bool) -> DataFrame:
-    cond = F.col("success") & (F.col("value") > ZERO_WEI)
+    cond = F.col("success") & (F.col("value") > zero_wei())
     return transactions_of(transactions, deduplicated, where=cond)
 
 
@@ -215,14 +220,14 @@ def gas_spend_ranking(transactions: DataFrame, k: int = 100, *, deduplicated: bo
 def network_monthly_gas(transactions: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per UTC month: transactions, failures, zero-value calls and gas paid network-wide."""
     tx = transactions_of(transactions, deduplicated)
-    is_transfer = F.col("success") & (F.col("value") > ZERO_WEI)
+    is_transfer = F.col("success") & (F.col("value") > zero_wei())
     g = tx.groupBy(month_start().alias("month")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count(F.when(~F.col("success"), 1)).alias("failed"),
-        F.count(F.when(F.col("value") == ZERO_WEI, 1)).alias("zero_value"),
+        F.count(F.when(F.col("value") == zero_wei(), 1)).alias("zero_value"),
         F.count(F.when(is_transfer, 1)).alias("transfers"),
         F.sum(gas_fee_wei()).alias("gas_wei"),
-        F.sum(F.when(is_transfer, gas_fee_wei()).otherwise(ZERO_WEI)).alias("transfer_gas_wei"),
+        F.sum(F.when(is_transfer, gas_fee_wei()).otherwise(zero_wei())).alias("transfer_gas_wei"),
         F.sum("gas_price").alias("_price_sum"),
     )
     return g.select(
