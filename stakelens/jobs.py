@@ -11,15 +11,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakelens.operators.scope import subject_transfer_legs as _legs
+from stakelens.plans import approx as apx
+from stakelens.plans import clusters as cl
 from stakelens.plans import deposits as dep
+from stakelens.plans import labels as lb
 from stakelens.plans import overview as ov
 from stakelens.plans import rewards as rew
 from stakelens.plans import transfers as tr
 from stakelens.plans import validators as val
 from stakelens.plans import watchlist as wl
+from stakelens.plans.refresh import refresh_report_tables as _refresh
+from stakelens.session import work_root
+from stakelens.sources import loaders
 from stakelens.sources.readers import read_deposits, read_transactions, read_watchlist, read_withdrawals
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs that write tables keep them: below the session's checkpoint folder."""
+    return f"{work_root(spark)}/stakelens"
+
+
+# Ingest.
+def load_deposits(spark: SparkSession, source: str) -> DataFrame:
+    return loaders.load_and_read(spark, source, "deposits", output_root(spark))
+
+
+def load_withdrawals(spark: SparkSession, source: str) -> DataFrame:
+    return loaders.load_and_read(spark, source, "withdrawals", output_root(spark))
+
+
+def load_transactions(spark: SparkSession, source: str) -> DataFrame:
+    return loaders.load_and_read(spark, source, "eth_transactions", output_root(spark))
+
+
+def data_quality_summary(spark: SparkSession, source: str) -> DataFrame:
+    return loaders.data_quality_summary(
+        read_deposits(spark, source), read_withdrawals(spark, source), read_transactions(spark, source)
+    )
+
+
+def refresh_report_tables(spark: SparkSession, source: str) -> DataFrame:
+    return _refresh(
+        read_deposits(spark, source), read_withdrawals(spark, source), read_transactions(spark, source), output_root(spark)
+    )
+
+
 # Deposit reports.
 def daily_deposits(spark: SparkSession, source: str) -> DataFrame:
     return dep.daily_deposits(read_deposits(spark, source))
@@ -237,3 +273,20 @@ def watchlist_validator_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def watchlist_flow_summary(spark: SparkSession, source: str) -> DataFrame:
     return wl.watchlist_flow_summary(read_watchlist(spark, source), read_transactions(spark, source))
+
+
+# Sketches, clusters and label guesses.
+def approx_depositors_by_entity(spark: SparkSession, source: str) -> DataFrame:
+    return apx.approx_depositors_by_entity(read_deposits(spark, source))
+
+
+def approx_reward_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return apx.approx_reward_quantiles(read_withdrawals(spark, source))
+
+
+def depositor_clusters(spark: SparkSession, source: str) -> DataFrame:
+    return cl.depositor_clusters(read_deposits(spark, source))
+
+
+def entity_label_inference(spark: SparkSession, source: str) -> DataFrame:
+    return lb.entity_label_inference(read_deposits(spark, source))

@@ -1,22 +1,33 @@
-"""DuckDB statements that state independently what each report returns.
+"""DuckDB statements that state independently what each query returns.
 
 They read the raw tables as views named ``deposits``, ``withdrawals``,
 ``eth_transactions`` and ``watchlist`` and serve as the reference the tests compare
-the Spark reports with. They are written for one machine and are not part of any job.
+the Spark jobs with. They are written for one machine and are not part of any job.
+Report statements sit in ``stakelens/plans/sql``, ingest statements in
+``stakelens/sources/sql``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGE = "stakelens.plans.sql"
+_PACKAGES = ("stakelens.plans.sql", "stakelens.sources.sql")
+
+
+def _files() -> dict[str, object]:
+    out = {}
+    for pkg in _PACKAGES:
+        for p in resources.files(pkg).iterdir():
+            if p.name.endswith(".sql"):
+                out[p.name[:-4]] = p
+    return out
 
 
 def names() -> list[str]:
-    """Reports that have a reference statement."""
-    return sorted(p.name[:-4] for p in resources.files(_PACKAGE).iterdir() if p.name.endswith(".sql"))
+    """Queries that have a reference statement."""
+    return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
-    """The reference statement of report ``name``."""
-    return resources.files(_PACKAGE).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference statement of query ``name``."""
+    return _files()[name].read_text(encoding="utf-8")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,16 +22,19 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs that persist state (loaders, published reports, incremental tables, stream
     checkpoints) write below it, so that a lost executor or a restarted driver finds
-    the same files. A machine-local folder would not survive either.
+    the same files. A machine-local folder would not survive either, so on a cluster
+    the setting is required; only a local-mode session without it gets a fresh folder
+    of its own, which is then registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
-            "before running jobs that keep state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
+                "before running jobs that keep state"
+            )
+        root = tempfile.mkdtemp(prefix="stakelens-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
