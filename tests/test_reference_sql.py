@@ -62,6 +62,9 @@ KEYS = {
     "watchlist_validator_summary": ["address"],
     "watchlist_flow_summary": ["address"],
     "data_quality_summary": ["table_name"],
+    "load_deposits": ["deposit_index"],
+    "load_withdrawals": ["withdrawal_index"],
+    "load_transactions": ["tx_hash"],
 }
 
 SAMPLES = ["sf0.01", "odd"]
