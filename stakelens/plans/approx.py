@@ -25,13 +25,23 @@ QUANTILE_ACCURACY = 10_000
 def approx_depositors_by_entity(deposits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per service: exact deposits and estimated distinct depositors and beneficiaries.
 
-    Distinct counts are unaffected by repeated deliveries, so no de-duplication runs.
+    Distinct counts are unaffected by repeated deliveries, so the sketches read the rows
+    as delivered. The exact deposit count runs as its own aggregation: mixed with the
+    sketches in one ``agg``, Spark would keep sketch buffers per deposit key. Both
+    sides are one row per service, joined on it.
     """
-    return deposits.groupBy(entity_or_direct().alias("entity")).agg(
-        F.countDistinct("deposit_index").alias("deposits"),
+    entity = entity_or_direct().alias("entity")
+    sketches = deposits.groupBy(entity).agg(
         F.approx_count_distinct("tx_from", rsd).alias("depositors"),
         F.approx_count_distinct("withdrawal_address", rsd).alias("beneficiaries"),
     )
+    exact = (
+        deposits.select(entity, "deposit_index")
+        .dropDuplicates(["deposit_index"])
+        .groupBy("entity")
+        .agg(F.count(F.lit(1)).alias("deposits"))
+    )
+    return exact.join(sketches, "entity").select("entity", "deposits", "depositors", "beneficiaries")
 
 
 def approx_reward_quantiles(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.operators.components import connected_components
-from stakelens.session import work_root
+from stakelens.session import ensure_checkpoint_dir
 from stakelens.sources.readers import clean_deposits
 
 
@@ -17,9 +17,7 @@ def depositor_clusters(deposits: DataFrame) -> DataFrame:
     transitive. Both addresses of a deposit lie in one cluster, so a deposit is counted
     in the cluster of its beneficiary.
     """
-    spark = deposits.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    ensure_checkpoint_dir(deposits.sparkSession)
     d = clean_deposits(deposits)
     comp = connected_components(d.select(F.col("tx_from").alias("src"), F.col("withdrawal_address").alias("dst")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -1,8 +1,8 @@
 """DuckDB statements that state independently what each query returns.
 
 They read the raw tables as views named ``deposits``, ``withdrawals``,
-``eth_transactions`` and ``watchlist`` and serve as the reference the tests compare
-the Spark jobs with. They are written for one machine and are not part of any job.
+``eth_transactions`` and ``watchlist``; the tests compare the Spark jobs with them.
+They are written for one machine and are not part of any job.
 Report statements sit in ``stakelens/plans/sql``, ingest statements in
 ``stakelens/sources/sql``.
 """
@@ -24,10 +24,10 @@ def _files() -> dict[str, object]:
 
 
 def names() -> list[str]:
-    """Queries that have a reference statement."""
+    """Queries that have a DuckDB statement."""
     return sorted(_files())
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement of query ``name``."""
+def expected_sql(name: str) -> str:
+    """The DuckDB statement of query ``name``."""
     return _files()[name].read_text(encoding="utf-8")

@@ -41,3 +41,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_id() -> str:
     """A fresh identifier for the folders one run writes."""
     return uuid.uuid4().hex[:16]
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Register ``{work root}/checkpoints`` for ``DataFrame.checkpoint`` unless one is set."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{work_root(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder

@@ -1,4 +1,4 @@
-"""Each report equals its DuckDB reference statement on the sample tables.
+"""Each report equals its DuckDB statement on the sample tables.
 
 The statements are written from the report definitions, independently of the Spark
 plans; rows are matched on the report's key columns.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from stakelens import jobs
-from stakelens.plans.reference_sql import names, reference_sql
+from stakelens.plans.expected_sql import names, expected_sql
 from tests.compare import compare, duckdb_result, rows_of
 
 KEYS = {
@@ -73,7 +73,7 @@ SAMPLES = ["sf0.01", "odd"]
 def run_and_compare(spark, folder: str, name: str) -> list[str]:
     result = getattr(jobs, name)(spark, folder)
     columns = result.columns
-    expected = duckdb_result(folder, reference_sql(name))
+    expected = duckdb_result(folder, expected_sql(name))
     assert list(expected.column_names) == columns
     key_idx = [columns.index(k) for k in KEYS[name]]
     return compare(rows_of(result.toArrow(), columns), rows_of(expected, columns), key_idx)
@@ -81,10 +81,10 @@ def run_and_compare(spark, folder: str, name: str) -> list[str]:
 
 @pytest.mark.parametrize("sample", SAMPLES)
 @pytest.mark.parametrize("name", [n for n in names() if hasattr(jobs, n)])
-def test_matches_reference(spark, data_dir, sample, name):
+def test_matches_duckdb(spark, data_dir, sample, name):
     problems = run_and_compare(spark, f"{data_dir}/{sample}", name)
     assert not problems, "\n".join(problems[:10])
 
 
-def test_every_reference_has_keys():
+def test_every_statement_has_keys():
     assert set(names()) <= set(KEYS)
