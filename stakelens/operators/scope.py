@@ -65,7 +65,8 @@ def value_transfers(transactions: DataFrame, addresses: Addresses = None) -> Dat
     lits = address_list(addresses)
     if lits is not None:
         tx = tx.where(F.col("from_address").isin(*lits) | F.col("to_address").isin(*lits))
-    return clean_transactions(tx)
+    # ``success`` is constant after the filter; leaving it out narrows the shuffle.
+    return clean_transactions(tx.drop("success"))
 
 
 def reward_withdrawals(withdrawals: DataFrame, limit_gwei: int = REWARD_LIMIT_GWEI) -> DataFrame:

@@ -25,19 +25,40 @@ def _scope(df: DataFrame, key: str, addresses: Addresses) -> DataFrame:
     return df
 
 
-def deposits_of(deposits: DataFrame, addresses: Addresses = None, deduplicated: bool = False, where: Column | None = None) -> DataFrame:
-    """Deposits with ``subject`` = ``withdrawal_address``."""
+def _narrow(df: DataFrame, key: str, columns) -> DataFrame:
+    if columns is None:
+        return df
+    keep = [key] + [c for c in columns if c != key]
+    return df.select(*keep)
+
+
+def deposits_of(
+    deposits: DataFrame,
+    addresses: Addresses = None,
+    deduplicated: bool = False,
+    where: Column | None = None,
+    columns=None,
+) -> DataFrame:
+    """Deposits with ``subject`` = ``withdrawal_address``, narrowed to ``columns`` if given."""
     df = deposits if where is None else deposits.where(where)
     df = _scope(df, "withdrawal_address", addresses)
+    df = _narrow(df, "deposit_index", None if columns is None else ["withdrawal_address", *columns])
     if not deduplicated:
         df = clean_deposits(df)
     return df.withColumn("subject", F.col("withdrawal_address"))
 
 
-def withdrawals_of(withdrawals: DataFrame, addresses: Addresses = None, deduplicated: bool = False, where: Column | None = None) -> DataFrame:
-    """Withdrawals with ``subject`` = ``address``."""
+def withdrawals_of(
+    withdrawals: DataFrame,
+    addresses: Addresses = None,
+    deduplicated: bool = False,
+    where: Column | None = None,
+    columns=None,
+) -> DataFrame:
+    """Withdrawals with ``subject`` = ``address``, narrowed to ``columns`` if given."""
     df = withdrawals if where is None else withdrawals.where(where)
     df = _scope(df, "address", addresses)
+    df = _narrow(df, "withdrawal_index", None if columns is None else ["address", *columns])
     if not deduplicated:
         df = clean_withdrawals(df)
     return df.withColumn("subject", F.col("address"))
@@ -52,9 +73,10 @@ def legs_of(transactions: DataFrame, addresses: Addresses = None, deduplicated:
     """
     if isinstance(addresses, DataFrame):
         tx = transactions.where(F.col("success") & (F.col("value") > F.lit(0).cast("decimal(38,0)")))
-        legs = transfer_legs(tx, None, deduplicated=True)
+        legs = transfer_legs(tx.drop("success"), None, deduplicated=True)
         legs = semi_join_subjects(legs, "subject", addresses)
-        return legs if deduplicated else legs.dropDuplicates(["tx_hash", "subject"])
+        # Legs of copies are identical rows, so a distinct over them removes repeats.
+        return legs if deduplicated else legs.distinct()
     if deduplicated:
         tx = transactions.where(F.col("success") & (F.col("value") > F.lit(0).cast("decimal(38,0)")))
         return transfer_legs(tx, addresses, deduplicated=True)

@@ -60,7 +60,7 @@ def reward_measures(
     the withdrawal total, so the table is scanned once.
     """
     until = ts_lit(as_of_instant(as_of))
-    staked = deposits_of(deposits, addresses, deduplicated).groupBy("subject").agg(
+    staked = deposits_of(deposits, addresses, deduplicated, columns=["amount_staked"]).groupBy("subject").agg(
         F.sum("amount_staked").alias("staked")
     )
     reward = _is_reward()
@@ -237,7 +237,9 @@ def monthly_apr_history(
     sums over it give the stake and rewards before each month's end (the cutoff), and
     the APR runs from the subject's first reward to that cutoff.
     """
-    dep = deposits_of(deposits, addresses, deduplicated).groupBy("subject", month_start().alias("month")).agg(
+    dep = deposits_of(deposits, addresses, deduplicated, columns=["block_time", "amount_staked"]).groupBy(
+        "subject", month_start().alias("month")
+    ).agg(
         F.sum("amount_staked").alias("_dep")
     )
     rew = withdrawals_of(withdrawals, addresses, deduplicated, where=_is_reward()).groupBy(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.sources.publish import Published, publish, read_published
-from stakelens.sources.readers import dedupe, read_table
+from stakelens.sources.readers import dedupe_by_key, read_table
 from stakelens.sources.schemas import TABLES
 
 ADDRESS_BYTES = 20
@@ -87,7 +87,7 @@ def valid_rows(raw: DataFrame, name: str) -> DataFrame:
 def clean_table(raw: DataFrame, name: str) -> DataFrame:
     """Valid rows, one per natural key, values unchanged."""
     _, key = TABLES[name]
-    return dedupe(valid_rows(raw, name), key)
+    return dedupe_by_key(valid_rows(raw, name), key)
 
 
 @dataclass(frozen=True)

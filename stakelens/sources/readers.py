@@ -43,12 +43,22 @@ def read_watchlist(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dedupe(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per natural key.
-
-    Planned as a hash aggregate on ``key``: copies that share a partition collapse
-    map-side, then one shuffle on the key, whose values are spread evenly whatever the
-    skew of the addresses.
+    """Drop repeated deliveries, given that rows equal in ``key`` are identical copies.
+
+    Planned as a hash aggregate over the columns of ``df`` (which must include ``key``):
+    copies that share a partition collapse map-side, then one shuffle spread by the
+    natural key whatever the skew of the addresses. Narrow ``df`` to the columns a
+    report needs first, since grouping columns cannot be pruned later.
+    ``dropDuplicates([key])`` would keep an arbitrary row per key instead, but plans as
+    a sort-based aggregate because ``first`` cannot buffer binary columns in a hash map.
     """
+    if key not in df.columns:
+        raise ValueError(f"{key} must be among the columns to de-duplicate")
+    return df.distinct()
+
+
+def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Exactly one row per ``key`` even if two deliveries of a key disagree."""
     return df.dropDuplicates([key])
 
 
