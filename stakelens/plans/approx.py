@@ -37,7 +37,7 @@ def approx_depositors_by_entity(deposits: DataFrame, rsd: float = DISTINCT_RSD)
     )
     exact = (
         deposits.select(entity, "deposit_index")
-        .dropDuplicates(["deposit_index"])
+        .distinct()
         .groupBy("entity")
         .agg(F.count(F.lit(1)).alias("deposits"))
     )

@@ -293,15 +293,16 @@ def idle_validators(
 
 
 def _exits(withdrawals: DataFrame, deduplicated: bool) -> DataFrame:
-    """Each validator's exit: its earliest withdrawal of at least 30 ETH (largest on a tie)."""
+    """Each validator's exit: its earliest withdrawal of at least 30 ETH (largest on a tie).
+
+    Exit-sized withdrawals are few (about one per validator), so the earliest time is
+    found with a hash aggregate and joined back to pick the largest amount at that time.
+    """
     w = withdrawals_of(withdrawals, None, deduplicated, where=F.col("amount") >= F.lit(EXIT_THRESHOLD_GWEI))
-    first = F.min(F.struct(F.col("block_time"), (-F.col("amount")).alias("neg_amount")))
-    return w.groupBy("subject", "validator_index").agg(first.alias("_e")).select(
-        "subject",
-        "validator_index",
-        F.col("_e.block_time").alias("exit_time"),
-        (-F.col("_e.neg_amount")).alias("exit_gwei"),
-    )
+    keys = ["subject", "validator_index"]
+    first = w.groupBy(*keys).agg(F.min("block_time").alias("exit_time"))
+    at_first = w.join(first, keys).where(F.col("block_time") == F.col("exit_time"))
+    return at_first.groupBy(*keys, "exit_time").agg(F.max("amount").alias("exit_gwei"))
 
 
 def network_monthly_exits(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
