@@ -171,6 +171,14 @@ def monthly_active_validators(spark: SparkSession, source: str) -> DataFrame:
     return val.monthly_active_validators(read_withdrawals(spark, source))
 
 
+def validator_exit_latency(spark: SparkSession, source: str) -> DataFrame:
+    return val.validator_exit_latency(read_withdrawals(spark, source))
+
+
+def network_exit_latency(spark: SparkSession, source: str) -> DataFrame:
+    return val.network_exit_latency(read_withdrawals(spark, source))
+
+
 # Transfer reports.
 def subject_transfer_legs(spark: SparkSession, source: str) -> DataFrame:
     return _legs(read_transactions(spark, source))

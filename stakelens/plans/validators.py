@@ -32,6 +32,7 @@ from stakelens.functions.numeric import (
     whole_days,
 )
 from stakelens.operators.combine import combine_summaries
+from stakelens.operators.quantiles import lower_median
 from stakelens.operators.rollups import active_flag, exited_flag
 from stakelens.operators.rollups import validator_rollup as rollup_withdrawals
 from stakelens.operators.scope import Addresses
@@ -368,3 +369,55 @@ def exit_events(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFr
         "exit_gwei",
         (F.col("exit_gwei") >= F.lit(FULL_EXIT_GWEI)).alias("full_exit"),
     )
+
+
+def validator_exit_latency(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
+    """Per exited validator: its exit, its last reward sweep before it and the gap between.
+
+    The exit is the earliest withdrawal of at least 30 ETH (the largest on a tie). Reward
+    sweeps (withdrawals under 1 ETH) strictly before the exit are joined by validator and
+    aggregated; a validator that exits without a prior sweep has NULL sweep columns and
+    0 sweeps. The join moves the reward rows once, keyed by validator, so no address
+    concentrates in one task.
+    """
+    exits = _exits(withdrawals, deduplicated)
+    keys = ["subject", "validator_index"]
+    rewards = withdrawals_of(
+        withdrawals, None, deduplicated, where=F.col("amount") < F.lit(REWARD_LIMIT_GWEI),
+        columns=["block_time", "validator_index", "amount"],
+    ).select(*keys, "block_time", "amount")
+    before = rewards.join(exits.select(*keys, "exit_time"), keys).where(F.col("block_time") < F.col("exit_time"))
+    sweeps = before.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sweeps_before_exit"),
+        F.max("block_time").alias("last_sweep"),
+        F.sum("amount").alias("rewards_before_exit_gwei"),
+    )
+    out = exits.join(sweeps, keys, "left").fillna(0, subset=["sweeps_before_exit", "rewards_before_exit_gwei"])
+    return out.select(
+        *keys,
+        "exit_time",
+        "exit_gwei",
+        "last_sweep",
+        "sweeps_before_exit",
+        "rewards_before_exit_gwei",
+        whole_days("last_sweep", "exit_time").alias("days_since_last_sweep"),
+    )
+
+
+def network_exit_latency(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
+    """Per UTC month of exit: exits, exits with a prior sweep, and the lower median and
+    mean of the whole days from the last reward sweep to the exit payment."""
+    lat = validator_exit_latency(withdrawals, deduplicated=deduplicated).withColumn("month", month_start("exit_time"))
+    g = lat.groupBy("month").agg(
+        F.count(F.lit(1)).alias("exits"),
+        F.count("last_sweep").alias("exits_after_sweep"),
+        F.avg("days_since_last_sweep").alias("mean_days"),
+    )
+    med = lower_median(lat, ["month"], "days_since_last_sweep", "median_days")
+    return g.join(med, "month", "left").select(
+        "month",
+        "exits",
+        "exits_after_sweep",
+        F.col("median_days").cast("long").alias("median_days"),
+        round_half_away("mean_days", 2).alias("mean_days"),
+    )

@@ -10,6 +10,20 @@ from pyspark.sql import SparkSession
 # Every period boundary (day, month, quarter) is a UTC boundary.
 SESSION_TIME_ZONE = "UTC"
 
+# Settings the jobs are designed for. The session owner applies them when building the
+# session: adaptive execution re-plans joins from measured sizes, coalesces small
+# shuffle partitions and splits skewed ones (hub addresses); the RocksDB state store
+# keeps the streams' seen-key state off the JVM heap.
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": SESSION_TIME_ZONE,
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone so ``date_trunc`` cuts days at 00:00 UTC."""

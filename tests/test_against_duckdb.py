@@ -41,6 +41,8 @@ KEYS = {
     "network_validator_cohorts": ["cohort"],
     "network_monthly_exits": ["month"],
     "monthly_active_validators": ["month"],
+    "validator_exit_latency": ["subject", "validator_index"],
+    "network_exit_latency": ["month"],
     "subject_transfer_legs": ["tx_hash", "subject"],
     "flow_summary": ["subject"],
     "monthly_flows": ["subject", "month"],
