@@ -29,6 +29,7 @@ from stakelens.operators.quantiles import lower_median
 from stakelens.operators.scope import Addresses
 from stakelens.operators.series import moving_average, running_total, top_k
 from stakelens.plans._inputs import deposits_of, requested_subjects, withdrawals_of
+from stakelens.session import ensure_checkpoint_dir
 
 LOOKBACK_DAYS = 90
 
@@ -274,8 +275,13 @@ def apr_rating_distribution(
     deduplicated: bool = False,
 ) -> DataFrame:
     """How many subjects fall in each APR rating, with their stake, rewards and median APR."""
-    m = reward_measures(deposits, withdrawals, None, as_of, deduplicated=deduplicated).withColumn(
-        "rating", apr_rating("apr")
+    ensure_checkpoint_dir(deposits.sparkSession)
+    # The measures feed the totals and several passes of the exact median: write them
+    # once to the checkpoint folder instead of recomputing the de-duplicated joins.
+    m = (
+        reward_measures(deposits, withdrawals, None, as_of, deduplicated=deduplicated)
+        .select(apr_rating("apr").alias("rating"), "apr", "staked", "rewards")
+        .checkpoint()
     )
     grouped = m.groupBy("rating").agg(
         F.count(F.lit(1)).alias("subjects"),

@@ -285,17 +285,28 @@ def counterparty_type_totals(transactions: DataFrame, *, deduplicated: bool = Fa
     )
 
 
-def approx_daily_active_addresses(transactions: DataFrame, rsd: float = 0.01, *, deduplicated: bool = False) -> DataFrame:
-    """Per UTC day: exact transfers and HyperLogLog++ estimates of active addresses.
+def approx_daily_active_addresses(
+    transactions: DataFrame, rsd: float = 0.01, *, sketch: bool = False, deduplicated: bool = False
+) -> DataFrame:
+    """Per UTC day: transfers, and distinct active addresses and senders.
 
     Every transfer has exactly one sender leg, so counting sender legs counts transfers
-    exactly in the same single aggregation as the two sketches.
+    exactly in the same aggregation. The distinct counts are exact by default: with one
+    group per day, a HyperLogLog++ buffer per day and task (16 KB at 1% error) moves more
+    data than the distinct ``(day, address)`` pairs of the two-phase exact count, which
+    never gathers a day into one task. ``sketch=True`` uses HyperLogLog++ at ``rsd``,
+    worthwhile when days are few and addresses per day many.
     """
     legs = legs_of(transactions, None, deduplicated)
+    sender = F.when(F.col("is_out"), F.col("subject"))
+    if sketch:
+        active, senders = F.approx_count_distinct("subject", rsd), F.approx_count_distinct(sender, rsd)
+    else:
+        active, senders = F.countDistinct("subject"), F.countDistinct(sender)
     return legs.groupBy(day_start().alias("day")).agg(
         F.count(F.when(F.col("is_out"), 1)).alias("transfers"),
-        F.approx_count_distinct("subject", rsd).alias("active_addresses"),
-        F.approx_count_distinct(F.when(F.col("is_out"), F.col("subject")), rsd).alias("senders"),
+        active.alias("active_addresses"),
+        senders.alias("senders"),
     )
 
 

@@ -54,6 +54,7 @@ KEYS = {
     "network_monthly_gas": ["month"],
     "top_counterparty_pairs": ["from_address", "to_address"],
     "counterparty_type_totals": ["counterparty_type"],
+    "approx_daily_active_addresses": ["day"],
     "staking_overview": ["subject"],
     "subject_profile": ["subject"],
     "subject_activity_days": ["subject"],

@@ -66,6 +66,8 @@ def test_distinct_sketches_within_five_percent(spark, data_dir):
     for r in exact.collect():
         assert abs(est[r.entity].depositors - r.dep) <= 0.05 * r.dep
         assert abs(est[r.entity].beneficiaries - r.ben) <= 0.05 * r.ben
+        if r.dep < 1000:
+            assert est[r.entity].depositors == r.dep
 
 
 def test_reward_quantiles_follow_the_rank_rule(spark, data_dir):
@@ -117,3 +119,14 @@ def test_label_guesses_beat_held_out_labels(spark, data_dir):
     guesses = labels.entity_label_inference(d)
     unlabelled = d.dropDuplicates(["deposit_index"]).where(F.col("entity").isNull()).count()
     assert guesses.count() == unlabelled
+
+
+def test_daily_active_sketch_within_five_percent(spark, data_dir):
+    t = read_transactions(spark, f"{data_dir}/sf0.01")
+    exact = {r.day: r for r in transfers.approx_daily_active_addresses(t).collect()}
+    for r in transfers.approx_daily_active_addresses(t, sketch=True).collect():
+        e = exact[r.day]
+        assert r.transfers == e.transfers
+        # A sketch may miss a small count by one; beyond that it stays within 5%.
+        assert abs(r.active_addresses - e.active_addresses) <= max(1, 0.05 * e.active_addresses)
+        assert abs(r.senders - e.senders) <= max(1, 0.05 * e.senders)
