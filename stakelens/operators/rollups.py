@@ -29,6 +29,21 @@ def validator_rollup(withdrawals: DataFrame) -> DataFrame:
     )
 
 
+def period_rollup(df: DataFrame, grain: str, *measures, keys=("subject",), column: str = "block_time", name: str | None = None) -> DataFrame:
+    """Measures per key and calendar ``grain`` ("day", "month", "quarter") of ``column``.
+
+    The period is the UTC start of the grain, as a timestamp, in a column named after
+    the grain unless ``name`` says otherwise.
+    """
+    period = F.date_trunc(grain, F.col(column)).alias(name or grain)
+    return df.groupBy(*keys, period).agg(*measures)
+
+
+def net_flow(value: str = "value", inbound: str = "is_in"):
+    """Signed value: plus when the subject received it, minus otherwise (self-transfers add)."""
+    return F.when(F.col(inbound), F.col(value)).otherwise(-F.col(value))
+
+
 def exited_flag(peak_col: str = "peak_gwei"):
     """1 when the largest withdrawal reaches the exit threshold, 0 below it, NULL on NULL."""
     peak = F.col(peak_col)

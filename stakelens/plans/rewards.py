@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.classifiers import REWARD_LIMIT_GWEI, apr_rating
+from stakelens.functions.finance import estimated_apr, net_roi, reward_roi
 from stakelens.functions.numeric import (
-    DAYS_PER_YEAR,
     as_of_instant,
     day_start,
     gwei_to_eth,
@@ -26,7 +26,7 @@ from stakelens.functions.numeric import (
 )
 from stakelens.operators.combine import combine_summaries, full_combine
 from stakelens.operators.quantiles import lower_median
-from stakelens.operators.scope import Addresses
+from stakelens.operators.scope import Addresses, reward_withdrawals, trailing_days
 from stakelens.operators.series import moving_average, running_total, top_k
 from stakelens.plans._inputs import deposits_of, requested_subjects, withdrawals_of
 from stakelens.session import ensure_checkpoint_dir
@@ -38,15 +38,6 @@ def _is_reward():
     return F.col("amount") < F.lit(REWARD_LIMIT_GWEI)
 
 
-def estimated_apr(rewards_eth, staked_eth, first_reward, until) -> F.Column:
-    """rewards / staked * 365.25 / max(whole days from first reward to ``until``, 1) * 100.
-
-    Simple, not compounded, on lifetime stake; NULL on a NULL or zero stake.
-    """
-    days = F.greatest(whole_days(first_reward, until), F.lit(1))
-    return safe_div(rewards_eth, staked_eth) * F.lit(DAYS_PER_YEAR) / days * 100
-
-
 def reward_measures(
     deposits: DataFrame,
     withdrawals: DataFrame,
@@ -87,8 +78,8 @@ def reward_measures(
         "earning_validators",
         "staked",
         withdrawn.alias("withdrawn"),
-        (safe_div(rewards, F.col("staked")) * 100).alias("rewards_roi"),
-        (safe_div(withdrawn - F.col("staked"), F.col("staked")) * 100).alias("net_roi"),
+        reward_roi(rewards, F.col("staked")).alias("rewards_roi"),
+        net_roi(withdrawn, F.col("staked")).alias("net_roi"),
         apr.alias("apr"),
         "first_reward",
         "last_reward",
@@ -147,9 +138,8 @@ def daily_rewards(
     runs first and reaches the scan; the averages then count rows, so empty days are
     skipped and the first rows average over fewer days.
     """
-    start = as_of_instant(as_of) - dt.timedelta(days=lookback_days)
-    cond = _is_reward() & (F.col("block_time") >= ts_lit(start))
-    w = withdrawals_of(withdrawals, addresses, deduplicated, where=cond)
+    recent = trailing_days(reward_withdrawals(withdrawals), as_of_instant(as_of), lookback_days)
+    w = withdrawals_of(recent, addresses, deduplicated)
     daily = w.groupBy("subject", day_start().alias("day")).agg(
         F.count(F.lit(1)).alias("reward_events"),
         F.countDistinct("validator_index").alias("validators"),

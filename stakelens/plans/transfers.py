@@ -25,6 +25,7 @@ from stakelens.functions.numeric import (
     whole_days,
 )
 from stakelens.operators.combine import combine_summaries
+from stakelens.operators.rollups import net_flow
 from stakelens.operators.scope import Addresses
 from stakelens.operators.series import share_of_total, top_k
 from stakelens.plans._inputs import legs_of, requested_subjects, transactions_of
@@ -47,7 +48,7 @@ def _flow_aggregates() -> list:
         F.sum(F.when(is_in, v).otherwise(zero_wei())).alias("received_wei"),
         F.sum(F.when(is_out, 1).otherwise(0)).alias("outbound"),
         F.sum(F.when(is_out, v).otherwise(zero_wei())).alias("sent_wei"),
-        F.sum(F.when(is_in, v).otherwise(-v)).alias("net_wei"),
+        F.sum(net_flow()).alias("net_wei"),
         F.sum(F.when(is_out, gas_fee_wei()).otherwise(zero_wei())).alias("gas_wei"),
     ]
 

@@ -19,8 +19,8 @@ from stakelens.functions.classifiers import (
     exit_status,
     lifecycle_status,
 )
+from stakelens.functions.finance import annualized, reward_roi
 from stakelens.functions.numeric import (
-    DAYS_PER_YEAR,
     GWEI_PER_ETH,
     as_of_instant,
     gwei_to_eth,
@@ -123,7 +123,7 @@ def _validator_performance(r: DataFrame) -> DataFrame:
     days = whole_days("first_activity", "last_activity") + 1
     rewards = gwei_to_eth("rewards_gwei")
     return r.withColumn("days_active", days.cast("long")).withColumn("_rewards", rewards).withColumn(
-        "_annualized", F.col("_rewards") / F.col("days_active") * F.lit(DAYS_PER_YEAR)
+        "_annualized", annualized("_rewards", "days_active")
     )
 
 
@@ -143,7 +143,7 @@ def top_validators(withdrawals: DataFrame, addresses: Addresses = None, k: int =
         "withdrawals",
         "days_active",
         round_half_away("_annualized", 6).alias("annualized_eth"),
-        round_half_away(F.col("_rewards") / F.lit(VALIDATOR_STAKE_ETH) * 100, 4).alias("rewards_roi_pct"),
+        round_half_away(reward_roi("_rewards", F.lit(VALIDATOR_STAKE_ETH)), 4).alias("rewards_roi_pct"),
         exit_status("peak_gwei").alias("status"),
         "first_activity",
         "last_activity",
