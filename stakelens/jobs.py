@@ -179,6 +179,10 @@ def network_exit_latency(spark: SparkSession, source: str) -> DataFrame:
     return val.network_exit_latency(read_withdrawals(spark, source))
 
 
+def validator_sweep_regularity(spark: SparkSession, source: str) -> DataFrame:
+    return val.validator_sweep_regularity(read_withdrawals(spark, source))
+
+
 # Transfer reports.
 def subject_transfer_legs(spark: SparkSession, source: str) -> DataFrame:
     return _legs(read_transactions(spark, source))

@@ -32,7 +32,7 @@ from stakelens.functions.numeric import (
     whole_days,
 )
 from stakelens.operators.combine import combine_summaries
-from stakelens.operators.quantiles import lower_median
+from stakelens.operators.quantiles import kth_smallest, lower_median
 from stakelens.operators.rollups import active_flag, exited_flag
 from stakelens.operators.rollups import validator_rollup as rollup_withdrawals
 from stakelens.operators.scope import Addresses
@@ -421,3 +421,44 @@ def network_exit_latency(withdrawals: DataFrame, *, deduplicated: bool = False)
         F.col("median_days").cast("long").alias("median_days"),
         round_half_away("mean_days", 2).alias("mean_days"),
     )
+
+
+MICROS_PER_DAY = 86_400_000_000.0
+
+
+def validator_sweep_regularity(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
+    """Per validator: gaps between consecutive reward sweeps, their lower median, 95th
+    percentile, largest and latest, and whether the latest gap is over twice the median.
+
+    Gaps come from a window over each validator's own sweeps (bounded by the time span,
+    whatever the size of its address); the order statistics are exact and computed per
+    validator without gathering validators into few tasks.
+    """
+    keys = ["subject", "validator_index"]
+    w = withdrawals_of(
+        withdrawals, None, deduplicated, where=F.col("amount") < F.lit(REWARD_LIMIT_GWEI),
+        columns=["block_time", "validator_index"],
+    ).select(*keys, "block_time")
+    order = Window.partitionBy(*keys).orderBy("block_time")
+    gaps = (
+        w.withColumn("_prev", F.lag("block_time").over(order))
+        .where(F.col("_prev").isNotNull())
+        .withColumn("gap_days", (F.unix_micros("block_time") - F.unix_micros("_prev")) / F.lit(MICROS_PER_DAY))
+    )
+    g = gaps.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.max("gap_days").alias("max_gap_days"),
+        F.max_by("gap_days", "block_time").alias("last_gap_days"),
+    )
+    med = lower_median(gaps, keys, "gap_days", "median_gap_days")
+    p95 = kth_smallest(gaps, keys, "gap_days", lambda n: F.ceil(n * 0.95), "p95_gap_days", 0.95)
+    out = g.join(med, keys).join(p95, keys)
+    return out.select(
+        *keys,
+        "gaps",
+        "median_gap_days",
+        "p95_gap_days",
+        "max_gap_days",
+        "last_gap_days",
+        (F.col("last_gap_days") > 2 * F.col("median_gap_days")).alias("slowing"),
+    )

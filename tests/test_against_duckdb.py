@@ -43,6 +43,7 @@ KEYS = {
     "monthly_active_validators": ["month"],
     "validator_exit_latency": ["subject", "validator_index"],
     "network_exit_latency": ["month"],
+    "validator_sweep_regularity": ["subject", "validator_index"],
     "subject_transfer_legs": ["tx_hash", "subject"],
     "flow_summary": ["subject"],
     "monthly_flows": ["subject", "month"],
