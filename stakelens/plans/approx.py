@@ -15,6 +15,7 @@ from stakelens.functions.numeric import GWEI_PER_ETH
 from stakelens.operators.joins import bounded_broadcast
 from stakelens.operators.scope import Addresses
 from stakelens.plans._inputs import withdrawals_of
+from stakelens.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketches: 1%, so a 5% bound is
 # five standard errors away.
@@ -39,9 +40,15 @@ def approx_depositors_by_entity(
     in one ``agg``, Spark would keep sketch buffers per deposit key.
     """
     keyed = deposits.select(entity_or_direct().alias("entity"), "deposit_index", "tx_from", "withdrawal_address")
-    sketches = keyed.groupBy("entity").agg(
-        F.approx_count_distinct("tx_from", rsd).alias("_dep_est"),
-        F.approx_count_distinct("withdrawal_address", rsd).alias("_ben_est"),
+    ensure_checkpoint_dir(deposits.sparkSession)
+    # One row per service, used twice below: computed once and checkpointed.
+    sketches = (
+        keyed.groupBy("entity")
+        .agg(
+            F.approx_count_distinct("tx_from", rsd).alias("_dep_est"),
+            F.approx_count_distinct("withdrawal_address", rsd).alias("_ben_est"),
+        )
+        .checkpoint()
     )
     small = sketches.where(F.least("_dep_est", "_ben_est") < F.lit(exact_below)).select("entity")
     recount = (

@@ -32,7 +32,7 @@ from stakelens.functions.numeric import (
     whole_days,
 )
 from stakelens.operators.combine import combine_summaries
-from stakelens.operators.quantiles import kth_smallest, lower_median
+from stakelens.operators.quantiles import lower_median
 from stakelens.operators.rollups import active_flag, exited_flag
 from stakelens.operators.rollups import validator_rollup as rollup_withdrawals
 from stakelens.operators.scope import Addresses
@@ -430,30 +430,34 @@ def validator_sweep_regularity(withdrawals: DataFrame, *, deduplicated: bool = F
     """Per validator: gaps between consecutive reward sweeps, their lower median, 95th
     percentile, largest and latest, and whether the latest gap is over twice the median.
 
-    Gaps come from a window over each validator's own sweeps (bounded by the time span,
-    whatever the size of its address); the order statistics are exact and computed per
-    validator without gathering validators into few tasks.
+    A validator's sweeps are bounded by the ledger's time span (one every few days),
+    not by data volume or the size of its address, so the gaps and their exact ranks
+    come from windows over each validator's own rows: one shuffle by validator, one
+    sort, one aggregation.
     """
     keys = ["subject", "validator_index"]
     w = withdrawals_of(
         withdrawals, None, deduplicated, where=F.col("amount") < F.lit(REWARD_LIMIT_GWEI),
         columns=["block_time", "validator_index"],
     ).select(*keys, "block_time")
-    order = Window.partitionBy(*keys).orderBy("block_time")
+    by_time = Window.partitionBy(*keys).orderBy("block_time")
     gaps = (
-        w.withColumn("_prev", F.lag("block_time").over(order))
+        w.withColumn("_prev", F.lag("block_time").over(by_time))
         .where(F.col("_prev").isNotNull())
         .withColumn("gap_days", (F.unix_micros("block_time") - F.unix_micros("_prev")) / F.lit(MICROS_PER_DAY))
     )
-    g = gaps.groupBy(*keys).agg(
+    by_gap = Window.partitionBy(*keys).orderBy("gap_days")
+    ranked = gaps.withColumn("_rank", F.row_number().over(by_gap)).withColumn(
+        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    )
+    g = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("gaps"),
+        F.max(F.when(F.col("_rank") == F.ceil(F.col("_n") * 0.5), F.col("gap_days"))).alias("median_gap_days"),
+        F.max(F.when(F.col("_rank") == F.ceil(F.col("_n") * 0.95), F.col("gap_days"))).alias("p95_gap_days"),
         F.max("gap_days").alias("max_gap_days"),
         F.max_by("gap_days", "block_time").alias("last_gap_days"),
     )
-    med = lower_median(gaps, keys, "gap_days", "median_gap_days")
-    p95 = kth_smallest(gaps, keys, "gap_days", lambda n: F.ceil(n * 0.95), "p95_gap_days", 0.95)
-    out = g.join(med, keys).join(p95, keys)
-    return out.select(
+    return g.select(
         *keys,
         "gaps",
         "median_gap_days",
