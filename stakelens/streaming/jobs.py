@@ -115,14 +115,16 @@ class ExitAlerts:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        first = F.min(F.struct(F.col("block_time"), (-F.col("amount")).alias("neg")))
-        cand = df.groupBy("validator_index", F.col("address").alias("subject")).agg(first.alias("_e")).select(
-            "validator_index",
-            "subject",
-            F.col("_e.block_time").alias("exit_time"),
-            (-F.col("_e.neg")).alias("exit_gwei"),
+        rows = df.select("validator_index", F.col("address").alias("subject"), "block_time", "amount")
+        keys = ["validator_index", "subject"]
+        first = rows.groupBy(*keys).agg(F.min("block_time").alias("exit_time"))
+        cand = (
+            rows.join(first, keys)
+            .where(F.col("block_time") == F.col("exit_time"))
+            .groupBy(*keys, "exit_time")
+            .agg(F.max("amount").alias("exit_gwei"))
+            .withColumn("full_exit", F.col("exit_gwei") >= F.lit(FULL_EXIT_GWEI))
         )
-        cand = cand.withColumn("full_exit", F.col("exit_gwei") >= F.lit(FULL_EXIT_GWEI))
         try:
             alerted = spark.read.parquet(self.path).select("validator_index")
         except AnalysisException:
