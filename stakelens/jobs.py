@@ -17,6 +17,7 @@ from stakelens.plans import deposits as dep
 from stakelens.plans import labels as lb
 from stakelens.plans import overview as ov
 from stakelens.plans import rewards as rew
+from stakelens.plans import services as svc
 from stakelens.plans import transfers as tr
 from stakelens.plans import validators as val
 from stakelens.plans import watchlist as wl
@@ -122,6 +123,10 @@ def top_subjects_by_apr(spark: SparkSession, source: str) -> DataFrame:
     return rew.top_subjects_by_apr(read_deposits(spark, source), read_withdrawals(spark, source))
 
 
+def service_reward_yield(spark: SparkSession, source: str) -> DataFrame:
+    return svc.service_reward_yield(read_deposits(spark, source), read_withdrawals(spark, source))
+
+
 # Validator reports.
 def validator_rollup(spark: SparkSession, source: str) -> DataFrame:
     return val.validator_rollup(read_withdrawals(spark, source))

@@ -29,6 +29,7 @@ KEYS = {
     "monthly_apr_history": ["subject", "month"],
     "apr_rating_distribution": ["rating"],
     "top_subjects_by_apr": ["subject"],
+    "service_reward_yield": ["service", "month"],
     "validator_rollup": ["subject", "validator_index"],
     "validator_summary": ["subject"],
     "validator_status_breakdown": ["subject", "status"],

@@ -14,6 +14,7 @@ from stakelens.functions.classifiers import BEACON_DEPOSIT_CONTRACT, BURN_ADDRES
 from stakelens.plans import deposits as dep
 from stakelens.plans import overview as ov
 from stakelens.plans import rewards as rew
+from stakelens.plans import services as svc
 from stakelens.plans import transfers as tr
 from stakelens.plans import validators as val
 from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
@@ -244,3 +245,24 @@ def test_watchlist_dataframe_scope(spark, deposits, withdrawals, transactions):
     rows = {r.subject: r for r in ov.staking_overview(deposits, withdrawals, transactions, watch).collect()}
     assert set(rows) == {A, Z}
     assert rows[A].transfers == 7 and rows[Z].transfers == 0
+
+
+def test_service_reward_yield_splits_rewards_by_stake_share(deposits, withdrawals):
+    # A holds 96 ETH from pool_a, 128 ETH without a service and 32 ETH from pool_b;
+    # B holds 32 ETH from pool_a but earns no rewards (its only withdrawal is an exit).
+    rows = {(r.service, r.month.date().isoformat()): r for r in svc.service_reward_yield(deposits, withdrawals).collect()}
+    assert set(rows) == {
+        (s, m) for s in ("pool_a", "Direct Deposit", "pool_b") for m in ("2023-12-01", "2024-01-01", "2024-04-01")
+    }
+    jan = {s: rows[(s, "2024-01-01")] for s in ("pool_a", "Direct Deposit", "pool_b")}
+    # January rewards: 0.03 + 0.01 + 0.999999999 ETH (exactly 1 ETH is not a reward).
+    assert jan["pool_a"].rewards_eth == pytest.approx(0.39)
+    assert jan["Direct Deposit"].rewards_eth == pytest.approx(0.52)
+    assert jan["pool_b"].rewards_eth == pytest.approx(0.13)
+    assert all(r.beneficiaries == 1 for r in rows.values())
+    # Stake at month end spans all beneficiaries: pool_a has A's 96 and B's 32.
+    assert jan["pool_a"].staked_eth == 128.0 and jan["pool_b"].staked_eth == 32.0
+    dec = rows[("pool_a", "2023-12-01")]
+    assert dec.rewards_eth == pytest.approx(0.0075)
+    assert dec.apr_pct == pytest.approx(round(0.0075 / 128 * 365.25 / 31 * 100, 2))
+    assert dec.rating == "Below Average (Under 3%)"
