@@ -127,6 +127,10 @@ def service_reward_yield(spark: SparkSession, source: str) -> DataFrame:
     return svc.service_reward_yield(read_deposits(spark, source), read_withdrawals(spark, source))
 
 
+def service_concentration(spark: SparkSession, source: str) -> DataFrame:
+    return svc.service_concentration(read_deposits(spark, source))
+
+
 # Validator reports.
 def validator_rollup(spark: SparkSession, source: str) -> DataFrame:
     return val.validator_rollup(read_withdrawals(spark, source))

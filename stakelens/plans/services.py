@@ -15,6 +15,7 @@ from stakelens.functions.classifiers import REWARD_LIMIT_GWEI, apr_rating, entit
 from stakelens.functions.numeric import gwei_to_eth, month_start, round_half_away, safe_div
 from stakelens.operators.series import running_total
 from stakelens.plans._inputs import deposits_of, withdrawals_of
+from stakelens.plans.labels import service_key
 
 DAYS_PER_YEAR = 365.25
 
@@ -99,3 +100,52 @@ def service_reward_yield(deposits: DataFrame, withdrawals: DataFrame, *, dedupli
         round_half_away(apr, 2).alias("apr_pct"),
         apr_rating(apr).alias("rating"),
     )
+
+
+def service_concentration(deposits: DataFrame, *, deduplicated: bool = False) -> DataFrame:
+    """How concentrated labelled stake is among staking services, per calendar month.
+
+    Services are matched on their trimmed, case-folded name; deposits without a service
+    are left out. Columns: ``month``, ``services`` (services depositing that month),
+    ``staked_eth`` (that month's labelled deposits), ``month_hhi`` (Herfindahl index of
+    the month's deposits by service: the sum of squared shares, 1 for one service),
+    ``cumulative_eth`` (labelled stake up to the month's end), ``cumulative_hhi`` (the
+    index of that stake) and ``effective_services`` (its inverse).
+
+    The stake index needs every service's stake at every month, including months in
+    which it did not deposit. Instead of a grid of services and months, each
+    (service, month) row adds the change of its squared running stake, and a running
+    sum over months of those changes is the sum of squares at each month's end. All
+    windows run over aggregated rows: per service over its months, and over the months
+    of the ledger's time span.
+    """
+    d = deposits_of(
+        deposits, None, deduplicated, where=F.col("entity").isNotNull(), columns=["block_time", "amount_staked", "entity"]
+    )
+    per = d.groupBy(service_key().alias("service"), month_start().alias("month")).agg(
+        F.sum("amount_staked").alias("_dep")
+    )
+    cum = running_total("_dep", ["month"], partition=("service",))
+    per = per.withColumn("_cum", cum).withColumn("_prev_cum", F.lag("_cum").over(
+        Window.partitionBy("service").orderBy("month")
+    ))
+    square_change = F.pow(F.coalesce(F.col("_cum"), F.lit(0.0)), 2) - F.pow(F.coalesce(F.col("_prev_cum"), F.lit(0.0)), 2)
+    monthly = per.groupBy("month").agg(
+        F.count(F.lit(1)).alias("services"),
+        F.sum("_dep").alias("_flow"),
+        F.sum(F.pow(F.col("_dep"), 2)).alias("_flow_sq"),
+        F.sum(square_change).alias("_sq_change"),
+    )
+    stock = running_total("_flow", ["month"], partition=())
+    stock_sq = running_total("_sq_change", ["month"], partition=())
+    monthly = monthly.withColumn("_stock", stock).withColumn("_stock_sq", stock_sq)
+    stock_hhi = safe_div(F.col("_stock_sq"), F.pow(F.col("_stock"), 2))
+    return monthly.select(
+        "month",
+        "services",
+        round_half_away("_flow", 2).alias("staked_eth"),
+        round_half_away(safe_div(F.col("_flow_sq"), F.pow(F.col("_flow"), 2)), 6).alias("month_hhi"),
+        round_half_away("_stock", 2).alias("cumulative_eth"),
+        round_half_away(stock_hhi, 6).alias("cumulative_hhi"),
+        round_half_away(safe_div(F.lit(1.0), stock_hhi), 4).alias("effective_services"),
+    )

@@ -266,3 +266,28 @@ def test_service_reward_yield_splits_rewards_by_stake_share(deposits, withdrawal
     assert dec.rewards_eth == pytest.approx(0.0075)
     assert dec.apr_pct == pytest.approx(round(0.0075 / 128 * 365.25 / 31 * 100, 2))
     assert dec.rating == "Below Average (Under 3%)"
+
+
+def test_service_concentration_carries_stake_through_quiet_months(spark, deposits):
+    rows = {r.month.date().isoformat(): r for r in svc.service_concentration(deposits).collect()}
+    # Deposits without a service are left out; months without labelled deposits have no row.
+    assert sorted(rows) == ["2023-01-01", "2023-02-01", "2023-04-01", "2023-05-01"]
+    assert rows["2023-02-01"].cumulative_eth == 96.0 and rows["2023-02-01"].cumulative_hhi == 1.0
+    # April: pool_a keeps its 96 ETH from earlier months, pool_b adds 32.
+    apr = rows["2023-04-01"]
+    assert (apr.services, apr.month_hhi, apr.cumulative_eth) == (1, 1.0, 128.0)
+    assert apr.cumulative_hhi == pytest.approx(0.625) and apr.effective_services == pytest.approx(1.6)
+    may = rows["2023-05-01"]
+    assert may.cumulative_hhi == pytest.approx(0.68) and may.effective_services == pytest.approx(1.4706)
+
+
+def test_service_concentration_matches_names_loosely(spark):
+    rows = [
+        (1, t("2024-01-01 00:00"), A, B, 10.0, "Pool A", "liquid"),
+        (2, t("2024-01-02 00:00"), A, B, 10.0, "  pool a ", None),
+        (3, t("2024-01-03 00:00"), A, C, 20.0, "POOL B", None),
+        (4, t("2024-01-04 00:00"), A, C, None, "pool c", None),
+    ]
+    r = one(svc.service_concentration(spark.createDataFrame(rows, DEPOSITS)))
+    # Two services with 20 ETH each; a service whose amounts are all NULL holds no stake.
+    assert (r.services, r.staked_eth, r.month_hhi, r.cumulative_hhi, r.effective_services) == (3, 40.0, 0.5, 0.5, 2.0)
