@@ -6,8 +6,9 @@ grouped ``min``), then jumps each label to its own label (a join of the labels w
 themselves), which halves the remaining distance along long chains. Labels only
 decrease and always name a node of the same component, so at the fixed point every
 component carries its smallest node. The loop runs on the driver but moves no data
-through it: each round ends with one count of changed labels, and the labels are
-checkpointed to the shared checkpoint folder to cut the lineage.
+through it: each round checkpoints the labels to the shared checkpoint folder, cutting
+the lineage, and counts the changed labels. Each node's previous label rides along in
+the grouped ``min``, so the count is a filter over the checkpoint, not another join.
 """
 
 from __future__ import annotations
@@ -31,20 +32,23 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
     labels = nodes.withColumn("label", F.col("node")).checkpoint()
 
+    label_type = labels.schema["label"].dataType
     for _ in range(max_rounds):
-        # Smallest label over the node and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        # Smallest label over the node and its neighbours; ``old`` keeps the node's own.
+        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
+            F.col("b").alias("node"), "label", F.lit(None).cast(label_type).alias("old")
+        )
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        spread = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         # Pointer jumping: replace a label by the label of that label.
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("parent"))
         jumped = spread.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"), "old"
         )
         jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        )
-        labels = jumped
+        # Labels never grow, so a label changed exactly when it is below the old one.
+        changed = jumped.where(F.col("label") < F.col("old")).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
