@@ -32,7 +32,7 @@ from stakelens.functions.numeric import (
     whole_days,
 )
 from stakelens.operators.combine import combine_summaries
-from stakelens.operators.quantiles import lower_median
+from stakelens.operators.quantiles import histogram_lower_median, with_histogram_ranks
 from stakelens.operators.rollups import active_flag, exited_flag
 from stakelens.operators.rollups import validator_rollup as rollup_withdrawals
 from stakelens.operators.scope import Addresses
@@ -406,15 +406,25 @@ def validator_exit_latency(withdrawals: DataFrame, *, deduplicated: bool = False
 
 def network_exit_latency(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per UTC month of exit: exits, exits with a prior sweep, and the lower median and
-    mean of the whole days from the last reward sweep to the exit payment."""
-    lat = validator_exit_latency(withdrawals, deduplicated=deduplicated).withColumn("month", month_start("exit_time"))
-    g = lat.groupBy("month").agg(
-        F.count(F.lit(1)).alias("exits"),
-        F.count("last_sweep").alias("exits_after_sweep"),
-        F.avg("days_since_last_sweep").alias("mean_days"),
+    mean of the whole days from the last reward sweep to the exit payment.
+
+    The latencies are whole days within the ledger's time span, so one aggregation
+    into a histogram of (month, days) counts carries every measure; the median is read
+    from running sums over that histogram, which stays small at any data volume.
+    """
+    lat = validator_exit_latency(withdrawals, deduplicated=deduplicated)
+    days = F.col("days_since_last_sweep")
+    hist = lat.groupBy(month_start("exit_time").alias("month"), days.alias("days")).agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    med = lower_median(lat, ["month"], "days_since_last_sweep", "median_days")
-    return g.join(med, "month", "left").select(
+    with_sweep = F.when(F.col("days").isNotNull(), F.col("_c"))
+    g = with_histogram_ranks(hist, ["month"], "days", "_c").groupBy("month").agg(
+        F.sum("_c").alias("exits"),
+        F.coalesce(F.sum(with_sweep), F.lit(0).cast("long")).alias("exits_after_sweep"),
+        safe_div(F.sum(F.col("days") * F.col("_c")), F.sum(with_sweep)).alias("mean_days"),
+        histogram_lower_median("days").alias("median_days"),
+    )
+    return g.select(
         "month",
         "exits",
         "exits_after_sweep",
