@@ -25,7 +25,7 @@ from stakelens.functions.numeric import (
     whole_days,
 )
 from stakelens.operators.combine import combine_summaries, full_combine
-from stakelens.operators.quantiles import lower_median
+from stakelens.operators.quantiles import histogram_lower_median, lower_median, with_histogram_ranks
 from stakelens.operators.scope import Addresses, reward_withdrawals, trailing_days
 from stakelens.operators.series import moving_average, running_total, top_k
 from stakelens.plans._inputs import deposits_of, requested_subjects, withdrawals_of
@@ -308,3 +308,45 @@ def top_subjects_by_apr(
         "earning_validators",
         "rank",
     )
+
+
+def activation_latency(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """How long new stake waits for its first reward, by month of first deposit.
+
+    Per beneficiary address: its first deposit and its first reward sweep (a withdrawal
+    under 1 ETH); the latency is the whole days between them. An address whose first
+    reward precedes its first recorded deposit (its stake came in under another
+    address) counts among the beneficiaries but has no latency. Columns: ``month``,
+    ``beneficiaries``, ``rewarded`` (with a latency), ``median_days`` (lower median),
+    ``mean_days``.
+
+    Only the first times matter, so repeated deliveries need no de-duplication: each
+    side is one map-side combined ``min`` per address, and the join matches one row
+    per address on each side however many withdrawals an address receives. The
+    latencies are whole days, so the median comes from a small histogram.
+    """
+    first_deposit = (
+        deposits.where(F.col("withdrawal_address").isNotNull())
+        .groupBy(F.col("withdrawal_address").alias("subject"))
+        .agg(F.min("block_time").alias("first_deposit"))
+    )
+    first_reward = (
+        withdrawals.where(_is_reward() & F.col("address").isNotNull())
+        .groupBy(F.col("address").alias("subject"))
+        .agg(F.min("block_time").alias("first_reward"))
+    )
+    pairs = first_deposit.join(first_reward, "subject", "left")
+    days = F.when(F.col("first_reward") >= F.col("first_deposit"), whole_days("first_deposit", "first_reward"))
+    hist = pairs.groupBy(month_start("first_deposit").alias("month"), days.alias("days")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    rewarded = F.when(F.col("days").isNotNull(), F.col("_c"))
+    g = with_histogram_ranks(hist, ["month"], "days", "_c").groupBy("month").agg(
+        F.sum("_c").alias("beneficiaries"),
+        F.coalesce(F.sum(rewarded), F.lit(0).cast("long")).alias("rewarded"),
+        histogram_lower_median("days").alias("median_days"),
+        safe_div(F.sum(F.col("days") * F.col("_c")), F.sum(rewarded)).alias("_mean"),
+    )
+    return g.select(
+        "month", "beneficiaries", "rewarded", "median_days", round_half_away("_mean", 2).alias("mean_days")
+    )

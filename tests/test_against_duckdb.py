@@ -29,6 +29,7 @@ KEYS = {
     "monthly_apr_history": ["subject", "month"],
     "apr_rating_distribution": ["rating"],
     "top_subjects_by_apr": ["subject"],
+    "activation_latency": ["month"],
     "service_reward_yield": ["service", "month"],
     "service_concentration": ["month"],
     "validator_rollup": ["subject", "validator_index"],

@@ -291,3 +291,26 @@ def test_service_concentration_matches_names_loosely(spark):
     r = one(svc.service_concentration(spark.createDataFrame(rows, DEPOSITS)))
     # Two services with 20 ETH each; a service whose amounts are all NULL holds no stake.
     assert (r.services, r.staked_eth, r.month_hhi, r.cumulative_hhi, r.effective_services) == (3, 40.0, 0.5, 0.5, 2.0)
+
+
+def test_activation_latency(spark, deposits, withdrawals):
+    rows = {r.month.date().isoformat(): r for r in rew.activation_latency(deposits, withdrawals).collect()}
+    assert sorted(rows) == ["2023-01-01", "2023-05-01"]
+    # A first deposits 2023-01-10 10:00 and first earns 2023-12-31 23:00: 355 whole days.
+    jan = rows["2023-01-01"]
+    assert (jan.beneficiaries, jan.rewarded, jan.median_days, jan.mean_days) == (1, 1, 355, 355.0)
+    # B's only withdrawal is an exit, not a reward.
+    may = rows["2023-05-01"]
+    assert (may.beneficiaries, may.rewarded, may.median_days, may.mean_days) == (1, 0, None, None)
+
+
+def test_activation_latency_ignores_rewards_before_the_first_deposit(spark):
+    d = spark.createDataFrame(
+        [(1, t("2024-02-01 00:00"), A, B, 32.0, None, None), (2, t("2024-02-03 00:00"), C, B, 32.0, None, None)],
+        DEPOSITS,
+    )
+    w = spark.createDataFrame(
+        [(1, t("2024-01-15 00:00"), A, 1, 10_000_000), (2, t("2024-02-10 12:00"), C, 2, 10_000_000)], WITHDRAWALS
+    )
+    r = one(rew.activation_latency(d, w))
+    assert (r.beneficiaries, r.rewarded, r.median_days, r.mean_days) == (2, 1, 7, 7.0)
