@@ -1,8 +1,8 @@
 """Connected components of an undirected edge list, as iterated DataFrame joins.
 
-Each node starts labelled with itself. One round takes, for every node, the smallest
-label among itself and its neighbours (a join of the edges with the labels and a
-grouped ``min``), then jumps each label to its own label (a join of the labels with
+Each node starts labelled with the smallest of itself and its neighbours. One round
+takes, for every node, the smallest label among itself and its neighbours (a join of
+the edges with the labels and a grouped ``min``), then jumps each label to its own label (a join of the labels with
 themselves), which halves the remaining distance along long chains. Labels only
 decrease and always name a node of the same component, so at the fixed point every
 component carries its smallest node. The loop runs on the driver but moves no data
@@ -27,10 +27,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     execution's skew-join splitting of the edge side.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
+    # Both directions of every link; self-links stay, so that every node is some ``a``.
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
-    nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
+    # The first round needs no join: each node starts at the smallest of itself and its
+    # neighbours.
+    labels = (
+        both.groupBy(F.col("a").alias("node"))
+        .agg(F.min("b").alias("_m"))
+        .select("node", F.least(F.col("node"), F.col("_m")).alias("label"))
+        .checkpoint()
+    )
 
     label_type = labels.schema["label"].dataType
     for _ in range(max_rounds):
