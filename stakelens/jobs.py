@@ -123,6 +123,10 @@ def top_subjects_by_apr(spark: SparkSession, source: str) -> DataFrame:
     return rew.top_subjects_by_apr(read_deposits(spark, source), read_withdrawals(spark, source))
 
 
+def network_reward_rate(spark: SparkSession, source: str) -> DataFrame:
+    return val.network_reward_rate(read_withdrawals(spark, source))
+
+
 def activation_latency(spark: SparkSession, source: str) -> DataFrame:
     return rew.activation_latency(read_deposits(spark, source), read_withdrawals(spark, source))
 

@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.classifiers import REWARD_LIMIT_GWEI, apr_rating, entity_or_direct
-from stakelens.functions.numeric import gwei_to_eth, month_start, round_half_away, safe_div
+from stakelens.functions.numeric import DAYS_PER_YEAR, gwei_to_eth, month_start, round_half_away, safe_div
 from stakelens.operators.series import running_total
 from stakelens.plans._inputs import deposits_of, withdrawals_of
 from stakelens.plans.labels import service_key
 
-DAYS_PER_YEAR = 365.25
-
 
 def _deposits_by_month(deposits: DataFrame, deduplicated: bool) -> DataFrame:
     """Deposited ETH per beneficiary ``address``, ``service`` and ``month``."""

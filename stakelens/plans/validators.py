@@ -21,6 +21,7 @@ from stakelens.functions.classifiers import (
 )
 from stakelens.functions.finance import annualized, reward_roi
 from stakelens.functions.numeric import (
+    DAYS_PER_YEAR,
     GWEI_PER_ETH,
     as_of_instant,
     gwei_to_eth,
@@ -433,6 +434,42 @@ def network_exit_latency(withdrawals: DataFrame, *, deduplicated: bool = False)
     )
 
 
+def network_reward_rate(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
+    """Network staking yield per calendar month, from the validators that earned in it.
+
+    Columns: ``month``, ``reward_events``, ``earning_validators`` (validators with a
+    reward sweep that month), ``rewards_eth``, ``per_validator_eth`` and ``apr_pct``:
+    rewards over 32 ETH per earning validator, scaled from the month's days to a year.
+    The distinct validators are counted by a two-level aggregation, first by month and
+    validator (combined map-side, so a hot address adds one row per validator and
+    task), then by month.
+    """
+    w = withdrawals_of(
+        withdrawals, None, deduplicated, where=F.col("amount") < F.lit(REWARD_LIMIT_GWEI),
+        columns=["block_time", "validator_index", "amount"],
+    )
+    per_validator = w.groupBy(month_start().alias("month"), "validator_index").agg(
+        F.count(F.lit(1)).alias("_events"), F.sum("amount").alias("_gwei")
+    )
+    monthly = per_validator.groupBy("month").agg(
+        F.sum("_events").alias("reward_events"),
+        F.count(F.lit(1)).alias("earning_validators"),
+        F.sum("_gwei").alias("_gwei"),
+    )
+    rewards = gwei_to_eth("_gwei")
+    days = F.datediff(F.add_months(F.col("month"), 1), F.col("month"))
+    stake = F.col("earning_validators") * F.lit(VALIDATOR_STAKE_ETH)
+    apr = safe_div(rewards, stake) * F.lit(DAYS_PER_YEAR) / days * 100
+    return monthly.select(
+        "month",
+        "reward_events",
+        "earning_validators",
+        round_half_away(rewards, 6).alias("rewards_eth"),
+        round_half_away(safe_div(rewards, F.col("earning_validators")), 6).alias("per_validator_eth"),
+        round_half_away(apr, 2).alias("apr_pct"),
+    )
+
+
 MICROS_PER_DAY = 86_400_000_000.0
 
 

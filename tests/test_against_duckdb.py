@@ -30,6 +30,7 @@ KEYS = {
     "apr_rating_distribution": ["rating"],
     "top_subjects_by_apr": ["subject"],
     "activation_latency": ["month"],
+    "network_reward_rate": ["month"],
     "service_reward_yield": ["service", "month"],
     "service_concentration": ["month"],
     "validator_rollup": ["subject", "validator_index"],

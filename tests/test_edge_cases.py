@@ -314,3 +314,14 @@ def test_activation_latency_ignores_rewards_before_the_first_deposit(spark):
     )
     r = one(rew.activation_latency(d, w))
     assert (r.beneficiaries, r.rewarded, r.median_days, r.mean_days) == (2, 1, 7, 7.0)
+
+
+def test_network_reward_rate(withdrawals):
+    rows = {r.month.date().isoformat(): r for r in val.network_reward_rate(withdrawals).collect()}
+    # January 2024: rewards of 0.03 and 0.01 + 0.999999999 ETH from validators 1 and 2.
+    jan = rows["2024-01-01"]
+    assert (jan.reward_events, jan.earning_validators) == (3, 2)
+    assert jan.rewards_eth == pytest.approx(1.039999999) and jan.per_validator_eth == pytest.approx(0.52)
+    assert jan.apr_pct == pytest.approx(round(1.039999999 / 64 * 365.25 / 31 * 100, 2))
+    # Exits and the payment of exactly 1 ETH are not rewards: April has one sweep.
+    assert (rows["2024-04-01"].reward_events, rows["2024-04-01"].earning_validators) == (1, 1)
