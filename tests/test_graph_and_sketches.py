@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from stakelens.operators.components import connected_components
-from stakelens.operators.quantiles import kth_smallest, lower_median
+from stakelens.operators.quantiles import histogram_lower_median, kth_smallest, lower_median, with_histogram_ranks
 from stakelens.plans import approx, clusters, labels, transfers
 from stakelens.sources.readers import read_deposits, read_transactions, read_withdrawals
 
@@ -111,6 +111,25 @@ def test_exact_median_and_kth(spark):
     assert p90["b"] == 900.0
 
 
+def test_histogram_median_equals_sorting(spark):
+    import random
+
+    # Made-up whole-day values: repeats, NULLs, a group of only NULLs and one of one value.
+    rnd = random.Random(11)
+    rows = [("a", rnd.choice([None, *range(40)])) for _ in range(501)]
+    rows += [("b", 3)] * 4 + [("b", 1), ("b", 9), ("c", None), ("d", 12)]
+    df = spark.createDataFrame(rows, "g string, days long")
+    hist = df.groupBy("g", "days").agg(F.count(F.lit(1)).alias("c"))
+    got = {r.g: r.m for r in with_histogram_ranks(hist, ["g"], "days", "c").groupBy("g").agg(
+        histogram_lower_median("days").alias("m")
+    ).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for h, v in rows if h == g and v is not None)
+        expected[g] = values[math.ceil(len(values) / 2) - 1] if values else None
+    assert got == expected
+
+
 def test_label_guesses_beat_held_out_labels(spark, data_dir):
     d = read_deposits(spark, f"{data_dir}/sf0.01")
     r = labels.held_out_accuracy(d).first()
