@@ -111,6 +111,33 @@ def test_exact_median_and_kth(spark):
     assert p90["b"] == 900.0
 
 
+def test_narrowing_passes_find_exact_ranks(spark):
+    import random
+
+    # Made-up values: a wide spread, a group dominated by one repeated value, negative
+    # and tied values, and a group too small to narrow.
+    rnd = random.Random(5)
+    rows = [("wide", rnd.uniform(-1e6, 1e6)) for _ in range(3000)]
+    rows += [("ties", 42.0)] * 1500 + [("ties", rnd.uniform(0, 100)) for _ in range(700)]
+    rows += [("steps", float(i // 7)) for i in range(900)] + [("tiny", 1.0), ("tiny", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+
+    def brute(k_of_n):
+        out = {}
+        for g in {g for g, _ in rows}:
+            values = sorted(x for h, x in rows if h == g and x is not None)
+            out[g] = values[k_of_n(len(values)) - 1]
+        return out
+
+    # exact_below=10 forces several narrowing passes before the exact ranking.
+    med = {r.g: r.m for r in lower_median(df, ["g"], "v", "m", exact_below=10).collect()}
+    assert med == brute(lambda n: math.ceil(n / 2))
+    p99 = kth_smallest(df, ["g"], "v", lambda n: F.ceil(n * 0.99), "m", exact_below=10).collect()
+    assert {r.g: r.m for r in p99} == brute(lambda n: math.ceil(n * 0.99))
+    first = kth_smallest(df, ["g"], "v", lambda n: F.lit(1), "m", exact_below=10).collect()
+    assert {r.g: r.m for r in first} == brute(lambda n: 1)
+
+
 def test_histogram_median_equals_sorting(spark):
     import random
 
