@@ -1,14 +1,17 @@
-"""Connected components of an undirected edge list, as iterated DataFrame joins.
-
-Each node starts labelled with the smallest of itself and its neighbours. One round
-takes, for every node, the smallest label among itself and its neighbours (a join of
-the edges with the labels and a grouped ``min``), then jumps each label to its own label (a join of the labels with
-themselves), which halves the remaining distance along long chains. Labels only
-decrease and always name a node of the same component, so at the fixed point every
-component carries its smallest node. The loop runs on the driver but moves no data
-through it: each round checkpoints the labels to the shared checkpoint folder, cutting
-the lineage, and counts the changed labels. Each node's previous label rides along in
-the grouped ``min``, so the count is a filter over the checkpoint, not another join.
+"""Connected components of an undirected edge list, as repeated star contractions.
+
+Links are kept as (larger node, smaller node). One round rewires them in two steps. In
+the first, every node links its larger neighbours to the smallest node it knows; in the
+second, every node links itself and its smaller neighbours to the smallest of them. Both
+keep the components as they are and shorten all paths at once, so a chain of any order
+collapses in about as many rounds as its length has binary digits. At the fixed point
+every node links straight to the smallest node of its component.
+
+The loop runs on the driver but moves no data through it: each round writes its links
+and the per-node minima to the shared checkpoint folder, which cuts the lineage, and
+compares two sums. The links of a giant component meet at its smallest node in the
+first step; both sides of that join are read from the checkpoint folder, so adaptive
+execution can split such a node over several tasks.
 """
 
 from __future__ import annotations
@@ -16,48 +19,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of distinct links."""
+    code = F.xxhash64("a", "b")
+    return tuple(links.agg(F.count("*"), F.sum(code.bitwiseAND(F.lit(0x7FFFFFFF))), F.bit_xor(code)).first())
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def _rewired(links: DataFrame) -> DataFrame:
+    """One round over distinct links (a, b) with a > b."""
+    both = links.select(F.col("b").alias("b"), F.col("a").alias("other")).unionByName(
+        links.select(F.col("a").alias("b"), F.col("b").alias("other"))
+    )
+    nearest = both.groupBy("b").agg(F.min("other").alias("m")).select("b", F.least("b", "m").alias("m")).checkpoint()
+    outer = links.join(nearest, "b").select("a", F.col("m").alias("b")).distinct()
+    smallest = outer.groupBy("a").agg(F.min("b").alias("m"))
+    inner = outer.join(smallest, "a").where(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return smallest.select("a", F.col("m").alias("b")).unionByName(inner).distinct().checkpoint()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node of ``edges``; ``component`` is its smallest node.
 
     ``edges`` holds undirected links in columns ``src`` and ``dst``; self-links and
-    repeats are allowed. Hub nodes with very many links are handled by adaptive
-    execution's skew-join splitting of the edge side.
+    repeats are allowed, and links with a NULL end are ignored.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    # Both directions of every link; self-links stay, so that every node is some ``a``.
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    # The first round needs no join: each node starts at the smallest of itself and its
-    # neighbours.
-    labels = (
-        both.groupBy(F.col("a").alias("node"))
-        .agg(F.min("b").alias("_m"))
-        .select("node", F.least(F.col("node"), F.col("_m")).alias("label"))
-        .checkpoint()
-    )
-
-    label_type = labels.schema["label"].dataType
-    for _ in range(max_rounds):
-        # Smallest label over the node and its neighbours; ``old`` keeps the node's own.
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label", F.lit(None).cast(label_type).alias("old")
-        )
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        spread = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        # Pointer jumping: replace a label by the label of that label.
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"), "old"
-        )
-        jumped = jumped.checkpoint()
-        # Labels never grow, so a label changed exactly when it is below the old one.
-        changed = jumped.where(F.col("label") < F.col("old")).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    pairs = given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = pairs.where("a > b")
+    before, now = None, _fingerprint(links)
+    while now != before:
+        links = _rewired(links)
+        before, now = now, _fingerprint(links)
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    roots = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
