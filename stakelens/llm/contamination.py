@@ -18,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.llm.words import ALPHANUMERIC, Words, ranges, row_of, text_steps, words_of
+from stakelens.llm.words import ALPHANUMERIC, Texts, Words, keep_texts, ranges, row_of, text_steps, words_of
 
 WINDOW_WORDS = 10
 #: Largest total size of the evaluation texts, which every task holds in memory.
@@ -181,6 +182,15 @@ def scan_documents(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[
         )
 
 
+def _shared_items(docs: DataFrame, items: DataFrame, width: int) -> Broadcast:
+    """The index of the evaluation texts for every task, refused if it would be too large."""
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if total > MOST_ITEM_BYTES:
+        raise ValueError(f"{total} bytes of evaluation texts; search them in parts of {MOST_ITEM_BYTES}")
+    rows = items.select("item_id", "text").collect()
+    return docs.sparkSession.sparkContext.broadcast(index_items(((r[0], r[1]) for r in rows), width))
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Per document: its words, the words inside any window of an evaluation text, the texts
     matched, and the longest verbatim match with its text and word offset.
@@ -189,16 +199,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = WINDOW_WO
     evaluation texts go to every task; more than ``MOST_ITEM_BYTES`` of them are refused
     with an error, to be searched in parts.
     """
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > MOST_ITEM_BYTES:
-        raise ValueError(f"{total} bytes of evaluation texts; search them in parts of {MOST_ITEM_BYTES}")
-    index = index_items(((r[0], r[1]) for r in items.select("item_id", "text").collect()), width)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = _shared_items(docs, items, width)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text"))
     return rows.mapInArrow(lambda batches: scan_documents(batches, shared.value), _SCHEMA)
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without any window of an evaluation text, with their own columns."""
-    bad = find_contamination(docs, items, width).where("n_hit > 0").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    """The documents without any window of an evaluation text, with all their columns."""
+    shared = _shared_items(docs, items, width)
+
+    def clean(texts: Texts) -> np.ndarray:
+        words = words_of(texts, ALPHANUMERIC)
+        hit = row_of(words.first)[find_windows(words, shared.value)[0]]
+        return np.bincount(hit, minlength=len(texts.rows)) == 0
+
+    return keep_texts(docs, clean)

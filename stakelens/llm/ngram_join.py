@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.words import SPACED, mixed, ranges, row_of, shingle_sets, text_steps, words_of
 from stakelens.operators.components import connected_components
+from stakelens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 #: Sets are linked at 75 / 100 shared shingles or more.
@@ -353,6 +354,7 @@ def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY)
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own
     included. ``similarity`` is a fraction as two whole numbers.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = describe_sets(docs).checkpoint()
     sets = described.where("n_shingles > 0").groupBy("node").agg(

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.llm.words import SPACED, Texts, Words, mixed, row_of, text_steps, words_of
+from stakelens.llm.words import SPACED, Texts, Words, keep_texts, mixed, row_of, text_steps, words_of
+from stakelens.session import ensure_checkpoint_dir
 
 #: For each trait, the value up to which a text is sound and from which on it is junk. All
 #: traits are shares: of words equal to the word before; of capitals among ASCII letters; of
@@ -39,6 +40,9 @@ LABELLERS = {
     "digits": (0.1, 0.4),
     "long_words": (0.05, 0.3),
 }
+#: No labeller calls a larger share of sound texts junk. Without this bound, the estimate can
+#: explain a whole kind of junk, which just one labeller sees, as errors on sound texts.
+MOST_FALSE_ALARMS = 0.0005
 #: Most texts of each class, as the weak labels say, that the linear scorer is fitted on.
 TRAINING_TEXTS = 3000
 BUCKETS = 1 << 16
@@ -103,7 +107,9 @@ def estimate(pattern: np.ndarray, count: np.ndarray, rounds: int = 200) -> np.nd
         logs = np.log(share.sum(axis=1) + 1)[:, None] * np.ones(len(pattern))
         for k in range(len(LABELLERS)):
             rates = np.stack([np.bincount(vote[:, k], s, minlength=3) for s in share]) + [[0.1, 1, 0.01], [0.1, 1, 1]]
-            logs += np.log(rates / rates.sum(axis=1, keepdims=True))[:, vote[:, k]]
+            rates /= rates.sum(axis=1, keepdims=True)
+            rates[0, 2] = min(rates[0, 2], MOST_FALSE_ALARMS)
+            logs += np.log(rates)[:, vote[:, k]]
         new = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
         if np.abs(new - junk).max(initial=0) < 1e-6:
             break
@@ -164,6 +170,7 @@ def _with_votes(docs: DataFrame) -> DataFrame:
 
 def fit_quality(docs: DataFrame, most: int = TRAINING_TEXTS) -> np.ndarray:
     """Estimate the labellers on all documents and train the scorer on their posterior labels."""
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     voted = _with_votes(docs).where("pattern >= 0").checkpoint()
     counts = voted.groupBy("pattern").count().toPandas()
@@ -181,15 +188,26 @@ def fit_quality(docs: DataFrame, most: int = TRAINING_TEXTS) -> np.ndarray:
     return train(rows["text"].to_pylist(), rows["sound"].to_numpy())
 
 
+def score_texts(texts: Texts, weights: np.ndarray) -> np.ndarray:
+    """Probability that each text is sound; 0 for texts without words."""
+    words = words_of(texts, SPACED, lower=False)
+    logit = _mean_weight(shapes(texts, words), words.first, weights) + weights[-1]
+    return np.where(np.diff(words.first) > 0, 1 / (1 + np.exp(-np.clip(logit, -500, 500))), 0.0)
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``(doc_id, score, keep)`` for every document: the probability that it is sound text."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_steps(batches):
-            words = words_of(texts, SPACED, lower=False)
-            logit = _mean_weight(shapes(texts, words), words.first, shared.value) + shared.value[-1]
-            value = np.where(np.diff(words.first) > 0, 1 / (1 + np.exp(-np.clip(logit, -500, 500))), 0.0)
+            value = score_texts(texts, shared.value)
             yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id"), pa.array(value), pa.array(value >= 0.5)], ["doc_id", "score", "keep"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double, keep boolean")
+
+
+def remove_junk(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The documents that are sound text, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    return keep_texts(docs, lambda texts: score_texts(texts, shared.value) >= 0.5)

@@ -7,12 +7,13 @@ length of its texts. A NULL text counts as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes of text handled in one step; a longer single text makes a step of its own.
 STEP_BYTES = 2 << 20
@@ -72,6 +73,16 @@ def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text", step_byt
             begin = end
 
 
+def keep_texts(docs: DataFrame, wanted: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows whose text is wanted, with all their columns and without a shuffle."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_steps(batches):
+            yield texts.rows.filter(pa.array(wanted(texts), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd multiplier and of its inverse, modulo 2**64."""
