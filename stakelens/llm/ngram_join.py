@@ -41,8 +41,8 @@ SIMILARITY = (75, 100)
 #: A shingle is common if at least this share of the documents holds it.
 COMMON_SHARE = 0.005
 #: Index entries in one partition, and sets compared with each other in one tile.
-BUCKET_ENTRIES, TILE_SETS = 1_000_000, 1024
-_MOST_SKETCH_BITS = 8192
+BUCKET_ENTRIES, TILE_SETS = 1_000_000, 2048
+_MOST_SKETCH_BITS = 16384
 #: Positions in the hashed membership filter: 8 MB whatever the number of documents.
 _FILTER_BITS = 1 << 26
 
@@ -136,7 +136,7 @@ def _set_codes(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _parity(codes: np.ndarray) -> bytes:
     """For each hash value whether an odd number of the shingles has it, as bits."""
-    bits = int(min(_MOST_SKETCH_BITS, max(64, 2 ** int(np.ceil(np.log2(2 * max(1, len(codes))))))))
+    bits = int(min(_MOST_SKETCH_BITS, max(64, 2 ** int(np.ceil(np.log2(4 * max(1, len(codes))))))))
     return np.packbits(np.bincount((codes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -326,28 +326,62 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similarity: tu
 
 
 def _tile_pairs(similarity: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
-    """Pairs from different components within a tile (or across its two halves) that may be similar."""
+    """Pairs that share an entry, lie in different components and may be similar.
+
+    The sets are those of one tile, or of two tiles that are compared with each other.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
-        node, size, component = (table[c].to_numpy() for c in ("node", "n_shingles", "component"))
+        node, size, component, tile = (table[c].to_numpy() for c in ("node", "n_shingles", "component", "tile"))
         sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["parity"]]
-        least = min(map(len, sketches))
-        parity = np.stack([_folded(s, least) for s in sketches]).view(np.uint64)
-        side, across = table["tile"].to_numpy(), table["low"][0].as_py() != table["high"][0].as_py()
+        lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+        parity = {}
+        by_length = {n: np.flatnonzero((lengths == n) | (lengths == 2 * n)) for n in np.unique(lengths).tolist()}
+        for n, rows in by_length.items():
+            parity[n] = np.stack([_folded(sketches[r], n) for r in rows]).view(np.uint64)
+        entries = table["entries"].combine_chunks()
+        entry, holder = entries.flatten().to_numpy(), np.repeat(np.arange(len(node)), entries.value_lengths().to_numpy())
+        order = np.argsort(entry, kind="stable")
+        holder, cuts = holder[order], np.flatnonzero(np.diff(entry[order])) + 1
+        share = np.zeros((len(node), len(node)), bool)
+        for members in np.split(holder, cuts):
+            share[members[:, None], members] = True
+        across = table["low"][0].as_py() != table["high"][0].as_py()
         out_a, out_b = [], []
         for i in range(len(node)):
-            later = np.arange(i + 1, len(node))
+            later = i + 1 + np.flatnonzero(share[i, i + 1 :])
             later = later[component[later] != component[i]]
             if across:
-                later = later[side[later] != side[i]]
-            later = later[_may_be_similar(size[i], parity[i], size[later], parity[later], similarity)]
-            out_a.append(np.minimum(node[i], node[later]))
-            out_b.append(np.maximum(node[i], node[later]))
+                later = later[tile[later] != tile[i]]
+            # Similar sets have bits of the same length, or one of them has twice as many.
+            for n in (lengths[i], lengths[i] // 2):
+                near = later[lengths[later] == n] if n < lengths[i] else later[(lengths[later] == n) | (lengths[later] == 2 * n)]
+                if len(near):
+                    mine, others = np.searchsorted(by_length[n], i), np.searchsorted(by_length[n], near)
+                    near = near[_may_be_similar(size[i], parity[n][mine], size[near], parity[n][others], similarity)]
+                    out_a.append(np.minimum(node[i], node[near]))
+                    out_b.append(np.maximum(node[i], node[near]))
+        none = np.empty(0, np.int64)
+        out_a, out_b = [*out_a, none], [*out_b, none]
         return pa.table({"a": np.concatenate(out_a), "b": np.concatenate(out_b)})
 
     return compare
 
 
+def _open_pairs(shared: DataFrame, known: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs of sets that share an entry and may be similar, but are not connected yet."""
+    groups = shared.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_ = groups.groupBy("entry").agg(F.count("*").alias("members"), F.min("component").alias("c"), F.max("component").alias("d"))
+    held = groups.join(open_.where("members > 2 AND c < d").select("entry"), "entry")
+    held = held.groupBy(F.shiftright("entry", 32).alias("bucket"), "node").agg(F.collect_list("entry").alias("entries"), F.first("component").alias("component"))
+    tiles = held.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_SETS).alias("tiles"))
+    held = held.join(tiles, "bucket").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    held = held.select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    held = held.select("bucket", "node", "entries", "component", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    tiled = held.join(sets.select("node", "n_shingles", "parity"), "node").groupBy("bucket", "low", "high")
+    return tiled.applyInArrow(_tile_pairs(similarity), "a long, b long").distinct()
+
+
 def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: groups of documents connected by similarity links.
 
@@ -370,15 +404,7 @@ def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY)
     links = _verified(pairs, sets, docs, similarity)
     known = connected_components(links, "a", "b")
 
-    # Sets that share an entry but are not connected yet, in tiles of bounded size.
-    groups = shared.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = groups.groupBy("entry").agg(F.count("*").alias("members"), F.min("component").alias("c"), F.max("component").alias("d"))
-    open_ = open_.where("members > 2 AND c < d").select("entry", F.ceil(F.col("members") / TILE_SETS).alias("tiles"))
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    tiled = groups.join(open_, "entry").select("entry", "node", "component", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    tiled = tiled.select("entry", "node", "component", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    rest = tiled.join(sets.select("node", "n_shingles", "parity"), "node").groupBy("entry", "low", "high")
-    rest = rest.applyInArrow(_tile_pairs(similarity), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
+    rest = _open_pairs(shared, known, sets, similarity).join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
         links = links.unionByName(_verified(rest, sets, docs, similarity))
         known = connected_components(links, "a", "b")
