@@ -52,7 +52,8 @@ def _range_of(bounds: list[tuple[int, int]]) -> Column:
     """Number of bounds at or below the row's key, by binary search."""
     if not bounds:
         return F.lit(0)
-    table = F.array(*[F.struct(F.lit(c).cast("long").alias("code"), F.lit(d).cast("long").alias("doc_id")) for c, d in bounds])
+    number = lambda n: f"bigint('{n}')"
+    table = F.expr(f"array({', '.join(f'struct({number(c)} AS code, {number(d)} AS doc_id)' for c, d in bounds)})")
     steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
     key = F.struct("code", "doc_id")
     further = lambda at, step: F.when(at + step > len(bounds), at).when(F.get(table, at + step - 1) <= key, at + step).otherwise(at)
@@ -79,7 +80,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 
     sums = {r.range: (r.bytes, r.rows) for r in dealt.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()}
     before = reduce(lambda out, k: [*out, tuple(a + b for a, b in zip(out[-1], sums.get(k, (0, 0)), strict=True))], range(len(bounds)), [(0, 0)])
-    start = lambda k: F.get(F.array(*[F.lit(b[k]).cast("long") for b in before]), F.col("range"))
+    start = lambda k: F.get(F.expr(f"array({', '.join(f'{b[k]}L' for b in before)})"), F.col("range"))
 
     order = Window.partitionBy("range").orderBy("code", "doc_id")
     same = Window.partitionBy("range", "code")
