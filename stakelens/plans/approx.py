@@ -1,6 +1,6 @@
 """Sketch-based reports: distinct counts and quantiles at bounded error.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna summaries
+HyperLogLog sketches (``hll_sketch_agg``) and Greenwald-Khanna summaries
 (``percentile_approx``) keep a fixed-size state per group, so a hot address or service
 costs the same memory as any other and partial aggregation happens before the shuffle.
 """
@@ -12,61 +12,28 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.classifiers import REWARD_LIMIT_GWEI, entity_or_direct
 from stakelens.functions.numeric import GWEI_PER_ETH
-from stakelens.operators.joins import bounded_broadcast
 from stakelens.operators.scope import Addresses
 from stakelens.plans._inputs import withdrawals_of
-from stakelens.session import ensure_checkpoint_dir
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5% bound is
-# five standard errors away.
-DISTINCT_RSD = 0.01
-# Below this estimate a distinct count is recounted exactly.
-EXACT_BELOW = 10_000
+# Sketches of 2**14 registers: under 1% standard error, so a 5% bound is five errors away.
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_depositors_by_entity(
-    deposits: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per service: exact deposits and distinct depositors and beneficiaries.
+def approx_depositors_by_entity(deposits: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per service: exact deposits and approximate distinct depositors and beneficiaries.
 
-    Every service is sketched with HyperLogLog++ (fixed memory per service and task).
-    A sketch can miss a small count by one, which is more than 5% below 20, so services
-    whose estimate is under ``exact_below`` are counted again exactly; their rows are
-    few by definition, and the list of such services is broadcast after a size check.
-    Distinct counts are unaffected by repeated deliveries, so the rows are read as
-    delivered. The exact deposit count is its own aggregation: mixed with the sketches
-    in one ``agg``, Spark would keep sketch buffers per deposit key.
+    The sketches hold small sets as they are, so small counts are exact. Repeated
+    deliveries don't change distinct counts, so the rows are read as delivered. The exact
+    deposit count is its own aggregation: mixed with the sketches in one ``agg``, Spark
+    would keep sketch buffers per deposit key.
     """
     keyed = deposits.select(entity_or_direct().alias("entity"), "deposit_index", "tx_from", "withdrawal_address")
-    ensure_checkpoint_dir(deposits.sparkSession)
-    # One row per service, used twice below: computed once and checkpointed.
-    sketches = (
-        keyed.groupBy("entity")
-        .agg(
-            F.approx_count_distinct("tx_from", rsd).alias("_dep_est"),
-            F.approx_count_distinct("withdrawal_address", rsd).alias("_ben_est"),
-        )
-        .checkpoint()
-    )
-    small = sketches.where(F.least("_dep_est", "_ben_est") < F.lit(exact_below)).select("entity")
-    recount = (
-        keyed.join(bounded_broadcast(small), "entity", "left_semi")
-        .groupBy("entity")
-        .agg(F.countDistinct("tx_from").alias("_dep"), F.countDistinct("withdrawal_address").alias("_ben"))
-    )
+    distinct = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+    sketches = keyed.groupBy("entity").agg(distinct("tx_from").alias("depositors"), distinct("withdrawal_address").alias("beneficiaries"))
     exact = keyed.select("entity", "deposit_index").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("deposits"))
-    return (
-        exact.join(sketches, "entity")
-        .join(recount, "entity", "left")
-        .select(
-            "entity",
-            "deposits",
-            F.coalesce("_dep", "_dep_est").alias("depositors"),
-            F.coalesce("_ben", "_ben_est").alias("beneficiaries"),
-        )
-    )
+    return exact.join(sketches, "entity").select("entity", "deposits", "depositors", "beneficiaries")
 
 
 def approx_reward_quantiles(

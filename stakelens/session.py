@@ -40,7 +40,8 @@ def work_root(spark: SparkSession) -> str:
     the setting is required; only a local-mode session without it gets a fresh folder
     of its own, which is then registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    # Spark checkpoints into a new random folder below the one it is given; that one is stable.
+    root = spark.conf.get("spark.checkpoint.dir", None) or (spark.sparkContext.getCheckpointDir() or "").rpartition("/")[0]
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
