@@ -1,11 +1,8 @@
 """Structured Streaming upkeep of the daily and validator rollups, and two alert feeds.
 
-By default every stream de-duplicates on the natural key with ``dropDuplicates`` and no
-watermark: late rows count however late they arrive, at the price of keeping the seen
-keys in the state store (use the RocksDB provider on a cluster). Feeds whose lateness
-is known can pass ``late`` (for example ``"30 days"``) to the daily rollups: a watermark
-on ``block_time`` then bounds both the seen keys and the per-day state, and rows
-arriving later than that are dropped. Aggregations run in ``update``
+Every stream de-duplicates on the natural key with ``dropDuplicates`` and no watermark:
+late rows count however late they arrive, at the price of keeping the seen keys in the
+state store (use the RocksDB provider on a cluster). Aggregations run in ``update``
 mode and land in :class:`~stakelens.streaming.sinks.KeyedUpdates`, so a restart resumes
 from the checkpoint and a replayed batch changes nothing. Exact distinct counts are not
 available on streams; ``size(collect_set(...))`` counts distinct values per group.
@@ -22,7 +19,7 @@ from stakelens.functions.classifiers import EXIT_THRESHOLD_GWEI, FULL_EXIT_GWEI,
 from stakelens.functions.numeric import day_start, gas_fee_wei, wei_to_eth
 from stakelens.operators.joins import bounded_broadcast
 from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
-from stakelens.streaming.sinks import KeyedUpdates, append_batch, appended_rows, latest_rows
+from stakelens.streaming.sinks import BATCH_COLUMN, KeyedUpdates, append_batch, appended_rows, complete_rows, latest_rows
 
 DAILY_KEYS = ["subject", "day"]
 ROLLUP_KEYS = ["subject", "validator_index"]
@@ -34,58 +31,26 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
-def drop_repeats(rows: DataFrame, key: str, late: str | None = None) -> DataFrame:
-    """``rows`` with repeated deliveries of ``key`` removed.
+def _by_day(rows: DataFrame, subject: str):
+    return rows.groupBy(F.col(subject).alias("subject"), day_start().alias("day"))
 
-    Without ``late`` every key seen stays in the state store. With ``late``, a watermark
-    trails the latest ``block_time`` seen by that delay; a key is forgotten once the
-    watermark passes its row, and a row that arrives after the watermark has passed it
-    is dropped. Because the de-duplication and the aggregation after it are chained
-    stateful operators, Spark judges lateness by the previous micro-batch's watermark.
-    """
-    if late is None:
-        return rows.dropDuplicates([key])
-    return rows.withWatermark("block_time", late).dropDuplicatesWithinWatermark([key])
-
-
-def _by_day(rows: DataFrame, subject: str, late: str | None):
-    """Group by subject and UTC day; with ``late``, by a one-day event-time window, so
-    that a day's state is dropped once the watermark has passed it."""
-    if late is None:
-        return rows.groupBy(F.col(subject).alias("subject"), day_start().alias("day")), []
-    return rows.groupBy(F.col(subject).alias("subject"), F.window("block_time", "1 day").alias("_w")), ["_w"]
-
-
-def _with_day(agg: DataFrame, window_cols: list[str]) -> DataFrame:
-    if not window_cols:
-        return agg
-    rest = [c for c in agg.columns if c not in ("subject", "_w")]
-    return agg.select("subject", F.col("_w.start").alias("day"), *rest)
-
-
-def daily_deposits_updates(deposits: DataFrame, late: str | None = None) -> DataFrame:
-    d = drop_repeats(deposits, "deposit_index", late)
-    grouped, window_cols = _by_day(d, "withdrawal_address", late)
-    return _with_day(
-        grouped.agg(
-            F.count(F.lit(1)).alias("deposits"),
-            F.sum("amount_staked").alias("staked_eth"),
-            F.size(F.collect_set("tx_from")).cast("long").alias("depositors"),
-        ),
-        window_cols,
+
+def daily_deposits_updates(deposits: DataFrame) -> DataFrame:
+    grouped = _by_day(deposits.dropDuplicates(["deposit_index"]), "withdrawal_address")
+    return grouped.agg(
+        F.count(F.lit(1)).alias("deposits"),
+        F.sum("amount_staked").alias("staked_eth"),
+        F.size(F.collect_set("tx_from")).cast("long").alias("depositors"),
     )
 
 
-def daily_rewards_updates(withdrawals: DataFrame, late: str | None = None) -> DataFrame:
-    w = drop_repeats(withdrawals.where(F.col("amount") < F.lit(REWARD_LIMIT_GWEI)), "withdrawal_index", late)
-    grouped, window_cols = _by_day(w, "address", late)
-    return _with_day(
-        grouped.agg(
-            F.count(F.lit(1)).alias("reward_events"),
-            F.size(F.collect_set("validator_index")).cast("long").alias("validators"),
-            F.sum("amount").alias("rewards_gwei"),
-        ),
-        window_cols,
+def daily_rewards_updates(withdrawals: DataFrame) -> DataFrame:
+    rewards = withdrawals.where(F.col("amount") < F.lit(REWARD_LIMIT_GWEI)).dropDuplicates(["withdrawal_index"])
+    grouped = _by_day(rewards, "address")
+    return grouped.agg(
+        F.count(F.lit(1)).alias("reward_events"),
+        F.size(F.collect_set("validator_index")).cast("long").alias("validators"),
+        F.sum("amount").alias("rewards_gwei"),
     )
 
 
@@ -102,10 +67,8 @@ def validator_rollup_updates(withdrawals: DataFrame) -> DataFrame:
     )
 
 
-def _stream_legs(transactions: DataFrame, late: str | None = None) -> DataFrame:
-    t = drop_repeats(
-        transactions.where(F.col("success") & (F.col("value") > F.lit(0).cast("decimal(38,0)"))), "tx_hash", late
-    )
+def _stream_legs(transactions: DataFrame) -> DataFrame:
+    t = transactions.where(F.col("success") & (F.col("value") > F.lit(0).cast("decimal(38,0)"))).dropDuplicates(["tx_hash"])
     legs = t.withColumn("subject", F.explode(F.array_distinct(F.array("from_address", "to_address")))).where(
         F.col("subject").isNotNull()
     )
@@ -114,21 +77,18 @@ def _stream_legs(transactions: DataFrame, late: str | None = None) -> DataFrame:
     )
 
 
-def subject_flows_updates(transactions: DataFrame, late: str | None = None) -> DataFrame:
-    legs = _stream_legs(transactions, late)
+def subject_flows_updates(transactions: DataFrame) -> DataFrame:
+    legs = _stream_legs(transactions)
     zero = F.lit(0).cast("decimal(38,0)")
     v = F.col("value")
-    grouped, window_cols = _by_day(legs, "subject", late)
-    return _with_day(
-        grouped.agg(
-            F.count(F.lit(1)).alias("transfers"),
-            F.sum(F.when(F.col("is_in"), 1).otherwise(0)).cast("long").alias("inbound"),
-            F.sum(F.when(F.col("is_out"), 1).otherwise(0)).cast("long").alias("outbound"),
-            F.sum(F.when(F.col("is_in"), v).otherwise(zero)).alias("received_wei"),
-            F.sum(F.when(F.col("is_out"), v).otherwise(zero)).alias("sent_wei"),
-            F.sum(F.when(F.col("is_out"), gas_fee_wei()).otherwise(zero)).alias("gas_wei"),
-        ),
-        window_cols,
+    grouped = _by_day(legs, "subject")
+    return grouped.agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum(F.when(F.col("is_in"), 1).otherwise(0)).cast("long").alias("inbound"),
+        F.sum(F.when(F.col("is_out"), 1).otherwise(0)).cast("long").alias("outbound"),
+        F.sum(F.when(F.col("is_in"), v).otherwise(zero)).alias("received_wei"),
+        F.sum(F.when(F.col("is_out"), v).otherwise(zero)).alias("sent_wei"),
+        F.sum(F.when(F.col("is_out"), gas_fee_wei()).otherwise(zero)).alias("gas_wei"),
     )
 
 
@@ -169,8 +129,8 @@ class ExitAlerts:
             .agg(F.max("amount").alias("exit_gwei"))
             .withColumn("full_exit", F.col("exit_gwei") >= F.lit(FULL_EXIT_GWEI))
         )
-        try:
-            alerted = spark.read.parquet(self.path).select("validator_index")
+        try:  # alerts of this batch itself, from an attempt before a restart, don't count
+            alerted = complete_rows(spark, self.path).where(F.col(BATCH_COLUMN) != batch_id).select("validator_index")
         except AnalysisException:
             alerted = None
         if alerted is not None:

@@ -1,10 +1,10 @@
 """Sinks for the streaming jobs, safe to replay after a restart.
 
-Structured Streaming replays a micro-batch whose commit did not reach the checkpoint.
-``KeyedUpdates`` appends each batch's updated rows tagged with the batch id and skips a
-batch id already present, so a replay adds nothing; readers take the newest row per key.
-Partial output of a failed write stays in Spark's temporary folders, which readers
-never see.
+Structured Streaming replays a micro-batch whose commit did not reach the checkpoint, and a
+stop in the middle of a write can leave some of its files behind. So every attempt at a
+batch marks its rows with an id of its own, and records that id only after all its rows are
+stored. Readers take, for each batch, the rows of one recorded attempt: leftovers of a
+broken attempt and repeats of a replayed one never count, and nothing has to be deleted.
 """
 
 from __future__ import annotations
@@ -13,26 +13,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-BATCH_COLUMN = "_batch"
+from stakelens.session import new_run_id
 
-
-def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether rows of ``batch_id`` were already committed under ``path``."""
-    try:
-        return spark.read.parquet(path).where(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0
-    except AnalysisException:
-        return False
+BATCH_COLUMN, ATTEMPT_COLUMN = "_batch", "_attempt"
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch, partitioned by batch id, unless it is already there."""
-    if batch_written(df.sparkSession, path, batch_id):
-        return
-    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH_COLUMN).parquet(
-        path
-    )
+    """Store one attempt at a micro-batch, then record that it is complete."""
+    mark = {BATCH_COLUMN: F.lit(batch_id).cast("long"), ATTEMPT_COLUMN: F.lit(new_run_id())}
+    df.withColumns(mark).write.mode("append").parquet(f"{path}/rows")
+    df.sparkSession.range(0, 1, 1, 1).select(*[v.alias(k) for k, v in mark.items()]).write.mode("append").parquet(f"{path}/complete")
+
+
+def complete_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of every completed batch, once each, with the batch number."""
+    complete = spark.read.parquet(f"{path}/complete").groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return spark.read.parquet(f"{path}/rows").join(complete, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
 class KeyedUpdates:
@@ -48,7 +45,7 @@ class KeyedUpdates:
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest version of each keyed row written by :class:`KeyedUpdates`."""
-    df = spark.read.parquet(path)
+    df = complete_rows(spark, path)
     values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -56,4 +53,4 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
 
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """Rows of an append-only table written with :func:`append_batch`."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    return complete_rows(spark, path).drop(BATCH_COLUMN)

@@ -69,37 +69,22 @@ def test_daily_store_recomputes_touched_days(spark, data_dir, work_dir):
     assert diff.count() == 0
 
 
-def test_daily_rewards_stream_with_a_lateness_bound(spark, work_dir):
-    from stakelens.streaming import jobs as sj
-    from stakelens.streaming.sinks import latest_rows
-
-    import time
-
-    # Made-up reward sweeps of one address, delivered as four files in this order.
-    a = b"\x02" * 20
-    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
-    first = [(i, t0 + dt.timedelta(hours=12 * i), a, 7, 10_000_000) for i in range(8)]
-    second = [(20, t0 + dt.timedelta(days=40), a, 7, 2_000_000)]
-    # A repeat of the second file, a row within 30 days of the newest and one far older.
-    third = second + [(21, t0 + dt.timedelta(days=35), a, 8, 3_000_000), (22, t0 + dt.timedelta(hours=1), a, 8, 4_000_000)]
-    fourth = [(23, t0 + dt.timedelta(hours=2), a, 9, 5_000_000)]
-    base = f"{work_dir}/late-stream"
-    for rows in (first, second, third, fourth):
-        spark.createDataFrame(rows, WITHDRAWALS).coalesce(1).write.mode("append").parquet(f"{base}/feed")
-        time.sleep(1.1)  # files are read in order of modification time
-
-    def run(name, late):
-        feed = sj.read_feed(spark, f"{base}/feed", "withdrawals")
-        q = sj.start_keyed(sj.daily_rewards_updates(feed, late), f"{base}/{name}", sj.DAILY_KEYS, f"{base}/{name}-ck")
-        q.awaitTermination()
-        rows = latest_rows(spark, f"{base}/{name}", sj.DAILY_KEYS).collect()
-        return {r.day.date().isoformat(): (r.reward_events, r.validators, r.rewards_gwei) for r in rows}
-
-    exact = run("exact", None)
-    bounded = run("bounded", "30 days")
-    assert exact["2024-03-01"] == (4, 3, 29_000_000)
-    assert exact["2024-04-10"] == (1, 1, 2_000_000) and exact["2024-04-05"] == (1, 1, 3_000_000)
-    # Chained stateful operators judge lateness by the previous batch's watermark: the
-    # third file still counts, the fourth arrives after the watermark passed its day.
-    assert bounded["2024-03-01"] == (3, 2, 24_000_000)
-    assert {k: v for k, v in bounded.items() if k != "2024-03-01"} == {k: v for k, v in exact.items() if k != "2024-03-01"}
+def test_a_broken_attempt_at_a_batch_does_not_count(spark, work_dir):
+    from stakelens.streaming.sinks import ATTEMPT_COLUMN, BATCH_COLUMN, append_batch, appended_rows, latest_rows
+
+    path = f"{work_dir}/sink"
+    rows = spark.createDataFrame([(k, k * 10) for k in range(6)], "k long, v long")
+    # What a stop in the middle of a write leaves: some rows, and no record of the attempt.
+    half = rows.limit(2).selectExpr("*", f"0L AS {BATCH_COLUMN}", f"'stopped' AS {ATTEMPT_COLUMN}")
+    half.write.parquet(f"{path}/rows")
+    append_batch(rows, path, 0)
+    append_batch(rows, path, 0)  # replayed after it was complete
+    append_batch(rows.where("k = 1").selectExpr("k", "v + 1 AS v"), path, 1)
+    assert sorted(r.v for r in appended_rows(spark, path).collect()) == [0, 10, 11, 20, 30, 40, 50]
+    assert {r.k: r.v for r in latest_rows(spark, path, ["k"]).collect()}[1] == 11
+
+
+def test_work_root_is_stable_without_the_setting(spark):
+    from stakelens import jobs
+
+    assert jobs.output_root(spark) == jobs.output_root(spark)
