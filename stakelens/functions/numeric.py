@@ -47,6 +47,16 @@ def gwei_to_eth(c: Column | str) -> Column:
     return col_(c).cast("double") / F.lit(float(GWEI_PER_ETH))
 
 
+def eth_sum(c: Column | str) -> Column:
+    """Sum of ETH amounts, added as whole gwei so that the order of rows never shows in it."""
+    return gwei_to_eth(F.sum(F.round(col_(c) * F.lit(float(GWEI_PER_ETH)), 0).try_cast("long")))
+
+
+def eth_avg(c: Column | str) -> Column:
+    """Mean of the non-NULL ETH amounts, from their exact sum."""
+    return F.try_divide(eth_sum(c), F.count(c).cast("double"))
+
+
 def wei_to_eth(c: Column | str) -> Column:
     """Exact wei (decimal) to ETH as a double: one conversion, then one division."""
     return col_(c).cast("double") / F.lit(float(WEI_PER_ETH))

@@ -9,8 +9,8 @@ State under ``root``:
   commit names, which are ignored; the batch is simply applied again.
 
 Merging a batch: drop its repeated keys, drop keys the ledger already holds (the batch's
-keys are broadcast after a size check and the ledger's key column is scanned, no
-shuffle of the ledger), append the rest to the ledger, then update the derived table.
+keys are broadcast after a size check, and only the ledger's files within the batch's key
+range are scanned), append the rest to the ledger, then update the derived table.
 Mergeable tables (counts, sums, extremes) combine the old snapshot with the batch's
 rollup; others recompute only the groups the batch touched. A batch id that is already
 committed is skipped, and a re-applied batch under a new id finds all its keys in the
@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -52,13 +52,22 @@ class Commit:
     table_path: str | None
 
 
+def _between(ledger: DataFrame, column: str, rows: DataFrame, margin: Column | None = None) -> DataFrame:
+    """``ledger`` within the range that ``rows`` span in ``column``, as literals, so that the
+    scan skips files and row groups outside it. ``margin`` widens the upper end."""
+    lo, hi = rows.agg(F.min(column), F.max(column)).first()
+    lower, upper = (F.lit(x).cast(ledger.schema[column].dataType) for x in (lo, hi))
+    return ledger.where((F.col(column) >= lower) & (F.col(column) <= (upper if margin is None else upper + margin)))
+
+
 class IncrementalTable:
     """A derived table maintained from batches of rows keyed by ``key``.
 
     ``keys_of`` adds the derived table's key columns (``output_keys``) to raw rows;
     ``derive`` builds the derived table from keyed rows. ``merge(old, delta)``, when
     given, combines a snapshot with the rollup of new rows; otherwise the touched
-    groups are recomputed from the ledger.
+    groups are recomputed from the ledger. ``day_of`` names the timestamp column if each
+    group lies within one day of it, so that only the touched days are read.
     """
 
     def __init__(
@@ -70,6 +79,7 @@ class IncrementalTable:
         keys_of: Callable[[DataFrame], DataFrame],
         derive: Callable[[DataFrame], DataFrame],
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        day_of: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -78,6 +88,7 @@ class IncrementalTable:
         self.keys_of = keys_of
         self.derive = derive
         self.merge_fn = merge
+        self.day_of = day_of
 
     def latest(self) -> Commit | None:
         try:
@@ -87,7 +98,9 @@ class IncrementalTable:
                 .parquet(f"{self.root}/commits")
             )
             row = commits.orderBy(F.col("version").desc()).first()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if row is None:
             return None
@@ -108,7 +121,8 @@ class IncrementalTable:
         rows = dedupe(batch, self.key)
         if ledger_paths:
             batch_keys = bounded_broadcast(rows.select(self.key), BATCH_KEYS_BROADCAST_MAX)
-            seen = self.spark.read.parquet(*ledger_paths).select(self.key).join(batch_keys, self.key, "left_semi")
+            ledger = _between(self.spark.read.parquet(*ledger_paths), self.key, rows)
+            seen = ledger.select(self.key).join(batch_keys, self.key, "left_semi")
             rows = rows.join(seen, self.key, "left_anti")
         version = new_version()
         new_path = f"{self.root}/ledger/{version}"
@@ -121,7 +135,11 @@ class IncrementalTable:
             table = delta if c is None else self.merge_fn(self.spark.read.parquet(c.table_path), delta)
         else:
             touched = bounded_broadcast(delta.select(*self.output_keys).distinct(), BATCH_KEYS_BROADCAST_MAX)
-            source = self.keys_of(self.spark.read.parquet(*all_ledger)).join(touched, self.output_keys, "left_semi")
+            ledger = self.spark.read.parquet(*all_ledger)
+            if self.day_of is not None:
+                day = F.date_trunc("day", self.day_of)
+                ledger = _between(ledger, self.day_of, new_rows.select(day.alias(self.day_of)), F.expr("interval 1 day"))
+            source = self.keys_of(ledger).join(touched, self.output_keys, "left_semi")
             recomputed = self.derive(source)
             if c is None:
                 table = recomputed

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakelens.functions.numeric import eth_sum
 from stakelens.operators.components import connected_components
 from stakelens.session import ensure_checkpoint_dir
 from stakelens.sources.readers import clean_deposits
@@ -25,7 +26,7 @@ def depositor_clusters(deposits: DataFrame) -> DataFrame:
         comp.select(F.col("node").alias("withdrawal_address"), "component"), "withdrawal_address"
     )
     stake = per_deposit.groupBy("component").agg(
-        F.count(F.lit(1)).alias("deposits"), F.sum("amount_staked").alias("staked_eth")
+        F.count(F.lit(1)).alias("deposits"), eth_sum("amount_staked").alias("staked_eth")
     )
     per_cluster = sizes.join(stake, "component", "left").fillna(0, subset=["deposits"])
     return comp.join(per_cluster, "component").select(

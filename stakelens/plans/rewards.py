@@ -17,6 +17,7 @@ from stakelens.functions.finance import estimated_apr, net_roi, reward_roi
 from stakelens.functions.numeric import (
     as_of_instant,
     day_start,
+    eth_sum,
     gwei_to_eth,
     month_start,
     round_half_away,
@@ -53,7 +54,7 @@ def reward_measures(
     """
     until = ts_lit(as_of_instant(as_of))
     staked = deposits_of(deposits, addresses, deduplicated, columns=["amount_staked"]).groupBy("subject").agg(
-        F.sum("amount_staked").alias("staked")
+        eth_sum("amount_staked").alias("staked")
     )
     reward = _is_reward()
     w = withdrawals_of(withdrawals, addresses, deduplicated).groupBy("subject").agg(
@@ -231,7 +232,7 @@ def monthly_apr_history(
     dep = deposits_of(deposits, addresses, deduplicated, columns=["block_time", "amount_staked"]).groupBy(
         "subject", month_start().alias("month")
     ).agg(
-        F.sum("amount_staked").alias("_dep")
+        eth_sum("amount_staked").alias("_dep")
     )
     rew = withdrawals_of(withdrawals, addresses, deduplicated, where=_is_reward()).groupBy(
         "subject", month_start().alias("month")

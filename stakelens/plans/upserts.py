@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelens.functions.numeric import day_start
+from stakelens.functions.numeric import day_start, eth_sum
 from stakelens.operators.incremental import IncrementalTable
 from stakelens.operators.rollups import validator_rollup
 
@@ -41,7 +41,7 @@ def validator_rollup_store(spark: SparkSession, root: str) -> IncrementalTable:
 def _daily(df: DataFrame) -> DataFrame:
     return df.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("deposits"),
-        F.sum("amount_staked").alias("staked_eth"),
+        eth_sum("amount_staked").alias("staked_eth"),
         F.countDistinct("tx_from").alias("depositors"),
     )
 
@@ -56,4 +56,5 @@ def daily_deposits_store(spark: SparkSession, root: str) -> IncrementalTable:
         output_keys=DAILY_KEYS,
         keys_of=lambda df: df.withColumn("subject", F.col("withdrawal_address")).withColumn("day", day_start()),
         derive=_daily,
+        day_of="block_time",
     )

@@ -4,8 +4,9 @@ Every stream de-duplicates on the natural key with ``dropDuplicates`` and no wat
 late rows count however late they arrive, at the price of keeping the seen keys in the
 state store (use the RocksDB provider on a cluster). Aggregations run in ``update``
 mode and land in :class:`~stakelens.streaming.sinks.KeyedUpdates`, so a restart resumes
-from the checkpoint and a replayed batch changes nothing. Exact distinct counts are not
-available on streams; ``size(collect_set(...))`` counts distinct values per group.
+from the checkpoint and a replayed batch changes nothing. Where a report counts distinct
+depositors or validators, the stream keeps one row for each of them and day, and the
+reader sums and counts those rows: no state row grows with the number of members.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from stakelens.functions.classifiers import EXIT_THRESHOLD_GWEI, FULL_EXIT_GWEI, REWARD_LIMIT_GWEI
-from stakelens.functions.numeric import day_start, gas_fee_wei, wei_to_eth
+from stakelens.functions.numeric import day_start, eth_sum, gas_fee_wei, wei_to_eth
 from stakelens.operators.joins import bounded_broadcast
 from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
 from stakelens.streaming.sinks import BATCH_COLUMN, KeyedUpdates, append_batch, appended_rows, complete_rows, latest_rows
 
 DAILY_KEYS = ["subject", "day"]
+DEPOSITOR_KEYS = [*DAILY_KEYS, "tx_from"]
+EARNER_KEYS = [*DAILY_KEYS, "validator_index"]
 ROLLUP_KEYS = ["subject", "validator_index"]
 
 
@@ -31,26 +34,34 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
-def _by_day(rows: DataFrame, subject: str):
-    return rows.groupBy(F.col(subject).alias("subject"), day_start().alias("day"))
+def _by_day(rows: DataFrame, subject: str, *more: str):
+    return rows.groupBy(F.col(subject).alias("subject"), day_start().alias("day"), *more)
 
 
 def daily_deposits_updates(deposits: DataFrame) -> DataFrame:
-    grouped = _by_day(deposits.dropDuplicates(["deposit_index"]), "withdrawal_address")
-    return grouped.agg(
-        F.count(F.lit(1)).alias("deposits"),
-        F.sum("amount_staked").alias("staked_eth"),
-        F.size(F.collect_set("tx_from")).cast("long").alias("depositors"),
+    """Deposits per subject, day and depositor; :func:`read_daily_deposits` counts these."""
+    grouped = _by_day(deposits.dropDuplicates(["deposit_index"]), "withdrawal_address", "tx_from")
+    return grouped.agg(F.count(F.lit(1)).alias("deposits"), eth_sum("amount_staked").alias("staked_eth"))
+
+
+def read_daily_deposits(spark: SparkSession, path: str) -> DataFrame:
+    return read_keyed(spark, path, DEPOSITOR_KEYS).groupBy(*DAILY_KEYS).agg(
+        F.sum("deposits").alias("deposits"), eth_sum("staked_eth").alias("staked_eth"), F.count("tx_from").alias("depositors")
     )
 
 
 def daily_rewards_updates(withdrawals: DataFrame) -> DataFrame:
+    """Rewards per subject, day and validator; :func:`read_daily_rewards` counts these."""
     rewards = withdrawals.where(F.col("amount") < F.lit(REWARD_LIMIT_GWEI)).dropDuplicates(["withdrawal_index"])
-    grouped = _by_day(rewards, "address")
-    return grouped.agg(
-        F.count(F.lit(1)).alias("reward_events"),
-        F.size(F.collect_set("validator_index")).cast("long").alias("validators"),
-        F.sum("amount").alias("rewards_gwei"),
+    grouped = _by_day(rewards, "address", "validator_index")
+    return grouped.agg(F.count(F.lit(1)).alias("reward_events"), F.sum("amount").alias("rewards_gwei"))
+
+
+def read_daily_rewards(spark: SparkSession, path: str) -> DataFrame:
+    return read_keyed(spark, path, EARNER_KEYS).groupBy(*DAILY_KEYS).agg(
+        F.sum("reward_events").alias("reward_events"),
+        F.count("validator_index").alias("validators"),
+        F.sum("rewards_gwei").alias("rewards_gwei"),
     )
 
 
@@ -131,7 +142,9 @@ class ExitAlerts:
         )
         try:  # alerts of this batch itself, from an attempt before a restart, don't count
             alerted = complete_rows(spark, self.path).where(F.col(BATCH_COLUMN) != batch_id).select("validator_index")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             alerted = None
         if alerted is not None:
             cand = cand.join(alerted, "validator_index", "left_anti")

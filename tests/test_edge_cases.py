@@ -252,22 +252,34 @@ def test_service_reward_yield_splits_rewards_by_stake_share(deposits, withdrawal
     # B holds 32 ETH from pool_a but earns no rewards (its only withdrawal is an exit).
     rows = {(r.service, r.month.date().isoformat()): r for r in svc.service_reward_yield(deposits, withdrawals).collect()}
     assert set(rows) == {
-        (s, m) for s in ("pool_a", "Direct Deposit", "pool_b") for m in ("2023-12-01", "2024-01-01", "2024-04-01")
+        (s, m) for s in ("pool_a", "direct deposit", "pool_b") for m in ("2023-12-01", "2024-01-01", "2024-04-01")
     }
-    jan = {s: rows[(s, "2024-01-01")] for s in ("pool_a", "Direct Deposit", "pool_b")}
+    jan = {s: rows[(s, "2024-01-01")] for s in ("pool_a", "direct deposit", "pool_b")}
     # January rewards: 0.03 + 0.01 + 0.999999999 ETH (exactly 1 ETH is not a reward).
     assert jan["pool_a"].rewards_eth == pytest.approx(0.39)
-    assert jan["Direct Deposit"].rewards_eth == pytest.approx(0.52)
+    assert jan["direct deposit"].rewards_eth == pytest.approx(0.52)
     assert jan["pool_b"].rewards_eth == pytest.approx(0.13)
     assert all(r.beneficiaries == 1 for r in rows.values())
-    # Stake at month end spans all beneficiaries: pool_a has A's 96 and B's 32.
-    assert jan["pool_a"].staked_eth == 128.0 and jan["pool_b"].staked_eth == 32.0
+    # Deposits to date span all beneficiaries: pool_a has A's 96 and B's 32.
+    assert jan["pool_a"].deposited_eth == 128.0 and jan["pool_b"].deposited_eth == 32.0
     dec = rows[("pool_a", "2023-12-01")]
     assert dec.rewards_eth == pytest.approx(0.0075)
     assert dec.apr_pct == pytest.approx(round(0.0075 / 128 * 365.25 / 31 * 100, 2))
     assert dec.rating == "Below Average (Under 3%)"
 
 
+def test_service_earns_nothing_before_it_staked(spark):
+    deposits = [
+        (1, t("2023-12-01 00:00"), A, B, 32.0, "Pool A", None),
+        (2, t("2024-02-10 00:00"), A, B, 96.0, " POOL B", None),
+    ]
+    rewards = [(i, t(f"2024-0{i}-20 00:00"), A, 5, 40_000_000) for i in (1, 2)]
+    exit_paid = [(3, t("2024-02-25 00:00"), A, 5, 32_000_000_000)]
+    r = svc.service_reward_yield(spark.createDataFrame(deposits, DEPOSITS), spark.createDataFrame(rewards + exit_paid, WITHDRAWALS))
+    got = {(x.service, x.month.month): (x.rewards_eth, x.deposited_eth) for x in r.collect()}
+    assert got == {("pool a", 1): (0.04, 32.0), ("pool a", 2): (0.01, 32.0), ("pool b", 2): (0.03, 96.0)}
+
+
 def test_service_concentration_carries_stake_through_quiet_months(spark, deposits):
     rows = {r.month.date().isoformat(): r for r in svc.service_concentration(deposits).collect()}
     # Deposits without a service are left out; months without labelled deposits have no row.

@@ -3,6 +3,7 @@ against held-out labels."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from stakelens.operators.components import connected_components
 from stakelens.operators.quantiles import histogram_lower_median, kth_smallest, lower_median, with_histogram_ranks
 from stakelens.plans import approx, clusters, labels, transfers
 from stakelens.sources.readers import read_deposits, read_transactions, read_withdrawals
+from stakelens.sources.schemas import DEPOSITS
 
 
 def union_find(edges):
@@ -107,7 +109,7 @@ def test_exact_median_and_kth(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     med = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
     assert med == {"a": 3.0, "b": 500.0, "c": 7.0}
-    p90 = {r.g: r.m for r in kth_smallest(df, ["g"], "v", lambda n: F.ceil(n * 0.9), "m", 0.9).collect()}
+    p90 = {r.g: r.m for r in kth_smallest(df, ["g"], "v", lambda n: F.ceil(n * 0.9), "m").collect()}
     assert p90["b"] == 900.0
 
 
@@ -138,6 +140,11 @@ def test_narrowing_passes_find_exact_ranks(spark):
     assert {r.g: r.m for r in first} == brute(lambda n: 1)
 
 
+def test_median_of_a_group_filled_by_one_value(spark):
+    df = spark.range(20_200).select(F.lit("g").alias("g"), F.when(F.col("id") < 20_000, 7).otherwise(F.col("id")).alias("v"))
+    assert [r.m for r in lower_median(df, ["g"], "v", "m", exact_below=100).collect()] == [7]
+
+
 def test_histogram_median_equals_sorting(spark):
     import random
 
@@ -163,8 +170,19 @@ def test_label_guesses_beat_held_out_labels(spark, data_dir):
     assert r.held_out > 100
     assert r.accuracy >= 0.9, r
     guesses = labels.entity_label_inference(d)
-    unlabelled = d.dropDuplicates(["deposit_index"]).where(F.col("entity").isNull()).count()
-    assert guesses.count() == unlabelled
+    lacking = d.dropDuplicates(["deposit_index"]).where(F.col("entity").isNull() | F.col("entity_category").isNull()).count()
+    assert guesses.count() == lacking
+    assert guesses.where("entity is null or not confidence between 0 and 1").isEmpty()
+
+
+def test_unknown_senders_are_guessed_by_their_pattern(spark):
+    # Made-up deposits: one service stakes 32 ETH at a time, the other 2,048; senders never repeat.
+    at = dt.datetime(2024, 3, 1)
+    rows = [(i, at, b"b%d" % i, b"s%d" % i, 2048.0 if i % 3 else 32.0, "Big" if i % 3 else "Small", None) for i in range(120)]
+    r = labels.held_out_accuracy(spark.createDataFrame(rows, DEPOSITS), "tx_from").first()
+    assert r.held_out > 5 and r.accuracy == 1.0 and r.commonest < 1.0
+    blank = spark.createDataFrame([(1, at, b"b", None, None, None, None)], DEPOSITS)
+    assert [tuple(x) for x in labels.entity_label_inference(blank).collect()] == [(1, None, None, None, None)]
 
 
 def test_daily_active_sketch_within_five_percent(spark, data_dir):
