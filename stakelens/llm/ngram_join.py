@@ -41,7 +41,7 @@ SIMILARITY = (75, 100)
 #: A shingle is common if at least this share of the documents holds it.
 COMMON_SHARE = 0.005
 #: Index entries in one partition, and sets compared with each other in one tile.
-BUCKET_ENTRIES, TILE_SETS = 1_000_000, 2048
+BUCKET_ENTRIES, TILE_SETS = 1_000_000, 16384
 _MOST_SKETCH_BITS = 16384
 #: Positions in the hashed membership filter: 8 MB whatever the number of documents.
 _FILTER_BITS = 1 << 26
@@ -342,23 +342,26 @@ def _tile_pairs(similarity: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
         entries = table["entries"].combine_chunks()
         entry, holder = entries.flatten().to_numpy(), np.repeat(np.arange(len(node)), entries.value_lengths().to_numpy())
         order = np.argsort(entry, kind="stable")
-        holder, cuts = holder[order], np.flatnonzero(np.diff(entry[order])) + 1
-        share = np.zeros((len(node), len(node)), bool)
-        for members in np.split(holder, cuts):
-            share[members[:, None], members] = True
+        members = np.split(holder[order], np.flatnonzero(np.diff(entry[order])) + 1)
+        mine = [[] for _ in node]
+        for group in members:
+            for i in group.tolist():
+                mine[i].append(group)
         across = table["low"][0].as_py() != table["high"][0].as_py()
         out_a, out_b = [], []
         for i in range(len(node)):
-            later = i + 1 + np.flatnonzero(share[i, i + 1 :])
-            later = later[component[later] != component[i]]
+            share = np.zeros(len(node), bool)
+            for group in mine[i]:
+                share[group] = True
+            later = i + 1 + np.flatnonzero(share[i + 1 :] & (component[i + 1 :] != component[i]))
             if across:
                 later = later[tile[later] != tile[i]]
             # Similar sets have bits of the same length, or one of them has twice as many.
             for n in (lengths[i], lengths[i] // 2):
                 near = later[lengths[later] == n] if n < lengths[i] else later[(lengths[later] == n) | (lengths[later] == 2 * n)]
                 if len(near):
-                    mine, others = np.searchsorted(by_length[n], i), np.searchsorted(by_length[n], near)
-                    near = near[_may_be_similar(size[i], parity[n][mine], size[near], parity[n][others], similarity)]
+                    at, others = np.searchsorted(by_length[n], i), np.searchsorted(by_length[n], near)
+                    near = near[_may_be_similar(size[i], parity[n][at], size[near], parity[n][others], similarity)]
                     out_a.append(np.minimum(node[i], node[near]))
                     out_b.append(np.maximum(node[i], node[near]))
         none = np.empty(0, np.int64)
