@@ -19,12 +19,14 @@ columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.llm.piece_cache import PieceCache, joined_texts
+from stakelens.llm.words import ranges
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 #: A segment ends with the document that brings it to this number of ids.
 SEGMENT_IDS = 4 << 20
@@ -125,15 +131,18 @@ def _classes() -> np.ndarray:
     return table
 
 
-def pretokens(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def pretokens(points: np.ndarray, ends: np.ndarray, added: np.ndarray | None = None) -> np.ndarray:
     """Where byte-level byte-pair vocabularies part a text before merging.
 
     Runs of letters, of digits and of other characters are pieces, each with one space
     before it; further white space is a piece of its own. ``ends`` are places of marks that
-    part the texts; each is a piece by itself.
+    part the texts; each is a piece by itself. So is each row of ``added``, where a token that
+    was added to the vocabulary begins and ends; it parts the text around it likewise.
     """
+    added = np.empty((0, 2), np.int64) if added is None else added
     kind = _classes()[points]
     kind[ends] = _END
+    kind[ranges(added[:, 0], added[:, 1] - added[:, 0])] = _END
     start = np.ones(len(points) + 1, bool)
     start[1:-1] = kind[1:] != kind[:-1]
     blank, space = points == 0x20, kind == _SPACE
@@ -142,8 +151,9 @@ def pretokens(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
     start[last] = True
     start[last[blank[last]] + 1] = False
     start[ends] = start[ends + 1] = True
-    quote = np.flatnonzero((points == 0x27) & start[:-1])
-    tail = np.concatenate([points, np.zeros(3, np.uint32)])
+    start[added] = True
+    quote = np.flatnonzero((points == 0x27) & (kind != _END) & start[:-1])
+    tail = np.concatenate([np.where(kind == _END, np.uint32(0), points), np.zeros(3, np.uint32)])
     for ending in _ENDINGS:
         here = quote[np.all([tail[quote + 1 + k] == ord(c) for k, c in enumerate(ending)], axis=0)]
         start[here + 1] = False
@@ -151,23 +161,31 @@ def pretokens(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def _added_tokens(tokenizer: Tokenizer) -> re.Pattern | None:
+    """Finds the tokens that were added to the vocabulary, the longest first, with the white
+    space that they take in."""
+    tokens = sorted(tokenizer.get_added_tokens_decoder().values(), key=lambda t: -len(t.content))
+    word = lambda t, pattern: rf"(?<!\w){pattern}(?!\w)" if t.single_word else pattern
+    return re.compile("|".join(r"\s*" * t.lstrip + word(t, re.escape(t.content)) + r"\s*" * t.rstrip for t in tokens)) if tokens else None
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> PieceCache:
-    """The worker's tokenizer, kept between tasks."""
+def _tokenizer(path: str) -> tuple[PieceCache, re.Pattern | None]:
+    """The worker's tokenizer and what finds its added tokens, kept between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return PieceCache(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    return PieceCache(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]), _added_tokens(tokenizer)
 
 
 def encode_texts(batches: Iterable[pa.RecordBatch], tokenizer_path: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows, all their ids in order with the end id after each text, and the ids per text."""
-    cache = _tokenizer(tokenizer_path)
+    cache, tokens = _tokenizer(tokenizer_path)
     for step, text, points, first in joined_texts(batches, after="\n"):
         marks = first[1:] - 1
-        start = pretokens(points, marks)
+        added = [m.span() for a, b in zip(first[:-1].tolist(), marks.tolist(), strict=True) for m in tokens.finditer(text, a, b)] if tokens else []
+        start = pretokens(points, marks, np.array(added, np.int64).reshape(-1, 2))
         mark = np.searchsorted(start, marks)
         ids, count = cache.ids(text, points, start[:-1], start[1:])
         total = np.concatenate([[0], np.cumsum(count)])
