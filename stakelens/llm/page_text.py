@@ -2,10 +2,10 @@
 
 Every page is parsed once. Elements that say what they are (navigation, footers, adverts,
 forms, comments, ...) go at once, and where a page marks its article, the text is taken
-from there. For every other container element that is left, a hash of its whole subtree is
-counted over the pages of its host in Spark; a container that recurs on many pages of a
-host belongs to the site's template and is removed with all its text. Running text directly
-in a marked article is never taken for template, even where many pages share a passage.
+from there, whatever other pages share of it. On pages without a marked article, a hash of
+the whole subtree of every other container element is counted over the pages of its host in
+Spark; a container that recurs on a large share of them belongs to the site's template and is
+removed with all its text. Pages with equal text count once, so copies of a page are kept.
 
 Defined cases: NULL and empty pages have an empty text; unclosed elements end with the
 element around them, a paragraph also with the next block; a page without URL belongs to a
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from stakelens.session import new_run_id, work_root
 
-#: A container on this many pages of a host is part of its template.
-TEMPLATE_PAGES = 10
+#: A container on at least this many pages of a host, and on this share of them, is part of
+#: its template. Both count the pages without a marked article.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.5
 
 #: Elements that never hold main text.
 REMOVED = frozenset(
@@ -45,7 +46,6 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote body html article main".split())
 _NAMES = re.compile(r"[a-z0-9]+")
 _PARTS = "array<struct<text: string, within: array<long>>>"
 
@@ -57,7 +57,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, int, bool]] = []  # tag, first block, removed and article before it
         self.blocks: list[tuple[str, bool]] = []  # text, and whether an article holds it
-        self.containers: list[tuple[int, int, str, bool]] = []  # first and last block, tag, in an article
+        self.containers: list[tuple[int, int, str]] = []  # first and last block, tag
         self.line: list[str] = []
         self.removed = self.article = 0
 
@@ -105,7 +105,7 @@ class _Page(HTMLParser):
         """Close the element at this place and all that are open inside it."""
         for tag, first, _, _ in reversed(self.open[place:]):
             if tag not in INLINE:
-                self.containers.append((first, len(self.blocks), tag, self.article > 0))
+                self.containers.append((first, len(self.blocks), tag))
         self.removed, self.article = self.open[place][2:]
         del self.open[place:]
 
@@ -118,15 +118,16 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
     page.end_block()
     if page.open:
         page.pop(0)
-    marked = any(article for _, article in page.blocks)
+    if any(article for _, article in page.blocks):
+        return [(text, []) for text, article in page.blocks if article]
     within: list[list[int]] = [[] for _ in page.blocks]
-    for first, last, tag, _ in page.containers:
-        if first < last and (tag not in PROSE or not marked and tag not in ("html", "body")):
+    for first, last, tag in page.containers:
+        if first < last and tag not in ("html", "body"):
             content = "\n".join([tag, *(text for text, _ in page.blocks[first:last])])
             code = int.from_bytes(hashlib.blake2b(content.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
             for k in range(first, last):
                 within[k].append(code)
-    return [(text, codes) for (text, article), codes in zip(page.blocks, within, strict=True) if article or not marked]
+    return [(text, codes) for (text, _), codes in zip(page.blocks, within, strict=True)]
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +153,10 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     host = F.lower(F.coalesce(F.nullif(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit("")), F.concat(F.lit("page "), F.col("page_id").cast("string"))))
     codes = F.array_distinct(F.flatten(F.transform("parts", lambda p: p["within"])))
     open_ = parsed.where("parts IS NOT NULL")
-    held = open_.select("page_id", host.alias("host"), F.explode(codes).alias("code"))
-    recurring = held.groupBy("host", "code").count().where(F.col("count") >= template_pages).select("host", "code")
+    held = open_.select("page_id", host.alias("host"), F.xxhash64("text").alias("content"), F.explode(codes).alias("code"))
+    sizes = open_.select(host.alias("host"), F.xxhash64("text").alias("content")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    counts = held.select("host", "code", "content").distinct().groupBy("host", "code").count().where(F.col("count") >= template_pages)
+    recurring = counts.join(sizes, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages")).select("host", "code")
     removed = held.join(recurring, ["host", "code"]).groupBy("page_id").agg(F.collect_set("code").alias("removed"))
     kept = F.filter("parts", lambda p: ~F.arrays_overlap(p["within"], F.coalesce("removed", F.array().cast("array<long>"))))
     cleaned = open_.join(removed, "page_id", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda p: p["text"]), "\n").alias("text"))

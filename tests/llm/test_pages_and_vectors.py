@@ -19,6 +19,17 @@ def test_template_and_marked_elements_go(spark):
     assert got[22].startswith("Read more on our site\nText 22")
 
 
+def test_repeated_content_is_not_template(spark):
+    article = "<article><div>The same words</div><table><tr><td>Yes</td></tr></table><p>Part {}</article>"
+    rows = [(i, "http://a.example/", article.format(i)) for i in range(12)]
+    rows += [(100 + i, "http://b.example/", "<div>A copied page</div>") for i in range(12)]
+    rows += [(200 + i, "http://c.example/", f"<div>Page {i}</div><ul><li>{'Yes' if i < 12 else i}</li></ul>") for i in range(40)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: got[i] for i in range(12)} == {i: f"The same words\nYes\nPart {i}" for i in range(12)}
+    assert {got[100 + i] for i in range(12)} == {"A copied page"}
+    assert [got[200 + i] for i in range(12)] == [f"Page {i}\nYes" for i in range(12)]
+
+
 def test_links_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(30, 24))
