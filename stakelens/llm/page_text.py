@@ -40,6 +40,14 @@ MARKS = frozenset(
     "disqus footer menu modal navbar navigation newsletter notice pagination popup promo related search share "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that complete such a mark to the name of a page part, as in "share-buttons".
+PARTS = frozenset(
+    "area bar block box button buttons container content form icons inner link links list outer overlay panel post "
+    "posts section thread top bottom wrap wrapper".split()
+)
+#: Marks that also name a page part alone where a section's title could have made the id.
+PLAIN = frozenset("breadcrumb breadcrumbs comments contentinfo disqus navbar sidebar".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text stays in the line around them.
 INLINE = frozenset(
@@ -50,6 +58,25 @@ _NAMES = re.compile(r"[a-z0-9]+")
 _PARTS = "array<struct<text: string, within: array<long>>>"
 
 
+def is_marked(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element says that it is navigation, a notice, an advert or comments.
+
+    Ids are often made from titles ("related-work"), so an id counts only as a whole name, as
+    do classes within an article. A heading is never such an element.
+    """
+    if tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return False
+    for kind, value in attrs:
+        for name in value.lower().split() if value and kind in ("class", "id", "role") else ():
+            words = _NAMES.findall(name)
+            if MARKS.isdisjoint(words):
+                continue
+            whole = MARKS.union(PARTS).issuperset(words) and (len(words) > 1 or not in_article or words[0] in PLAIN)
+            if whole or kind != "id" and not in_article:
+                return True
+    return False
+
+
 class _Page(HTMLParser):
     """Collects blocks of text, each with the containers around it."""
 
@@ -84,9 +111,8 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         self.open.append((tag, len(self.blocks), self.removed, self.article))
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAMES.findall(v.lower())} if attrs else ()
         page_header = tag == "header" and not self.article
-        if tag in REMOVED or page_header or not MARKS.isdisjoint(names) and tag not in ("html", "body", "article", "main"):
+        if tag in REMOVED or page_header or is_marked(tag, attrs, self.article > 0):
             self.removed += 1
         elif tag in ("article", "main"):
             self.article += 1

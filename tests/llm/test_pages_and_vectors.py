@@ -30,6 +30,14 @@ def test_repeated_content_is_not_template(spark):
     assert [got[200 + i] for i in range(12)] == [f"Page {i}\nYes" for i in range(12)]
 
 
+def test_ids_made_from_titles_are_not_marks():
+    body = "<h2 id='related-work'>Related work</h2><section id='search-algorithms'>Trees</section><section id='search'>Search</section>"
+    parts = "<div id='comments'>c</div><div class='share-buttons'>s</div>"
+    text = lambda html: [t for t, _ in page_text.page_blocks(html)]
+    assert text(f"<article>{body}{parts}</article>") == ["Related work", "Trees", "Search"]
+    assert text(f"<div>{body}{parts}<div class='site-menu'>m</div></div>") == ["Related work", "Trees"]
+
+
 def test_links_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(30, 24))
