@@ -29,7 +29,8 @@ from stakelens.session import ensure_checkpoint_dir
 #: traits are shares: of words equal to the word before; of capitals among ASCII letters; of
 #: words that end in a symbol other than usual punctuation; of words without any letter or
 #: digit; of words that end in an exclamation or question mark; of words of the most usual
-#: word; of bytes that are digits; of words of over 40 bytes.
+#: word; of bytes that are digits; of words of over 40 bytes, without the characters of
+#: scripts that are written without spaces.
 LABELLERS = {
     "repeats": (0.05, 0.2),
     "capitals": (0.15, 0.5),
@@ -56,6 +57,23 @@ _KINDS[[*range(48, 58)]] = _DIGIT
 _KINDS[[ord(c) for c in ".,;:'\"()?!-"]] = _MARK
 
 
+#: First two UTF-8 bytes, from and to, of characters of scripts written without spaces: Thai,
+#: Lao and Tibetan; Myanmar; Khmer; Chinese and Japanese, also with four bytes.
+_UNSPACED = [(0xE0B8, 0xE0BF), (0xE180, 0xE181), (0xE19E, 0xE19F), (0xE2BA, 0xE9BF), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0B3)]
+
+
+def _lengths(texts: Texts, words: Words) -> np.ndarray:
+    """Bytes of each word without its characters of scripts written without spaces."""
+    length = words.end - words.start
+    lead = np.flatnonzero(texts.data[:-1] >= 0xE0)
+    if not len(lead):
+        return length
+    pair = texts.data[lead].astype(np.int32) << 8 | texts.data[lead + 1]
+    unspaced = np.any([(pair >= a) & (pair <= b) for a, b in _UNSPACED], axis=0)
+    total = np.concatenate([[0], np.cumsum(np.where(unspaced, np.where(pair >= 0xF000, 4, 3), 0))])
+    return length - total[np.searchsorted(lead, words.end)] + total[np.searchsorted(lead, words.start)]
+
+
 def _same_as_before(words: Words) -> np.ndarray:
     same = np.zeros(len(words.code), bool)
     same[1:] = words.code[1:] == words.code[:-1]
@@ -83,7 +101,7 @@ def traits(texts: Texts, words: Words) -> np.ndarray:
         share((last == ord("!")) | (last == ord("?"))),
         np.where(n >= 20, most / n, 0),
         bytes_of(_DIGIT) / np.maximum(np.diff(texts.offsets), 1),
-        share(words.end - words.start > 40),
+        share(_lengths(texts, words) > 40),
     ]
     return np.stack(columns, axis=1)
 
@@ -124,7 +142,7 @@ def shapes(texts: Texts, words: Words) -> np.ndarray:
         return np.empty((0, 2), np.int64)
     kinds = _KINDS[texts.data]
     inside = np.bitwise_or.reduceat(np.append(kinds, 0), np.stack([words.start, words.end], axis=1).ravel())[::2].astype(np.uint64)
-    last, length = texts.data[words.end - 1].astype(np.uint64), np.minimum(words.end - words.start, 50).astype(np.uint64)
+    last, length = texts.data[words.end - 1].astype(np.uint64), np.minimum(_lengths(texts, words), 50).astype(np.uint64)
     last = np.where(_KINDS[last] == _LETTER, 0, last).astype(np.uint64)
     first = mixed((inside << np.uint64(8)) | last)
     second = mixed((length << np.uint64(1)) + _same_as_before(words) + np.uint64(1 << 20))
