@@ -8,7 +8,8 @@ never shuffled, so the cost grows with their volume alone.
 
 Defined cases: a NULL or empty document has no words and is clean; an evaluation text
 with fewer words than a window counts as one window; one without words matches nothing;
-repeated evaluation texts are each reported. Extra columns are ignored.
+repeated evaluation texts are each reported; one without ``item_id`` counts like any other,
+but has no name to report. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ class Items(NamedTuple):
     """Evaluation texts as word numbers, with one entry per distinct window."""
 
     names: np.ndarray  # id of each text
+    named: np.ndarray  # whether the text has an id
     vocabulary: np.ndarray  # sorted word codes; a word's number is its place plus one
     words: np.ndarray  # word numbers of all texts, each text followed by a zero
     text: np.ndarray  # the text of each place in ``words``
@@ -46,9 +48,9 @@ class Items(NamedTuple):
     first: np.ndarray  # first of these places for each window (one more than windows)
 
 
-def index_items(rows: Iterable[tuple[int, str | None]], width: int = WINDOW_WORDS) -> Items:
+def index_items(rows: Iterable[tuple[int | None, str | None]], width: int = WINDOW_WORDS) -> Items:
     """Number the words of the evaluation texts and list their distinct windows."""
-    rows = [(int(i), t or "") for i, t in rows if i is not None]
+    rows = [(i, t or "") for i, t in rows]
     batch = pa.RecordBatch.from_arrays([pa.array([t for _, t in rows], pa.string())], ["text"])
     found = [words_of(step, ALPHANUMERIC) for step in text_steps([batch])]
     counts = np.concatenate([np.diff(w.first) for w in found]) if found else np.empty(0, np.int64)
@@ -64,8 +66,9 @@ def index_items(rows: Iterable[tuple[int, str | None]], width: int = WINDOW_WORD
     windows, which = np.unique(spans, axis=0, return_inverse=True)
     order = np.argsort(which.ravel(), kind="stable")
     first = np.searchsorted(which.ravel()[order], np.arange(len(windows) + 1))
-    names = np.array([i for i, _ in rows], dtype=np.int64)
-    return Items(names, vocabulary, words, text, windows, (windows > 0).sum(axis=1), starts[order], first)
+    names = np.array([int(i or 0) for i, _ in rows], dtype=np.int64)
+    named = np.array([i is not None for i, _ in rows], dtype=bool)
+    return Items(names, named, vocabulary, words, text, windows, (windows > 0).sum(axis=1), starts[order], first)
 
 
 def _packed(numbers: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -156,17 +159,20 @@ def scan_documents(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[
         hit = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
         lists = [[] for _ in range(n)]
         longest, item, at = np.zeros(n, np.int64), np.full(n, -1, np.int64), np.full(n, -1, np.int64)
+        unnamed = np.ones(n, bool)
         if len(place):
             pairs = np.unique(np.stack([doc[place], window]), axis=1)
             count = np.diff(items.first)[pairs[1]]
             owner = items.text[items.place[ranges(items.first[pairs[1]], count)]]
-            for d, name in np.unique(np.stack([np.repeat(pairs[0], count), items.names[owner]]), axis=1).T.tolist():
+            found = np.stack([np.repeat(pairs[0], count), items.names[owner]])[:, items.named[owner]]
+            for d, name in np.unique(found, axis=1).T.tolist():
                 lists[d].append(name)
             here, size, which = _longest(place, window, number, words.first[1:][doc[place]], items)
-            order = np.lexsort([here, items.names[which], -size, doc[here]])
+            order = np.lexsort([here, items.names[which], ~items.named[which], -size, doc[here]])
             top = order[np.unique(doc[here][order], return_index=True)[1]]
             d = doc[here[top]]
             longest[d], item[d], at[d] = size[top], items.names[which[top]], here[top] - words.first[d]
+            unnamed[d] = ~items.named[which[top]]
         none = longest == 0
         yield pa.RecordBatch.from_arrays(
             [
@@ -175,7 +181,7 @@ def scan_documents(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[
                 pa.array(hit[words.first[1:]] - hit[words.first[:-1]]),
                 pa.array(lists, pa.list_(pa.int64())),
                 pa.array(longest),
-                pa.array(item, mask=none),
+                pa.array(item, mask=unnamed),
                 pa.array(at, mask=none),
             ],
             ["doc_id", "n_words", "n_hit", "items", "longest_words", "longest_item", "longest_at"],
