@@ -5,7 +5,7 @@ Each stage takes the documents that the one before has kept, as it wrote them:
 1. toxicity: a classifier learned from the labels removes toxic documents;
 2. quality: a classifier learned from overlapping rules of thumb removes junk;
 3. near duplicates: one document of each group of near copies stays, the one with the
-   smallest id;
+   smallest id; rows that share an id or have none are documents of their own;
 4. decontamination: documents that hold a passage of a benchmark text go;
 5. tokens: the rest is encoded as pieces, checked to decode to the same text.
 """
@@ -30,8 +30,18 @@ def remove_junk(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    groups = ngram_join.similar_documents(docs)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Written once, so that every later reading finds the same key at a row.
+    run = new_run_id()
+    key, folder = f"row_{run}", f"{work_root(spark)}/keyed_rows/{run}"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = ngram_join.similar_documents(rows.select(F.col(key).alias("doc_id"), "text"))
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(key), "component_id").checkpoint()
+    firsts = copies.select(F.col("component_id").alias(key), "component_id").distinct()
+    members = copies.unionByName(firsts).join(rows.select(key, "doc_id"), key)
+    kept = members.groupBy("component_id").agg(F.min_by(key, F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias(key))
+    removed = members.select(key).join(kept.select(key), key, "left_anti")
+    return rows.join(removed, key, "left_anti").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
