@@ -21,12 +21,15 @@ from stakelens.llm import (
     sharding,
     token_store,
     toxicity,
+    url_rules,
     vector_links,
     weak_quality,
 )
 from stakelens.session import new_run_id, work_root
 
 SHARDS = 40
+#: Sites and parts of sites whose pages are wanted or not, whatever they hold.
+SITE_LIST = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
@@ -113,3 +116,9 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, source: str) -> DataFrame:
     """Digests of every document's pieces and of the text that they decode to."""
     return piece_spans.round_trips(table(spark, source, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def page_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether to take each web page, by the site list and by rules mined from its verdicts."""
+    pages = table(spark, source, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, SITE_LIST).select("page_id", "host", "path", "rule", "verdict")
