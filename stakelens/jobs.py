@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stakelens.operators.scope import subject_transfer_legs as _legs
 from stakelens.plans import approx as apx
 from stakelens.plans import clusters as cl
+from stakelens.plans import counterparties as cp
 from stakelens.plans import deposits as dep
+from stakelens.plans import exits as ex
+from stakelens.plans import forecast as fc
 from stakelens.plans import labels as lb
+from stakelens.plans import origins as og
 from stakelens.plans import overview as ov
 from stakelens.plans import rewards as rew
 from stakelens.plans import services as svc
+from stakelens.plans import shifts as sh
 from stakelens.plans import transfers as tr
 from stakelens.plans import validators as val
 from stakelens.plans import watchlist as wl
@@ -319,3 +324,28 @@ def depositor_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def entity_label_inference(spark: SparkSession, source: str) -> DataFrame:
     return lb.entity_label_inference(read_deposits(spark, source))
+
+
+# Money trails, income levels and forecasts.
+def funding_origins(spark: SparkSession, source: str) -> DataFrame:
+    return og.funding_origins(read_deposits(spark, source), read_withdrawals(spark, source), read_transactions(spark, source))
+
+
+def exit_proceeds(spark: SparkSession, source: str) -> DataFrame:
+    return ex.exit_proceeds(read_withdrawals(spark, source), read_deposits(spark, source), read_transactions(spark, source))
+
+
+def subject_counterparty_overlap(spark: SparkSession, source: str) -> DataFrame:
+    return cp.subject_counterparty_overlap(read_watchlist(spark, source), read_transactions(spark, source))
+
+
+def round_trip_transfers(spark: SparkSession, source: str) -> DataFrame:
+    return cp.round_trip_transfers(read_transactions(spark, source))
+
+
+def reward_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return fc.reward_forecast(read_withdrawals(spark, source))
+
+
+def reward_rate_shifts(spark: SparkSession, source: str) -> DataFrame:
+    return sh.reward_rate_shifts(read_withdrawals(spark, source))

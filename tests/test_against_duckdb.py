@@ -69,6 +69,10 @@ KEYS = {
     "watchlist_reward_summary": ["address"],
     "watchlist_validator_summary": ["address"],
     "watchlist_flow_summary": ["address"],
+    "funding_origins": ["subject"],
+    "exit_proceeds": ["address", "first_exit"],
+    "subject_counterparty_overlap": ["address_a", "address_b"],
+    "round_trip_transfers": ["tx_hash"],
     "data_quality_summary": ["table_name"],
     "load_deposits": ["deposit_index"],
     "load_withdrawals": ["withdrawal_index"],
