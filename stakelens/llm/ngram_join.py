@@ -42,6 +42,8 @@ SIMILARITY = (75, 100)
 COMMON_SHARE = 0.005
 #: Index entries in one partition, and sets compared with each other in one tile.
 BUCKET_ENTRIES, TILE_SETS = 1_000_000, 16384
+#: Sets that are compared with one leader in one part.
+PART_SETS = 1024
 _MOST_SKETCH_BITS = 16384
 #: Positions in the hashed membership filter: 8 MB whatever the number of documents.
 _FILTER_BITS = 1 << 26
@@ -292,37 +294,50 @@ def document_place(column: str) -> F.Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """The pairs (a, b) of sets that are similar, compared on their full shingles."""
-    side = lambda s: sets.select(
-        F.col("node").alias(s), F.col("n_shingles").alias(f"size_{s}"), F.col("parity").alias(f"parity_{s}"), F.col("doc_id").alias(f"doc_{s}")
+    """The pairs of a set and the one it is compared with that are similar in full, as ``(a, b)``.
+
+    ``pairs(node, leader)`` that pass the filter on parity bits are grouped by leader, in parts
+    of at most about ``PART_SETS`` sets. Each part gets the full set of its leader once and
+    those of its members, and reads them as a stream, the leader first.
+    """
+    side = lambda s, end: sets.select(
+        F.col("node").alias(s), F.col("n_shingles").alias(f"size_{end}"), F.col("parity").alias(f"parity_{end}"), F.col("doc_id").alias(f"doc_{end}")
     )
-    near = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "doc_a", "doc_b", "size_a", "parity_a", "size_b", "parity_b")
+    near = pairs.join(side("node", "a"), "node").join(side("leader", "b"), "leader")
+    near = near.select(F.col("node").alias("a"), F.col("leader").alias("b"), "doc_a", "doc_b", "size_a", "parity_a", "size_b", "parity_b")
     near = near.mapInArrow(_filter_pairs(similarity), "a long, b long, doc_a long, doc_b long").checkpoint()
-    wanted = near.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
-    keep = possible_rows(docs, wanted)
+    parts = near.groupBy("b").agg(F.ceil(F.count("*") / PART_SETS).alias("parts"))
+    dealt = near.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
+    members = dealt.select(F.col("doc_a").alias("doc_id"), F.col("b").alias("leader"), "part", F.col("a").alias("node"))
+    leaders = dealt.select(F.col("doc_b").alias("doc_id"), F.col("b").alias("leader"), "part", F.lit(None).cast("long").alias("node")).distinct()
+    places = members.unionByName(leaders).checkpoint()
+    keep = possible_rows(docs, places)
 
     def full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, codes, first in _read_sets(keep(b) for b in batches):
             blobs = [codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(blobs, pa.binary())], ["doc_id", "codes"])
 
-    full = docs.withColumn("place", document_place("doc_id")).mapInArrow(full_sets, "doc_id long, codes binary")
-    full = full.join(wanted, "doc_id", "left_semi").checkpoint()
     t, one = similarity
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty(0, np.uint64)
         for batch in batches:
             good = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+            for node, codes in zip(batch.column("a").to_pylist(), batch.column("codes"), strict=True):
+                codes = np.frombuffer(codes.as_buffer(), np.uint64)
+                if node is None:
+                    held = codes.copy()
+                    good.append(False)
+                    continue
+                both = np.sort(np.concatenate([held, codes]))
                 shared = int((both[1:] == both[:-1]).sum())
                 good.append(one * shared >= t * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    joined = near.join(full.select(F.col("doc_id").alias("doc_a"), F.col("codes").alias("x")), "doc_a")
-    joined = joined.join(full.select(F.col("doc_id").alias("doc_b"), F.col("codes").alias("y")), "doc_b")
-    return joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
+    full = docs.withColumn("place", document_place("doc_id")).mapInArrow(full_sets, "doc_id long, codes binary")
+    sent = full.join(places, "doc_id").repartition("leader", "part").sortWithinPartitions("leader", "part", F.col("node").asc_nulls_first())
+    return sent.select(F.col("node").alias("a"), F.col("leader").alias("b"), "codes").mapInArrow(compare, "a long, b long").checkpoint()
 
 
 def _tile_pairs(similarity: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
@@ -402,22 +417,25 @@ def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY)
     index = _index(docs, _common_shingles(described), similarity, buckets)
     shared = index.groupBy("bucket").applyInArrow(_shared_entries, "entry long, node long, leader long").checkpoint()
 
-    ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    pairs = shared.where("node != leader").select(*ordered("node", "leader")).distinct()
-    links = _verified(pairs, sets, docs, similarity)
+    # Of two sets that lead each other, one is compared with the other.
+    ends = F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
+    pairs = shared.where("node != leader").groupBy(*ends).agg(F.min("leader").alias("leader"))
+    member = F.when(F.col("leader") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    links = _verified(pairs.select(member.alias("node"), "leader"), sets, docs, similarity)
     known = connected_components(links, "a", "b")
+    group = F.coalesce("component", "node")
+    named = sets.select("node", "doc_id").join(known, "node", "left").select("node", "doc_id", group.alias("group"))
 
     rest = _open_pairs(shared, known, sets, similarity).join(pairs, ["a", "b"], "left_anti").checkpoint()
     if not rest.isEmpty():
-        links = links.unionByName(_verified(rest, sets, docs, similarity))
-        known = connected_components(links, "a", "b")
-
-    member = described.select("doc_id", "n_shingles", "node").join(known, "node", "left")
-    group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-    smallest = sets.select("node", F.col("doc_id").alias("least")).join(known, "node", "left")
-    smallest = smallest.groupBy(F.coalesce("component", "node").alias("group")).agg(F.min("least").alias("least"))
-    return (
-        member.select("doc_id", "n_shingles", group.alias("group"))
-        .join(smallest, "group", "left")
-        .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
-    )
+        links = _verified(rest.select(F.col("a").alias("node"), F.col("b").alias("leader")), sets, docs, similarity)
+        # The new links join whole components, so only these need be followed further.
+        for end in ("a", "b"):
+            links = links.join(known.select(F.col("node").alias(end), "component"), end, "left")
+            links = links.withColumn(end, F.coalesce("component", end)).drop("component")
+        joined = connected_components(links, "a", "b").withColumnRenamed("node", "group")
+        named = named.join(joined, "group", "left").select("node", "doc_id", F.coalesce("component", "group").alias("group"))
+
+    smallest = named.groupBy("group").agg(F.min("doc_id").alias("least"))
+    least = named.join(smallest, "group").select("node", "least")
+    return described.join(least, "node", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

@@ -8,7 +8,6 @@ length of its texts. A NULL text counts as empty.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -83,15 +82,23 @@ def keep_texts(docs: DataFrame, wanted: Callable[[Texts], np.ndarray]) -> DataFr
     return docs.mapInArrow(keep, docs.schema)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd multiplier and of its inverse, modulo 2**64."""
-    out = []
-    for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)):
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+def _powers(base: int) -> tuple[np.ndarray, int]:
+    """The first powers of an odd number modulo 2**64, and the next one."""
+    steps = np.full(_POWER_BLOCK, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps), pow(base, _POWER_BLOCK, 2**64)
+
+
+_POWER_BLOCK = 1 << 14
+_UP, _DOWN = _powers(_MULTIPLIER), _powers(pow(_MULTIPLIER, -1, 2**64))
+
+
+def _powers_at(table: tuple[np.ndarray, int], at: np.ndarray) -> np.ndarray:
+    """Powers with any exponents, from the small table and one factor for each of its lengths."""
+    low, jump = table
+    steps = np.full(int(at.max(initial=0)) // _POWER_BLOCK + 1, jump, dtype=np.uint64)
+    steps[0] = 1
+    return low[at % _POWER_BLOCK] * np.multiply.accumulate(steps)[at // _POWER_BLOCK]
 
 
 def mixed(code: np.ndarray) -> np.ndarray:
@@ -110,12 +117,16 @@ def span_codes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     ``values`` holds bytes or code points. Sums of value codes times powers of one odd
     number give every span's code from two running totals.
     """
-    up, down = _powers(STEP_BYTES * (1 + len(values) // STEP_BYTES))
-    codes = _BYTE_CODES[values] if values.dtype == np.uint8 else mixed(values.astype(np.uint64) + np.uint64(1))
-    codes *= up[: len(values)]
     total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(codes, out=total[1:])
-    return mixed((total[end] - total[start]) * down[start])
+    jump = np.uint64(1)
+    for begin in range(0, len(values), _POWER_BLOCK):
+        part = values[begin : begin + _POWER_BLOCK]
+        codes = _BYTE_CODES[part] if part.dtype == np.uint8 else mixed(part.astype(np.uint64) + np.uint64(1))
+        codes *= _UP[0][: len(part)] * jump
+        np.cumsum(codes, out=total[begin + 1 : begin + 1 + len(part)])
+        total[begin + 1 : begin + 1 + len(part)] += total[begin]
+        jump = np.uint64(int(jump) * _UP[1] % 2**64)
+    return mixed((total[end] - total[start]) * _powers_at(_DOWN, start))
 
 
 def words_of(texts: Texts, letters: np.ndarray, lower: bool = True) -> Words:
