@@ -343,10 +343,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similarity: tu
 def _tile_pairs(similarity: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
     """Pairs that share an entry, lie in different components and may be similar.
 
-    The sets are those of one tile, or of two tiles that are compared with each other.
+    The sets are those of one tile, or of two tiles that are compared with each other. Sets
+    of the largest component come last: they meet the others, but need no look at each other.
     """
 
     def compare(table: pa.Table) -> pa.Table:
+        _, which, count = np.unique(table["component"].to_numpy(), return_inverse=True, return_counts=True)
+        table = table.take(np.argsort(which == count.argmax(), kind="stable"))
         node, size, component, tile = (table[c].to_numpy() for c in ("node", "n_shingles", "component", "tile"))
         sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in table["parity"]]
         lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
@@ -357,17 +360,20 @@ def _tile_pairs(similarity: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
         entries = table["entries"].combine_chunks()
         entry, holder = entries.flatten().to_numpy(), np.repeat(np.arange(len(node)), entries.value_lengths().to_numpy())
         order = np.argsort(entry, kind="stable")
-        members = np.split(holder[order], np.flatnonzero(np.diff(entry[order])) + 1)
-        mine = [[] for _ in node]
-        for group in members:
-            for i in group.tolist():
-                mine[i].append(group)
+        entry, holder = entry[order], holder[order]
+        begin = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
+        end = np.append(begin[1:], len(entry))
+        outside = len(node) - int(count.max())
+        of_outside = holder < outside
+        owner, group = holder[of_outside], np.repeat(np.arange(len(begin)), end - begin)[of_outside]
+        order = np.argsort(owner, kind="stable")
+        mine = np.split(group[order], np.searchsorted(owner[order], np.arange(1, outside)))
         across = table["low"][0].as_py() != table["high"][0].as_py()
         out_a, out_b = [], []
-        for i in range(len(node)):
+        for i in range(outside):
             share = np.zeros(len(node), bool)
-            for group in mine[i]:
-                share[group] = True
+            for g in mine[i].tolist():
+                share[holder[begin[g] : end[g]]] = True
             later = i + 1 + np.flatnonzero(share[i + 1 :] & (component[i + 1 :] != component[i]))
             if across:
                 later = later[tile[later] != tile[i]]
