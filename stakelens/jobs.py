@@ -26,6 +26,7 @@ from stakelens.plans import shifts as sh
 from stakelens.plans import transfers as tr
 from stakelens.plans import validators as val
 from stakelens.plans import watchlist as wl
+from stakelens.plans.presentation import watchlist_dashboard as _dashboard
 from stakelens.plans.refresh import refresh_report_tables as _refresh
 from stakelens.session import work_root
 from stakelens.sources import loaders
@@ -309,6 +310,16 @@ def watchlist_flow_summary(spark: SparkSession, source: str) -> DataFrame:
     return wl.watchlist_flow_summary(read_watchlist(spark, source), read_transactions(spark, source))
 
 
+def watchlist_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    return _dashboard(
+        read_watchlist(spark, source),
+        read_deposits(spark, source),
+        read_withdrawals(spark, source),
+        read_transactions(spark, source),
+        output_root(spark),
+    )
+
+
 # Sketches, clusters and label guesses.
 def approx_depositors_by_entity(spark: SparkSession, source: str) -> DataFrame:
     return apx.approx_depositors_by_entity(read_deposits(spark, source))

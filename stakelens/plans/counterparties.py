@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.operators.scope import value_transfers
+from stakelens.operators.series import top_k
 from stakelens.plans._inputs import legs_of
 from stakelens.session import ensure_checkpoint_dir
 
@@ -94,7 +95,7 @@ def round_trip_transfers(transactions: DataFrame, window_days: int = 30) -> Data
     round_about = steps(money_circles(pairs), ["a", "b", "c"], [(0, "a", "b"), (1, "b", "c"), (2, "c", "a")])
     found = direct.unionByName(_returns(round_about, ["a", "b", "c", "span"], via=True))
     soon = F.col("back.block_time") <= F.col("block_time") + F.expr(f"interval {window_days * 24} hours")
-    first = found.where(soon).groupBy("tx_hash", "from_address", "to_address", "block_time", "value").agg(F.min("back").alias("back"))
+    first = top_k(found.where(soon), 1, [F.col("back")], partition=("tx_hash",))
     return first.select(
         "tx_hash",
         F.col("from_address").alias("sender"),

@@ -1,212 +1,85 @@
-"""Dashboard presentation of the fourteen reports: readable column titles and row order.
+"""The fourteen reports as one table for a dashboard: titled values in display order.
 
-The reports themselves carry snake_case columns and no order, which is what downstream
-jobs want. A dashboard shows the same rows with these titles, ordered per subject:
-periods oldest first (daily deposits) or newest first (monthly deposits, daily
-rewards, monthly flows, cohorts), rankings largest first. Apply it last; sorting is a
-range shuffle of the whole result, so it belongs at the display end only.
+The reports themselves have different columns and no order, which is what further jobs want.
+A dashboard reads a few addresses at a time and shows any report, so here every value is a
+row of its own, with the place of its row and column and a readable title.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Display titles per report, in column order (the leading ``subject`` keeps its name).
-DISPLAY_LABELS: dict[str, dict[str, str]] = {
-    "staking_overview": {
-        "deposits": "Total Deposits",
-        "staked_eth": "Total ETH Staked",
-        "avg_deposit_eth": "Avg Deposit Size",
-        "first_deposit": "First Deposit Date",
-        "last_deposit": "Last Deposit Date",
-        "validators": "Active Validators",
-        "withdrawals": "Total Withdrawals",
-        "withdrawn_eth": "Total ETH Withdrawn",
-        "first_withdrawal": "First Withdrawal Date",
-        "last_withdrawal": "Last Withdrawal Date",
-        "net_position_eth": "Net Rewards Earned (ETH)",
-        "net_roi_pct": "Total ROI (%)",
-        "transfers": "Total Transactions",
-        "inbound": "Inbound Tx",
-        "outbound": "Outbound Tx",
-        "received_eth": "Total Inflows (ETH)",
-        "sent_eth": "Total Outflows (ETH)",
-        "gas_eth": "Total Gas Spent (ETH)",
-    },
-    "daily_deposits": {
-        "day": "Date",
-        "deposits": "Daily Deposits",
-        "staked_eth": "ETH Deposited",
-        "depositors": "Unique Depositors",
-        "cumulative_eth": "Cumulative ETH Staked",
-    },
-    "monthly_deposit_growth": {
-        "month": "Month",
-        "deposits": "Deposits",
-        "staked_eth": "ETH Deposited",
-        "depositors": "Unique Depositors",
-        "entities": "Unique Entities",
-        "avg_deposit_eth": "Avg Deposit Size",
-        "cumulative_eth": "Cumulative ETH",
-        "prev_month_eth": "Previous Month ETH",
-        "mom_change_eth": "MoM Change (ETH)",
-        "mom_growth_pct": "MoM Growth %",
-        "prev_year_eth": "Same Month Last Year",
-        "yoy_growth_pct": "YoY Growth %",
-        "trend": "Trend",
-    },
-    "reward_summary": {
-        "reward_events": "Total Reward Events",
-        "rewards_eth": "Total Rewards Earned (ETH)",
-        "avg_reward_eth": "Average Reward per Event (ETH)",
-        "earning_validators": "Validators Earning Rewards",
-        "staked_eth": "Total ETH Staked",
-        "withdrawn_eth": "Total ETH Withdrawn",
-        "rewards_roi_pct": "Rewards ROI (%)",
-        "net_roi_pct": "Net Position ROI (%)",
-        "apr_pct": "Estimated APR (%)",
-        "first_reward": "First Reward Date",
-        "last_reward": "Most Recent Reward",
-        "days_earning": "Days Earning Rewards",
-        "rating": "Performance Rating",
-    },
-    "daily_rewards": {
-        "day": "Date",
-        "reward_events": "Events",
-        "validators": "Validators",
-        "rewards_eth": "Daily Rewards (ETH)",
-        "per_validator_eth": "Avg per Validator",
-        "moving_avg_7": "7-Day Moving Avg",
-        "moving_avg_30": "30-Day Moving Avg",
-    },
-    "flow_summary": {
-        "transfers": "Total Transactions",
-        "inbound": "Inbound Transactions",
-        "received_eth": "Total ETH Received",
-        "avg_inbound_eth": "Avg Inbound Amount (ETH)",
-        "outbound": "Outbound Transactions",
-        "sent_eth": "Total ETH Sent",
-        "avg_outbound_eth": "Avg Outbound Amount (ETH)",
-        "net_flow_eth": "Net ETH Flow",
-        "gas_eth": "Total Gas Spent (ETH)",
-        "first_transfer": "First Transaction",
-        "last_transfer": "Last Transaction",
-        "days_active": "Days Active",
-    },
-    "monthly_flows": {
-        "month": "Month",
-        "transfers": "Total Transactions",
-        "inbound": "Inbound Count",
-        "received_eth": "ETH Received",
-        "outbound": "Outbound Count",
-        "sent_eth": "ETH Sent",
-        "net_flow_eth": "Net Flow (ETH)",
-        "avg_gas_price_gwei": "Avg Gas Price (Gwei)",
-        "gas_eth": "Gas Cost (ETH)",
-    },
-    "top_counterparties": {
-        "counterparty": "Address",
-        "direction": "Direction",
-        "transfers": "Transaction Count",
-        "total_eth": "Total ETH",
-        "avg_eth": "Avg per Transaction",
-        "first_transfer": "First Transaction",
-        "last_transfer": "Last Transaction",
-        "counterparty_type": "Type",
-    },
-    "transfer_size_distribution": {
-        "size_band": "Transaction Size Range",
-        "transfers": "Count",
-        "total_eth": "Total ETH",
-        "avg_eth": "Avg Amount",
-        "volume_pct": "% of Total Volume",
-    },
-    "validator_summary": {
-        "validators": "Total Validators",
-        "exited": "Fully Exited Validators",
-        "active": "Active Validators",
-        "avg_withdrawals": "Avg Withdrawals per Validator",
-        "avg_rewards_eth": "Avg Rewards per Validator (ETH)",
-        "rewards_eth": "Total Rewards from All Validators",
-        "first_activity": "First Validator Activity",
-        "last_activity": "Most Recent Activity",
-        "avg_days_active": "Avg Days Active per Validator",
-    },
-    "staking_services": {
-        "entity": "Entity/Staking Service",
-        "category": "Category",
-        "deposits": "Deposit Count",
-        "staked_eth": "Total ETH Staked",
-        "avg_deposit_eth": "Avg Deposit Size",
-        "depositors": "Unique Addresses",
-        "first_deposit": "First Deposit",
-        "last_deposit": "Last Deposit",
-        "stake_pct": "% of Total Stake",
-    },
-    "validator_status_breakdown": {
-        "status": "Validator Status",
-        "validators": "Validator Count",
-        "avg_withdrawn_eth": "Avg Total Withdrawn (ETH)",
-        "avg_rewards_eth": "Avg Rewards Earned (ETH)",
-        "withdrawn_eth": "Total ETH Withdrawn",
-        "rewards_eth": "Total Rewards",
-        "avg_withdrawals": "Avg Withdrawals",
-        "first_activity": "Earliest Activity",
-        "last_activity": "Latest Activity",
-    },
-    "top_validators": {
-        "validator_index": "Validator Index",
-        "rewards_eth": "Rewards Earned (ETH)",
-        "withdrawals": "Withdrawals",
-        "days_active": "Days Active",
-        "annualized_eth": "Annualized Rewards (ETH/year)",
-        "rewards_roi_pct": "Rewards as % of 32 ETH",
-        "status": "Status",
-        "first_activity": "First Activity",
-        "last_activity": "Last Activity",
-    },
-    "validator_cohorts": {
-        "cohort": "Cohort (First Activity Quarter)",
-        "validators": "Validators in Cohort",
-        "exited": "Exited",
-        "active": "Still Active",
-        "rewards_eth": "Total Rewards (ETH)",
-        "avg_rewards_eth": "Avg Rewards per Validator",
-        "avg_withdrawals": "Avg Withdrawals per Validator",
-        "avg_roi_pct": "Avg ROI per Validator (%)",
-    },
-}
+from stakelens.operators.joins import semi_join_subjects
+from stakelens.plans.refresh import build_reports, stage_inputs
+from stakelens.sources.publish import publish, read_published
 
-# Row order per report after ``subject``: (column, descending). Ties fall to the keys.
-DISPLAY_ORDER: dict[str, list[tuple[str, bool]]] = {
-    "daily_deposits": [("day", False)],
-    "monthly_deposit_growth": [("month", True)],
-    "daily_rewards": [("day", True)],
-    "monthly_flows": [("month", True)],
-    "top_counterparties": [("total_eth", True), ("counterparty", False), ("direction", False)],
-    "transfer_size_distribution": [("total_eth", True), ("size_band", False)],
-    "staking_services": [("staked_eth", True), ("entity", False), ("category", False)],
-    "validator_status_breakdown": [("validators", True), ("status", False)],
-    "top_validators": [("rewards_eth", True), ("validator_index", False)],
-    "validator_cohorts": [("cohort", True)],
+RANK = "rank_in_report"
+
+#: How rows follow each other within an address; ``-`` means largest or newest first.
+ROW_ORDER: dict[str, tuple[str, ...]] = {
+    "daily_deposits": ("day",),
+    "monthly_deposit_growth": ("-month",),
+    "daily_rewards": ("-day",),
+    "monthly_flows": ("-month",),
+    "validator_cohorts": ("-cohort",),
+    "top_counterparties": (RANK,),
+    "top_validators": (RANK,),
+    "transfer_size_distribution": ("-total_eth", "size_band"),
+    "staking_services": ("-staked_eth", "entity", "category"),
+    "validator_status_breakdown": ("-validators", "status"),
 }
 
 
-def with_display_labels(report: DataFrame, name: str) -> DataFrame:
-    """Rename the columns of report ``name`` to their dashboard titles."""
-    labels = DISPLAY_LABELS[name]
-    return report.select(*[F.col(c).alias(labels.get(c, c)) for c in report.columns])
+def title_of(column: str) -> str:
+    """``staked_eth`` as ``Staked eth``."""
+    words = column.replace("_", " ")
+    return words[:1].upper() + words[1:]
+
+
+def _order(name: str) -> list[Column]:
+    keys = ROW_ORDER.get(name, ("subject",))
+    return [F.col(k[1:]).desc_nulls_last() if k.startswith("-") else F.col(k).asc_nulls_last() for k in keys]
+
+
+def titled_values(report: DataFrame, name: str) -> DataFrame:
+    """One row per value of a report: its address, place, title and the value by type."""
+
+    def value(field: T.StructField, number: int) -> Column:
+        kind = field.dataType
+        slots = {"number_value": T.NumericType, "text_value": T.StringType, "time_value": T.TimestampType}
+        types = {"number_value": "double", "text_value": "string", "time_value": "timestamp"}
+        filled = [(F.col(field.name) if isinstance(kind, slots[s]) else F.lit(None)).cast(types[s]).alias(s) for s in slots]
+        return F.struct(F.lit(number).cast("long").alias("column_no"), F.lit(title_of(field.name)).alias("title"), *filled)
 
+    shown = [f for f in report.schema.fields if f.name not in ("subject", RANK)]
+    place = F.row_number().over(Window.partitionBy("subject").orderBy(*_order(name))).cast("long")
+    values = F.inline(F.array(*[value(f, i) for i, f in enumerate(shown, 1)]))
+    return report.withColumn("row_no", place).select(F.lit(name).alias("report"), F.col("subject").alias("address"), "row_no", values)
 
-def ordered(report: DataFrame, name: str) -> DataFrame:
-    """Rows of report ``name`` in dashboard order: by subject, then the report's order."""
-    keys = [F.col("subject").asc()] if "subject" in report.columns else []
-    for col, desc in DISPLAY_ORDER.get(name, []):
-        keys.append(F.col(col).desc_nulls_last() if desc else F.col(col).asc_nulls_last())
-    return report.orderBy(*keys) if keys else report
 
+def watchlist_dashboard(
+    watchlist: DataFrame, deposits: DataFrame, withdrawals: DataFrame, transactions: DataFrame, root: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """All reports of the watched addresses, published as the table ``dashboard`` under ``root``.
 
-def present(report: DataFrame, name: str) -> DataFrame:
-    """Ordered rows with display titles, ready for a dashboard table."""
-    return with_display_labels(ordered(report, name), name)
+    The inputs are narrowed to rows that touch a watched address before anything else, so the
+    work depends on how busy these are and not on the size of the ledger. An address without
+    rows in a report has none here.
+    """
+    ends = [semi_join_subjects(transactions, end, watchlist) for end in ("from_address", "to_address")]
+    narrowed = (
+        semi_join_subjects(deposits, "withdrawal_address", watchlist),
+        semi_join_subjects(withdrawals, "address", watchlist),
+        ends[0].unionByName(ends[1]),
+    )
+    reports = build_reports(*stage_inputs(*narrowed, root), as_of, rank_col=RANK)
+    shown = None
+    for name, report in reports.items():
+        values = titled_values(semi_join_subjects(report, "subject", watchlist), name)
+        shown = values if shown is None else shown.unionByName(values)
+    publish(shown, root, "dashboard")
+    return read_published(watchlist.sparkSession, root, "dashboard")

@@ -41,8 +41,11 @@ REPORTS = (
 )
 
 
-def build_reports(d: DataFrame, w: DataFrame, t: DataFrame, as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """The fourteen reports over de-duplicated inputs, by table name."""
+def build_reports(d: DataFrame, w: DataFrame, t: DataFrame, as_of: dt.date | str | None = None, rank_col: str | None = None) -> dict[str, DataFrame]:
+    """The fourteen reports over de-duplicated inputs, by table name.
+
+    With ``rank_col`` the two top lists also tell each row's rank, in a column of that name.
+    """
     kw = {"deduplicated": True}
     return {
         "staking_overview": ov.staking_overview(d, w, t, **kw),
@@ -52,16 +55,30 @@ def build_reports(d: DataFrame, w: DataFrame, t: DataFrame, as_of: dt.date | str
         "daily_rewards": rew.daily_rewards(w, None, as_of, **kw),
         "flow_summary": tr.flow_summary(t, **kw),
         "monthly_flows": tr.monthly_flows(t, **kw),
-        "top_counterparties": tr.top_counterparties(t, **kw),
+        "top_counterparties": tr.top_counterparties(t, rank_col=rank_col, **kw),
         "transfer_size_distribution": tr.transfer_size_distribution(t, **kw),
         "validator_summary": val.validator_summary(w, **kw),
         "staking_services": dep.staking_services(d, **kw),
         "validator_status_breakdown": val.validator_status_breakdown(w, **kw),
-        "top_validators": val.top_validators(w, **kw),
+        "top_validators": val.top_validators(w, rank_col=rank_col, **kw),
         "validator_cohorts": val.validator_cohorts(w, **kw),
     }
 
 
+def stage_inputs(deposits: DataFrame, withdrawals: DataFrame, transactions: DataFrame, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three inputs without repeated deliveries, written once for all reports."""
+    stage = f"{root.rstrip('/')}/refresh-inputs/{new_run_id()}"
+    staged = []
+    for name, df in (
+        ("deposits", clean_deposits(deposits)),
+        ("withdrawals", clean_withdrawals(withdrawals)),
+        ("eth_transactions", clean_transactions(transactions)),
+    ):
+        df.write.mode("errorifexists").parquet(f"{stage}/{name}")
+        staged.append(df.sparkSession.read.parquet(f"{stage}/{name}"))
+    return tuple(staged)
+
+
 def refresh_report_tables(
     deposits: DataFrame,
     withdrawals: DataFrame,
@@ -71,16 +88,7 @@ def refresh_report_tables(
 ) -> DataFrame:
     """Publish the fourteen reports under ``{root}/reports/{name}``; one row per report."""
     spark: SparkSession = deposits.sparkSession
-    stage = f"{root.rstrip('/')}/refresh-inputs/{new_run_id()}"
-    inputs = {}
-    for name, df in (
-        ("deposits", clean_deposits(deposits)),
-        ("withdrawals", clean_withdrawals(withdrawals)),
-        ("eth_transactions", clean_transactions(transactions)),
-    ):
-        df.write.mode("errorifexists").parquet(f"{stage}/{name}")
-        inputs[name] = spark.read.parquet(f"{stage}/{name}")
-    reports = build_reports(inputs["deposits"], inputs["withdrawals"], inputs["eth_transactions"], as_of)
+    reports = build_reports(*stage_inputs(deposits, withdrawals, transactions, root), as_of)
     written = [(name, publish(reports[name], root, f"reports/{name}").rows) for name in REPORTS]
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(written, schema)

@@ -118,7 +118,7 @@ def monthly_flows(transactions: DataFrame, addresses: Addresses = None, *, dedup
     )
 
 
-def top_counterparties(transactions: DataFrame, addresses: Addresses = None, k: int = 30, *, deduplicated: bool = False) -> DataFrame:
+def top_counterparties(transactions: DataFrame, addresses: Addresses = None, k: int = 30, *, deduplicated: bool = False, rank_col: str | None = None) -> DataFrame:
     """For each subject, its ``k`` largest (counterparty, direction) pairs by value.
 
     Ties go to the counterparty in ascending byte order (NULL last), then direction.
@@ -133,7 +133,7 @@ def top_counterparties(transactions: DataFrame, addresses: Addresses = None, k:
         F.max("block_time").alias("last_transfer"),
     )
     top = top_k(
-        g, k, [F.col("_total").desc(), F.col("counterparty").asc_nulls_last(), F.col("direction").asc()]
+        g, k, [F.col("_total").desc(), F.col("counterparty").asc_nulls_last(), F.col("direction").asc()], rank_col=rank_col or "_rank"
     )
     return top.select(
         "subject",
@@ -145,6 +145,7 @@ def top_counterparties(transactions: DataFrame, addresses: Addresses = None, k:
         "first_transfer",
         "last_transfer",
         counterparty_type("counterparty").alias("counterparty_type"),
+        *([rank_col] if rank_col else []),
     )
 
 

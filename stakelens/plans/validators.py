@@ -128,14 +128,14 @@ def _validator_performance(r: DataFrame) -> DataFrame:
     )
 
 
-def top_validators(withdrawals: DataFrame, addresses: Addresses = None, k: int = 10, *, deduplicated: bool = False) -> DataFrame:
+def top_validators(withdrawals: DataFrame, addresses: Addresses = None, k: int = 10, *, deduplicated: bool = False, rank_col: str | None = None) -> DataFrame:
     """Per subject, the ``k`` validators with the highest rewards (above 0).
 
     Ties go to the lower validator index. ``days_active`` counts both end days, so a
     single reward is annualized at 365.25 times its amount.
     """
     r = validator_rollup(withdrawals, addresses, deduplicated=deduplicated).where(F.col("rewards_gwei") > 0)
-    top = top_k(r, k, [F.col("rewards_gwei").desc(), F.col("validator_index").asc()])
+    top = top_k(r, k, [F.col("rewards_gwei").desc(), F.col("validator_index").asc()], rank_col=rank_col or "_rank")
     p = _validator_performance(top)
     return p.select(
         "subject",
@@ -148,6 +148,7 @@ def top_validators(withdrawals: DataFrame, addresses: Addresses = None, k: int =
         exit_status("peak_gwei").alias("status"),
         "first_activity",
         "last_activity",
+        *([rank_col] if rank_col else []),
     )
 
 
