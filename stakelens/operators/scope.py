@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stakelens.functions.addresses import address
 from stakelens.functions.classifiers import REWARD_LIMIT_GWEI, counterparty_type
 from stakelens.functions.numeric import gas_fee_wei, ts_lit
-from stakelens.sources.readers import clean_transactions, clean_withdrawals
+from stakelens.sources.readers import clean_transactions
 
 # One address, several, a DataFrame with an ``address`` column, or None for all.
 Addresses = Union[None, str, bytes, Iterable, DataFrame]
@@ -38,23 +38,6 @@ def subject_filter(c: Column, addresses: Addresses) -> Column | None:
     return c.isin(*lits)
 
 
-def for_subjects(df: DataFrame, key: str, addresses: Addresses = None) -> DataFrame:
-    """Add ``subject`` (the value of ``key``) and keep only the requested subjects.
-
-    Literal addresses become an ``isin`` that reaches the Parquet scan. A DataFrame of
-    addresses becomes a left-semi join; adaptive execution broadcasts it when its
-    measured size is small and shuffles it otherwise.
-    """
-    out = df.withColumn("subject", F.col(key))
-    pred = subject_filter(F.col(key), addresses)
-    if pred is not None:
-        return out.where(pred)
-    if isinstance(addresses, DataFrame):
-        wanted = addresses.select(F.col("address").alias("subject")).distinct()
-        return out.join(wanted, "subject", "left_semi")
-    return out
-
-
 def value_transfers(transactions: DataFrame, addresses: Addresses = None) -> DataFrame:
     """Successful transactions that moved value, each ``tx_hash`` once.
 
@@ -126,18 +109,3 @@ def subject_transfer_legs(transactions: DataFrame, addresses: Addresses = None)
         F.when(F.col("is_out"), gas_fee_wei()).otherwise(zero).alias("gas_wei"),
         counterparty_type("counterparty").alias("counterparty_type"),
     )
-
-
-def clean_scoped_withdrawals(withdrawals: DataFrame, addresses: Addresses = None) -> DataFrame:
-    """Withdrawals of the requested subjects, each ``withdrawal_index`` once."""
-    return for_subjects(clean_withdrawals(_prefilter(withdrawals, "address", addresses)), "address", addresses)
-
-
-def _prefilter(df: DataFrame, key: str, addresses: Addresses) -> DataFrame:
-    pred = subject_filter(F.col(key), addresses)
-    return df if pred is None else df.where(pred)
-
-
-def prefiltered(df: DataFrame, key: str, addresses: Addresses) -> DataFrame:
-    """``df`` narrowed to literal subjects before any shuffle (no-op otherwise)."""
-    return _prefilter(df, key, addresses)

@@ -361,18 +361,6 @@ def monthly_active_validators(withdrawals: DataFrame, *, deduplicated: bool = Fa
     )
 
 
-def exit_events(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
-    """One exit per validator (earliest withdrawal of at least 30 ETH), with a full-exit flag."""
-    e = _exits(withdrawals, deduplicated)
-    return e.select(
-        "validator_index",
-        "subject",
-        "exit_time",
-        "exit_gwei",
-        (F.col("exit_gwei") >= F.lit(FULL_EXIT_GWEI)).alias("full_exit"),
-    )
-
-
 def validator_exit_latency(withdrawals: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Per exited validator: its exit, its last reward sweep before it and the gap between.
 

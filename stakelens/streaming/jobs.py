@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from stakelens.functions.classifiers import EXIT_THRESHOLD_GWEI, FULL_EXIT_GWEI, REWARD_LIMIT_GWEI
 from stakelens.functions.numeric import day_start, eth_sum, gas_fee_wei, wei_to_eth
 from stakelens.operators.joins import bounded_broadcast
+from stakelens.operators.series import top_k
 from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
 from stakelens.streaming.sinks import BATCH_COLUMN, KeyedUpdates, append_batch, appended_rows, complete_rows, latest_rows
 
@@ -28,10 +29,15 @@ EARNER_KEYS = [*DAILY_KEYS, "validator_index"]
 ROLLUP_KEYS = ["subject", "validator_index"]
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet folder of ``table`` rows as a stream, in file arrival order."""
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """A Parquet folder of ``table`` rows as a stream, in file arrival order.
+
+    With None for ``files_per_trigger``, all files that wait are one batch: a delivery is then
+    seen as a whole, however many files it has.
+    """
     schema = {"deposits": DEPOSITS, "withdrawals": WITHDRAWALS, "eth_transactions": TRANSACTIONS}[table]
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(folder)
 
 
 def _by_day(rows: DataFrame, subject: str, *more: str):
@@ -121,8 +127,9 @@ def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 class ExitAlerts:
     """``foreachBatch`` handler: one alert per validator, at its first exit seen.
 
-    Within a micro-batch a validator's earliest exit row wins (the largest amount on a
-    tie); validators already alerted are dropped by an anti-join with the alert table.
+    Within a micro-batch a validator's earliest exit wins; ties go to the largest amount,
+    then to the smallest address. Validators already alerted are dropped by an anti-join with
+    the alert table.
     """
 
     def __init__(self, path: str):
@@ -130,15 +137,13 @@ class ExitAlerts:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        rows = df.select("validator_index", F.col("address").alias("subject"), "block_time", "amount")
-        keys = ["validator_index", "subject"]
-        first = rows.groupBy(*keys).agg(F.min("block_time").alias("exit_time"))
-        cand = (
-            rows.join(first, keys)
-            .where(F.col("block_time") == F.col("exit_time"))
-            .groupBy(*keys, "exit_time")
-            .agg(F.max("amount").alias("exit_gwei"))
-            .withColumn("full_exit", F.col("exit_gwei") >= F.lit(FULL_EXIT_GWEI))
+        order = [F.col("block_time"), F.col("amount").desc(), F.col("address")]
+        cand = top_k(df, 1, order, partition=("validator_index",)).select(
+            "validator_index",
+            F.col("address").alias("subject"),
+            F.col("block_time").alias("exit_time"),
+            F.col("amount").alias("exit_gwei"),
+            (F.col("amount") >= F.lit(FULL_EXIT_GWEI)).alias("full_exit"),
         )
         try:  # alerts of this batch itself, from an attempt before a restart, don't count
             alerted = complete_rows(spark, self.path).where(F.col(BATCH_COLUMN) != batch_id).select("validator_index")
