@@ -48,8 +48,11 @@ def gwei_to_eth(c: Column | str) -> Column:
 
 
 def eth_sum(c: Column | str) -> Column:
-    """Sum of ETH amounts, added as whole gwei so that the order of rows never shows in it."""
-    return gwei_to_eth(F.sum(F.round(col_(c) * F.lit(float(GWEI_PER_ETH)), 0).try_cast("long")))
+    """Sum of ETH amounts, added as whole gwei so that the order of rows never shows in it.
+
+    An amount beyond 64 bits of gwei (over 9.2e9 ETH) is an error, not a gap in the sum.
+    """
+    return gwei_to_eth(F.sum(F.round(col_(c) * F.lit(float(GWEI_PER_ETH)), 0).cast("long")))
 
 
 def eth_avg(c: Column | str) -> Column:
