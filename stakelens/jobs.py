@@ -16,10 +16,15 @@ from stakelens.plans import clusters as cl
 from stakelens.plans import counterparties as cp
 from stakelens.plans import deposits as dep
 from stakelens.plans import exits as ex
+from stakelens.plans import exposure as xp
 from stakelens.plans import forecast as fc
+from stakelens.plans import laggards as lg
 from stakelens.plans import labels as lb
+from stakelens.plans import ledger as ld
+from stakelens.plans import lots as lt
 from stakelens.plans import origins as og
 from stakelens.plans import overview as ov
+from stakelens.plans import periods as per
 from stakelens.plans import rewards as rew
 from stakelens.plans import services as svc
 from stakelens.plans import shifts as sh
@@ -28,7 +33,7 @@ from stakelens.plans import validators as val
 from stakelens.plans import watchlist as wl
 from stakelens.plans.presentation import watchlist_dashboard as _dashboard
 from stakelens.plans.refresh import refresh_report_tables as _refresh
-from stakelens.session import work_root
+from stakelens.session import new_run_id, work_root
 from stakelens.sources import loaders
 from stakelens.sources.readers import read_deposits, read_transactions, read_watchlist, read_withdrawals
 
@@ -360,3 +365,36 @@ def reward_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def reward_rate_shifts(spark: SparkSession, source: str) -> DataFrame:
     return sh.reward_rate_shifts(read_withdrawals(spark, source))
+
+
+def watchlist_exposure(spark: SparkSession, source: str) -> DataFrame:
+    return xp.watchlist_exposure(read_watchlist(spark, source), read_transactions(spark, source))
+
+
+# Statements, lots and stored summaries.
+def complete_deposit_labels(spark: SparkSession, source: str) -> DataFrame:
+    return lb.complete_deposit_labels(read_deposits(spark, source))
+
+
+def address_balance_history(spark: SparkSession, source: str) -> DataFrame:
+    return ld.address_balance_history(read_withdrawals(spark, source), read_transactions(spark, source))
+
+
+def address_ledger(spark: SparkSession, source: str) -> DataFrame:
+    entries = ld.ledger_entries(read_deposits(spark, source), read_withdrawals(spark, source), read_transactions(spark, source))
+    return ld.write_address_ledger(entries, output_root(spark))
+
+
+def stake_lots(spark: SparkSession, source: str) -> DataFrame:
+    return lt.stake_lots(read_deposits(spark, source), read_withdrawals(spark, source))
+
+
+def underperforming_validators(spark: SparkSession, source: str) -> DataFrame:
+    return lg.underperforming_validators(read_withdrawals(spark, source))
+
+
+def depositors_in_any_period(spark: SparkSession, source: str) -> DataFrame:
+    """Summaries of this source's deposits, stored in a folder of their own, then all ranges of months."""
+    store = per.depositor_days_store(spark, f"{output_root(spark)}/depositor_days/{new_run_id()}")
+    store.merge(read_deposits(spark, source).select("deposit_index", "block_time", "tx_from"), "all")
+    return per.depositors_in(store.table())

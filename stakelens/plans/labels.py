@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakelens.operators.joins import bounded_broadcast
 from stakelens.session import ensure_checkpoint_dir
 from stakelens.sources.readers import clean_deposits
 
@@ -136,6 +137,29 @@ def entity_label_inference(deposits: DataFrame) -> DataFrame:
     return predict_labels(model, d.where(F.col("entity").isNull())).unionByName(_named(known, model))
 
 
+def complete_deposit_labels(deposits: DataFrame) -> DataFrame:
+    """Every deposit with one spelling of its service, and a category where its service has one.
+
+    The commonest spelling and category win, ties go to the first in code point order.
+    Categories that were given stay. Spellings and categories are counted together in one pass,
+    which leaves a few rows for each service.
+    """
+    ensure_checkpoint_dir(deposits.sparkSession)
+    d = clean_deposits(deposits).withColumn("service", service_key())
+    kinds = d.where("service is not null").groupBy("service", F.trim("entity").alias("name"), F.col("entity_category").alias("category")).count()
+    votes = lambda by: -F.sum("count").over(Window.partitionBy("service", by))
+    counted = kinds.select("service", F.struct(votes("name"), "name").alias("n"), F.when(F.col("category").isNotNull(), F.struct(votes("category"), "category")).alias("c"))
+    names = counted.groupBy("service").agg(F.min("n")["name"].alias("name"), F.min("c")["category"].alias("category"))
+    named = d.join(bounded_broadcast(names.checkpoint()), "service", "left")
+    given = F.col("entity_category")
+    return named.select(
+        *[c for c in deposits.columns if c not in ("entity", "entity_category")],
+        F.col("name").alias("entity"),
+        F.coalesce(given, "category").alias("entity_category"),
+        (given.isNull() & F.col("category").isNotNull()).alias("category_filled"),
+    )
+
+
 def held_out_accuracy(deposits: DataFrame, hide_by: str = "deposit_index", share: float = 0.2, seed: int = 7) -> DataFrame:
     """Accuracy of the guesses on labelled deposits hidden from the model.
 

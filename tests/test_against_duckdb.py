@@ -73,6 +73,10 @@ KEYS = {
     "exit_proceeds": ["address", "first_exit"],
     "subject_counterparty_overlap": ["address_a", "address_b"],
     "round_trip_transfers": ["tx_hash"],
+    "complete_deposit_labels": ["deposit_index"],
+    "address_balance_history": ["address", "day"],
+    "address_ledger": ["address", "kind", "reference"],
+    "underperforming_validators": ["subject", "validator_index"],
     "data_quality_summary": ["table_name"],
     "load_deposits": ["deposit_index"],
     "load_withdrawals": ["withdrawal_index"],
