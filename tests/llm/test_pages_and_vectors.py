@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from stakelens.llm import page_text, vector_links
 
@@ -33,11 +36,54 @@ def test_repeated_content_is_not_template(spark):
 def test_ids_made_from_titles_are_not_marks():
     body = "<h2 id='related-work'>Related work</h2><section id='search-algorithms'>Trees</section><section id='search'>Search</section>"
     parts = "<div id='comments'>c</div><div class='share-buttons'>s</div>"
-    text = lambda html: [t for t, _ in page_text.page_blocks(html)]
+    text = lambda html: [*page_text.parse_page(html)[0], *page_text.parse_page(html)[1]]
     assert text(f"<article>{body}{parts}</article>") == ["Related work", "Trees", "Search"]
     assert text(f"<div>{body}{parts}<div class='site-menu'>m</div></div>") == ["Related work", "Trees"]
 
 
+ARTICLE = "<p>The first part of the story, which is long enough.</p><p>The second.</p>"
+STORY = "The first part of the story, which is long enough.\nThe second."
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<article>{ARTICLE}<div class='ad'>Buy</div><div class='newsletter'>Join</div><div class='cookie'>ok</div></article>", STORY),
+        (f"<article>{ARTICLE}<ul class='related'><li>More</ul><div role='navigation'>Next</div></article>", STORY),
+        (f"<article>{ARTICLE}</article><article class='comment'>I agree with every word of this story.</article>", STORY),
+        (f"<div>{ARTICLE}</div><article>Read this too</article>", STORY),
+        (f"<form action='/'><div>{ARTICLE}</div><input name='q'></form>", STORY),
+        (f"<div>{ARTICLE}</div><form><label>Name</label><input></form>", STORY),
+        ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> and <label>this</label> holds<script>x()</script>.</article>", "So x=2 and this holds."),
+        ("<form><label>Name</label></form>", ""),
+    ],
+)
+def test_main_text_is_chosen_by_its_text(spark, html, text):
+    """Made-up pages; the same page under two rows with one page_id stays two rows."""
+    frame = spark.createDataFrame([(1, "http://a.example/", html)] * 2, "page_id long, url string, html string")
+    assert [r.text for r in page_text.extract_text(frame).collect()] == [text, text]
+
+
+def test_template_goes_beside_marked_articles(spark):
+    """A box without a name that most pages repeat goes, also where it is longer than the article."""
+    box = "<div><div>About us and all that we have done since we began</div><div>Call now</div></div>"
+    rows = [(i, "http://a.example/", f"{box}<article>Part {i}</article>") for i in range(15)]
+    rows += [(100 + i, "http://b.example/", f"{box}<div>Part {i}</div>") for i in range(15)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(frame).collect()} == {r[0]: f"Part {r[0] % 100}" for r in rows}
+    assert page_text.extract_text(frame.limit(0)).count() == 0
+
+
+def test_deep_pages_take_linear_time():
+    def seconds(depth: int) -> float:
+        html, start = "<div>x" * depth, time.process_time()
+        assert len(page_text.parse_page(html)[1]) == depth
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 16 * max(seconds(10_000), 0.05)
+
+
 def test_links_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(30, 24))
