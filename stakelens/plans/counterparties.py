@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.operators.scope import value_transfers
-from stakelens.operators.series import top_k
 from stakelens.plans._inputs import legs_of
 from stakelens.session import ensure_checkpoint_dir
 
@@ -28,75 +29,91 @@ def subject_counterparty_overlap(watchlist: DataFrame, transactions: DataFrame)
     )
 
 
-def money_circles(pairs: DataFrame) -> DataFrame:
-    """``(a, b, c)``: every three addresses that pay each other in a circle, from each start.
+#: Addresses at most whose transfers are counted apart, candidates per transfer in the first search,
+#: and how much longer each further search looks ahead.
+BUSY_ADDRESSES, FIRST_CANDIDATES, WIDER = 20_000, 2, 8
+
+
+def _numbered(sent: DataFrame) -> DataFrame:
+    """``(id, time, payer, payee)`` of each transfer, with numbers for the addresses and microseconds."""
+    ends = sent.select(F.explode(F.array("from_address", "to_address")).alias("address")).distinct().checkpoint()
+    number = ends.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    rows = sent.select("id", F.unix_micros("block_time").alias("time"), "from_address", "to_address")
+    for address, name in (("from_address", "payer"), ("to_address", "payee")):
+        rows = rows.join(number.select(F.col("address").alias(address), F.col("number").alias(name)), address).drop(address)
+    return rows.checkpoint()
 
-    ``pairs(payer, payee)`` are distinct. A circle is looked for at its member with the fewest
-    partners, among partners that have more. An address has few of those however many partners
-    it has in all, so a hub costs no more than others.
-    """
-    ends = pairs.select(F.explode(F.array("payer", "payee")).alias("address"))
-    size = ends.groupBy("address").agg(F.struct(F.count("*").alias("n"), F.col("address").alias("address")).alias("size"))
-    sized = pairs.join(size.select(F.col("address").alias("payer"), F.col("size").alias("payer_size")), "payer")
-    sized = sized.join(size.select(F.col("address").alias("payee"), F.col("size").alias("payee_size")), "payee").checkpoint()
-    out = sized.where("payee_size > payer_size").select(F.col("payer").alias("a"), F.col("payee").alias("b"))
-    back = sized.where("payer_size > payee_size").select(F.col("payee").alias("a"), F.col("payer").alias("c"))
-    between = pairs.select(F.col("payer").alias("b"), F.col("payee").alias("c"))
-    found = out.join(back, "a").where("b != c").join(between, ["b", "c"], "left_semi").select("a", "b", "c").checkpoint()
-    starts = F.array(F.struct("a", "b", "c"), F.struct(F.col("b").alias("a"), F.col("c").alias("b"), F.col("a").alias("c")), F.struct(F.col("c").alias("a"), F.col("a").alias("b"), F.col("b").alias("c")))
-    return found.select(F.inline(starts))
-
-
-def _latest(value: Column, keys: list[str]) -> Column:
-    """The last value met when going back in time: the earliest that comes strictly later.
-
-    Of equally late rows those of a later step come last, so that they aren't seen yet, and of
-    these the smallest ``tx_hash`` counts.
-    """
-    back = Window.partitionBy(*keys).orderBy(F.desc("block_time"), "step", F.desc("tx_hash"))
-    return F.last(value, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
+def _search_sides(links: DataFrame) -> DataFrame:
+    """``links`` with ``candidates``, about how many transfers a search for a return meets in all
+    history, and ``from_payer``: whether fewer arrive at the payer than leave the payee."""
+    least = links.count() // BUSY_ADDRESSES
+    away = links
+    for side, other, name in (("payer", "payee", "arriving"), ("payee", "payer", "leaving")):
+        busy = links.groupBy(F.col(other).alias(side)).agg(F.count("*").alias(name)).where(F.col(name) > least)
+        away = away.join(F.broadcast(busy), side, "left").fillna(least, [name])
+    return away.select("id", "time", "payer", "payee", F.least("arriving", "leaving").alias("candidates"), F.expr("arriving <= leaving").alias("from_payer"))
 
-def _returns(steps: DataFrame, keys: list[str], via: bool) -> DataFrame:
-    """The first return of each step 0 among ``steps``; step 2 returns, after a step 1 if ``via``."""
-    returned = F.struct("block_time", "tx_hash", F.col("from_address").alias("sender"), "value")
-    found = steps.withColumn("back", _latest(F.when(F.col("step") == 2, returned), keys))
-    if via:
-        found = found.withColumn("back", _latest(F.when(F.col("step") == 1, F.col("back")), keys))
-    return found.where("step = 0 and back is not null").select("tx_hash", "from_address", "to_address", "block_time", "value", "back")
+
+def _first_returns(away: DataFrame, links: DataFrame, micros: int) -> DataFrame:
+    """``(id, back_id)``: the earliest return of each transfer of ``away`` that has one within ``micros``.
+
+    A candidate is a transfer to the payer, whose sender the payee must have paid in between, or
+    one from the payee, whose recipient must pay the payer afterwards.
+    """
+    def span(time: Column | str) -> Column:
+        return F.floor((F.col(time) if isinstance(time, str) else time) / F.lit(micros))
+
+    side = F.col("from_payer")
+    starts = away.select("id", "time", "from_payer", F.when(side, F.col("payer")).otherwise(F.col("payee")).alias("at"),
+                         F.when(side, F.col("payee")).otherwise(F.col("payer")).alias("far"), F.explode(F.array(span("time"), span("time") + 1)).alias("span"))
+    ends = F.array(F.struct(F.lit(True).alias("from_payer"), F.col("payee").alias("at"), F.col("payer").alias("other")),
+                   F.struct(F.lit(False).alias("from_payer"), F.col("payer").alias("at"), F.col("payee").alias("other")))
+    candidates = links.select(F.inline(ends), F.col("id").alias("met_id"), F.col("time").alias("met"), span("time").alias("span"))
+    met = starts.join(candidates, ["from_payer", "at", "span"]).where((F.col("met") > F.col("time")) & (F.col("met") <= F.col("time") + micros))
+    direct = met.where("other = far").select("id", F.col("met").alias("back"), F.col("met_id").alias("back_id"))
+
+    # The missing transfer pays from ``far`` to ``other`` before the one met, or from ``other`` to ``far`` after it.
+    after = F.when(side, F.col("time")).otherwise(F.col("met"))
+    until = F.when(side, F.col("met") - 1).otherwise(F.col("time") + micros)
+    missing = met.where("other != far").select(
+        "id", "from_payer", "met", "met_id", after.alias("after"), until.alias("until"),
+        F.when(side, F.col("far")).otherwise(F.col("other")).alias("payer"), F.when(side, F.col("other")).otherwise(F.col("far")).alias("payee"),
+        F.explode(F.array_distinct(F.array(span(after), span(until)))).alias("span"),
+    )
+    linked = missing.join(links.select("payer", "payee", "time", F.col("id").alias("link_id"), span("time").alias("span")), ["payer", "payee", "span"])
+    linked = linked.where("time > after and time <= until")
+    via = linked.select("id", F.when(side, F.col("met")).otherwise(F.col("time")).alias("back"), F.when(side, F.col("met_id")).otherwise(F.col("link_id")).alias("back_id"))
+    return direct.unionByName(via).groupBy("id").agg(F.min(F.struct("back", "back_id")).alias("first")).select("id", "first.back_id")
 
 
 def round_trip_transfers(transactions: DataFrame, window_days: int = 30) -> DataFrame:
     """Transfers whose recipient sends money back within ``window_days``, directly or through
     one other address, each with the earliest return.
 
-    Pairs and circles of addresses are found first, without their transfers. Then one pass
-    back in time over the transfers of each pair or circle finds all returns, so no two
-    transfers are compared. Transfers of a pair are looked at in spans of ``window_days``, each
-    with the span that follows it, so a busy pair is spread over its history.
+    Returns are first looked for within a short time, then, for transfers without one, within
+    ever longer times up to the whole window. The busier the addresses, the sooner money comes
+    back and the shorter the first search, so a transfer meets few others in any ledger.
     """
     ensure_checkpoint_dir(transactions.sparkSession)
     between = F.col("to_address").isNotNull() & (F.col("to_address") != F.col("from_address"))
     columns = ["tx_hash", "block_time", "from_address", "to_address", "value"]
-    sent = value_transfers(transactions.select(*columns, "success").where(between)).select(columns).checkpoint()
-    pairs = sent.select(F.col("from_address").alias("payer"), F.col("to_address").alias("payee")).distinct().checkpoint()
-
-    def steps(ways: DataFrame, keys: list[str], legs: list[tuple[int, str, str]]) -> DataFrame:
-        """The transfers of each way, step by step, in every span in which they can matter."""
-        span = F.floor(F.unix_seconds("block_time") / F.lit(window_days * 86400))
-        taken = ways.select(*keys, F.inline(F.array(*[F.struct(F.lit(n).alias("step"), F.col(f).alias("from_address"), F.col(t).alias("to_address")) for n, f, t in legs])))
-        found = taken.join(sent, ["from_address", "to_address"])
-        spans = F.when(F.col("step") == 0, F.array(span)).otherwise(F.array(span, span - 1))
-        return found.withColumn("span", F.explode(spans))
-
-    swapped = pairs.select(F.col("payer").alias("payee"), F.col("payee").alias("payer"))
-    mutual = pairs.join(swapped, ["payer", "payee"], "left_semi").select(F.col("payer").alias("a"), F.col("payee").alias("b"))
-    direct = _returns(steps(mutual, ["a", "b"], [(0, "a", "b"), (2, "b", "a")]), ["a", "b", "span"], via=False)
-    round_about = steps(money_circles(pairs), ["a", "b", "c"], [(0, "a", "b"), (1, "b", "c"), (2, "c", "a")])
-    found = direct.unionByName(_returns(round_about, ["a", "b", "c", "span"], via=True))
-    soon = F.col("back.block_time") <= F.col("block_time") + F.expr(f"interval {window_days * 24} hours")
-    first = top_k(found.where(soon), 1, [F.col("back")], partition=("tx_hash",))
-    return first.select(
+    sent = value_transfers(transactions.select(*columns, "success").where(between).repartitionByRange("tx_hash")).select(columns)
+    # Numbers follow the order of the hashes, which decides between returns of one moment.
+    sent = sent.sortWithinPartitions("tx_hash").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    links = _numbered(sent)
+    away = _search_sides(links)
+    window = window_days * 86_400_000_000
+    share = away.agg(F.avg("candidates") * window / F.greatest(F.lit(window), F.max("time") - F.min("time"))).first()[0] or 0
+    searches = [window]
+    while share > FIRST_CANDIDATES and searches[0] > 60_000_000:
+        share, searches = share / WIDER, [searches[0] // WIDER, *searches]
+    found = []
+    for within in searches:
+        found.append(_first_returns(away, links, within).checkpoint())
+        away = away.join(found[-1].select("id"), "id", "left_anti")
+    back = sent.select(F.col("id").alias("back_id"), F.struct("tx_hash", "block_time", F.col("from_address").alias("sender"), "value").alias("back"))
+    return reduce(DataFrame.unionByName, found).join(sent, "id").join(back, "back_id").select(
         "tx_hash",
         F.col("from_address").alias("sender"),
         F.col("to_address").alias("recipient"),

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stakelens.plans import counterparties
 from stakelens.plans.counterparties import round_trip_transfers
 from stakelens.plans.exits import exit_proceeds
 from stakelens.plans.forecast import reward_forecast
@@ -70,6 +71,27 @@ def test_round_trips_equal_trying_all_ways(spark):
     assert {bytes(r.tx_hash): bytes(r.return_hash) for r in found} == wanted
 
 
+def test_busy_addresses_are_searched_a_short_time_first(spark, monkeypatch):
+    """Eight addresses pay each other all the time: the first search must look a few days ahead only."""
+    rng = random.Random(8)
+    rows = [(name(n), START + dt.timedelta(hours=rng.randrange(2400)), *map(name, rng.sample(range(8), 2)), 1, True) for n in range(700)]
+    looked = []
+    search = counterparties._first_returns
+    monkeypatch.setattr(counterparties, "_first_returns", lambda away, links, micros: looked.append(micros) or search(away, links, micros))
+    found = round_trip_transfers(transactions(spark, rows)).collect()
+    assert looked[0] < looked[-1] / 8 and looked[-1] == 30 * 86_400_000_000
+    wanted = {}
+    for tx, t, a, b, _, _ in rows:
+        paid = {}  # when the payee first paid each address afterwards
+        for _, t2, s, c, _, _ in sorted(rows, key=lambda r: r[1]):
+            if s == b and t2 > t:
+                paid.setdefault(c, t2)
+        backs = [(t3, tx3) for tx3, t3, c, d, _, _ in rows if d == a and t < t3 <= t + dt.timedelta(days=30) and (c == b or c in paid and paid[c] < t3)]
+        if backs:
+            wanted[tx] = min(backs)[1]
+    assert {bytes(r.tx_hash): bytes(r.return_hash) for r in found} == wanted
+
+
 def test_exits_a_month_apart_are_one_episode(spark):
     day = lambda d: START + dt.timedelta(days=d)
     gwei = 32 * 10**9
