@@ -17,14 +17,35 @@ from stakelens.sources.readers import clean_withdrawals
 LEAST_DAYS = 30
 #: What a further run must save, as a multiple of ln(days) times the series' variance.
 PENALTY = 5.0
+#: Starts that are ruled out together when a series is divided.
+GROUP = 16
+
+
+def _is_level(total: np.ndarray, least: int, price: float) -> bool:
+    """Whether no run differs so much from the whole series that a division can pay.
+
+    ``total`` holds the running sums of differences from the mean. A run of n days that adds up
+    to d saves d * d / n. If no run saves over half the price, k runs save less than k - 1 prices.
+    """
+    edges = np.arange(0, len(total), GROUP)
+    lowest, highest = np.minimum.reduceat(total, edges), np.maximum.reduceat(total, edges)
+    reach = np.maximum(highest - lowest[:, None], highest[:, None] - lowest)
+    apart = edges - edges[:, None]
+    limit = 0.499999 * price
+    doubtful = (reach * reach > limit * np.maximum(apart - GROUP + 1, least)) & (apart + GROUP > least)
+    start, end = (edges[i][:, None] + np.arange(GROUP) for i in np.nonzero(doubtful))
+    padded = np.append(total, np.full(GROUP, total[-1]))
+    saved = padded[end][:, None, :] - padded[start][:, :, None]
+    length = np.minimum(end, len(total) - 1)[:, None, :] - start[:, :, None]
+    return not ((length >= least) & (saved * saved > limit * length)).any()
 
 
 def run_starts(series: np.ndarray, least: int = LEAST_DAYS, penalty: float = PENALTY) -> list[int]:
     """First days of the runs into which the series falls, the very first included.
 
     The runs have the least total of squared differences from their means plus the penalty
-    for each run after the first. The best division up to a day is found from those up to all
-    earlier days; of equally good ones the first found stays, with fewer runs and earlier days.
+    for each run after the first. The best division up to a day is found from those up to
+    earlier days, except days that cannot begin its last run; of equally good ones the first found stays, with fewer runs and earlier days.
     """
     days = len(series)
     centred = series - series.mean()
@@ -33,16 +54,37 @@ def run_starts(series: np.ndarray, least: int = LEAST_DAYS, penalty: float = PEN
         return [0]
     price = penalty * np.log(days) * spread
     total = np.concatenate([[0.0], np.cumsum(centred)])
+    if _is_level(total, least, price):
+        return [0]
     squares = np.concatenate([[0.0], np.cumsum(centred * centred)])
     best = np.full(days + 1, np.inf)
     best[0] = -price
     begins = np.zeros(days + 1, dtype=np.int64)
-    for end in range(least, days + 1):
-        start = end - least + 1
-        within = squares[end] - squares[:start] - (total[end] - total[:start]) ** 2 / np.arange(end, end - start, -1)
-        costs = best[:start] + within + price
-        begins[end] = at = int(costs.argmin())
-        best[end] = costs[at]
+    # Least and greatest total of each group of starts; later days are not known yet when asked for.
+    edges = np.arange(0, days + 1, GROUP)
+    lowest, highest = np.minimum.reduceat(total, edges), np.maximum.reduceat(total, edges)
+    margin = 1e-9 * (squares[-1] + price)
+
+    def costs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        within = squares[ends] - squares[starts] - (total[ends] - total[starts]) ** 2 / np.maximum(ends - starts, 1)
+        return best[starts] + within + price
+
+    # No run is shorter than ``least``, so that many ends at once depend on earlier ones only.
+    for low in range(least, days + 1, least):
+        ends = np.arange(low, min(low + least, days + 1))[:, None]
+        groups = max(low - least, 0) // GROUP
+        recent = np.arange(groups * GROUP, ends[-1, 0] - least + 1)
+        if groups:
+            # A group of starts is left out if even its bound is above a division already known.
+            known = costs(np.array([0, begins[low - 1]]), ends).min(axis=1, keepdims=True)
+            base = np.minimum.reduceat((best - squares)[: groups * GROUP], edges[:groups])
+            reach = np.maximum(total[ends] - lowest[:groups], highest[:groups] - total[ends])
+            bound = base + squares[ends] + price - reach * reach / (ends - edges[1 : groups + 1] + 1)
+            hopeful = np.flatnonzero((bound <= known + margin).any(axis=0))
+            recent = np.concatenate([(edges[hopeful][:, None] + np.arange(GROUP)).ravel(), recent])
+        found = np.where(recent <= ends - least, costs(recent, ends), np.inf)
+        at = found.argmin(axis=1)
+        begins[ends[:, 0]], best[ends[:, 0]] = recent[at], found[np.arange(len(at)), at]
     starts, end = [], days
     while end > 0:
         end = int(begins[end])
@@ -64,10 +106,12 @@ def reward_rate_shifts(withdrawals: DataFrame, least_days: int = LEAST_DAYS, pen
     def shifts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for subject, days in zip(batch.column("subject").to_pylist(), batch.column("days").to_pylist(), strict=True):
-                first = days[0]["day"]
-                eth = np.zeros(days[-1]["day"] - first + 1)
-                eth[[d["day"] - first for d in days]] = [d["gwei"] / GWEI_PER_ETH for d in days]
+            lists = batch.column("days")
+            first_of, (day, gwei) = lists.offsets.to_numpy(), (c.to_numpy() for c in lists.values.flatten())
+            for subject, a, b in zip(batch.column("subject").to_pylist(), first_of[:-1], first_of[1:], strict=True):
+                first = int(day[a])
+                eth = np.zeros(day[b - 1] - first + 1)
+                eth[day[a:b] - first] = gwei[a:b] / GWEI_PER_ETH
                 starts = run_starts(eth, least_days, penalty)
                 levels = [float(run.mean()) for run in np.split(eth, starts[1:])]
                 out += [(subject, first + s, a, b) for s, a, b in zip(starts[1:], levels, levels[1:], strict=False)]

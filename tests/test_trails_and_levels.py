@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stakelens.plans import counterparties
+from stakelens.plans import counterparties, shifts
 from stakelens.plans.counterparties import round_trip_transfers
 from stakelens.plans.exits import exit_proceeds
 from stakelens.plans.forecast import reward_forecast
@@ -126,6 +126,27 @@ def test_runs_have_the_least_total():
     assert run_starts(np.full(200, 0.1)) == [0]
 
 
+def test_long_series_are_divided_without_trying_every_day():
+    """Steady income is known to be level at once; other series fall into the runs that trying all days gives."""
+    rng = np.random.default_rng(3)
+    for trial in range(24):
+        days = int(rng.integers(300, 900))
+        series = rng.exponential(1.0, days) + np.repeat(rng.integers(0, 3, days // 90 + 1), 90)[:days] * (trial % 4)
+        centred = series - series.mean()
+        price = 5.0 * np.log(days) * float(centred @ centred) / days
+        total, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (centred, centred * centred))
+        best, runs = [-price, *[np.inf] * days], [[]] * (days + 1)
+        for end in range(30, days + 1):
+            start = np.arange(end - 29)
+            costs = np.array(best)[start] + (squares[end] - squares[start] - (total[end] - total[start]) ** 2 / (end - start)) + price
+            at = int(costs.argmin())
+            best[end], runs[end] = costs[at], [*runs[at], at]
+        assert run_starts(series) == runs[days]
+        assert not shifts._is_level(total, 30, price) or runs[days] == [0]
+    steady = np.tile([1.0, -1.0], 1000)
+    assert shifts._is_level(np.concatenate([[0.0], np.cumsum(steady)]), 30, 5.0 * np.log(2000))
+
+
 def test_planted_shift_is_found_and_steady_income_has_none(spark):
     """One address earns twice as much from day 100 on; another earns the same every day."""
     rows = []
