@@ -87,20 +87,19 @@ def stake_lots(deposits: DataFrame, withdrawals: DataFrame, cell_gwei: int = CEL
         F.when((F.col("back") == 1) & (F.col("at") == F.col("start")), item).alias("payback"),
     ).checkpoint()
 
-    by_cell = Window.partitionBy("address").orderBy("cell")
+    within = Window.partitionBy("address", "cell").orderBy("at")
+    running = within.rowsBetween(*_SO_FAR)
     kinds = ("deposit", "payback")
-    cells = marks.groupBy("address", "cell").agg(
-        F.min("at").alias("first"), *[F.max(F.when(F.col(k).isNotNull(), F.struct("at", k))).getField(k).alias(k) for k in kinds]
-    )
-    cells = cells.select(
+    parts = marks.withColumns({"next": F.lead("at").over(within), "first": F.first("at").over(running), **{k: F.last(k, ignorenulls=True).over(running) for k in kinds}})
+
+    # The last mark of a cell has met all its deposits and paybacks.
+    by_cell = Window.partitionBy("address").orderBy("cell")
+    cells = parts.where("next is null").select(
         "address",
         "cell",
         F.lead("first").over(by_cell).alias("next_cell"),
         *[F.last(k, ignorenulls=True).over(by_cell.rowsBetween(*_EARLIER)).alias(f"{k}_before") for k in kinds],
     )
-    within = Window.partitionBy("address", "cell").orderBy("at")
-    running = within.rowsBetween(*_SO_FAR)
-    parts = marks.withColumns({"next": F.lead("at").over(within), **{k: F.last(k, ignorenulls=True).over(running) for k in kinds}})
     parts = parts.join(cells, ["address", "cell"]).select(
         "address",
         "at",
