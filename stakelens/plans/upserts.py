@@ -7,24 +7,12 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.numeric import day_start, eth_sum
 from stakelens.operators.incremental import IncrementalTable
-from stakelens.operators.rollups import validator_rollup
+from stakelens.operators.rollups import combined_rollups, validator_rollup
 
 ROLLUP_KEYS = ["subject", "validator_index"]
 DAILY_KEYS = ["subject", "day"]
 
 
-def _merge_rollups(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Combine two rollups of disjoint withdrawals: counts and sums add, extremes widen."""
-    return old.unionByName(delta).groupBy(*ROLLUP_KEYS).agg(
-        F.sum("withdrawals").alias("withdrawals"),
-        F.sum("withdrawn_gwei").alias("withdrawn_gwei"),
-        F.sum("rewards_gwei").alias("rewards_gwei"),
-        F.max("peak_gwei").alias("peak_gwei"),
-        F.min("first_activity").alias("first_activity"),
-        F.max("last_activity").alias("last_activity"),
-    )
-
-
 def validator_rollup_store(spark: SparkSession, root: str) -> IncrementalTable:
     """The per-validator rollup, merged batch by batch without rereading old withdrawals."""
     return IncrementalTable(
@@ -34,7 +22,7 @@ def validator_rollup_store(spark: SparkSession, root: str) -> IncrementalTable:
         output_keys=ROLLUP_KEYS,
         keys_of=lambda df: df.withColumn("subject", F.col("address")),
         derive=validator_rollup,
-        merge=_merge_rollups,
+        merge=lambda old, delta: combined_rollups(old.unionByName(delta)),
     )
 
 

@@ -1,16 +1,17 @@
 """Structured Streaming upkeep of the daily and validator rollups, and two alert feeds.
 
-Every stream de-duplicates on the natural key with ``dropDuplicates`` and no watermark:
-late rows count however late they arrive, at the price of keeping the seen keys in the
-state store (use the RocksDB provider on a cluster). Aggregations run in ``update``
-mode and land in :class:`~stakelens.streaming.sinks.KeyedUpdates`, so a restart resumes
-from the checkpoint and a replayed batch changes nothing. Where a report counts distinct
-depositors or validators, the stream keeps one row for each of them and day, and the
-reader sums and counts those rows: no state row grows with the number of members.
+Late rows count however late they arrive, and a repeated delivery counts once. The rollups
+keep no state between batches but their stored table: each batch adds the totals of its new
+rows (:class:`~stakelens.streaming.sinks.AddedTotals`), and the reader adds these up. So a
+restart resumes from the checkpoint and a replayed batch changes nothing. Where a report
+counts distinct depositors or validators, the table keeps one row for each of them and day,
+and the reader counts those: no row grows with the number of members.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,13 +20,12 @@ from pyspark.sql.utils import AnalysisException
 from stakelens.functions.classifiers import EXIT_THRESHOLD_GWEI, FULL_EXIT_GWEI, REWARD_LIMIT_GWEI
 from stakelens.functions.numeric import day_start, eth_sum, gas_fee_wei, wei_to_eth
 from stakelens.operators.joins import bounded_broadcast
+from stakelens.operators.rollups import combined_rollups, validator_rollup
 from stakelens.operators.series import top_k
 from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
-from stakelens.streaming.sinks import BATCH_COLUMN, KeyedUpdates, append_batch, appended_rows, complete_rows, latest_rows
+from stakelens.streaming.sinks import BATCH_COLUMN, AddedTotals, added_totals, append_batch, appended_rows, complete_rows
 
 DAILY_KEYS = ["subject", "day"]
-DEPOSITOR_KEYS = [*DAILY_KEYS, "tx_from"]
-EARNER_KEYS = [*DAILY_KEYS, "validator_index"]
 ROLLUP_KEYS = ["subject", "validator_index"]
 
 
@@ -44,84 +44,88 @@ def _by_day(rows: DataFrame, subject: str, *more: str):
     return rows.groupBy(F.col(subject).alias("subject"), day_start().alias("day"), *more)
 
 
-def daily_deposits_updates(deposits: DataFrame) -> DataFrame:
-    """Deposits per subject, day and depositor; :func:`read_daily_deposits` counts these."""
-    grouped = _by_day(deposits.dropDuplicates(["deposit_index"]), "withdrawal_address", "tx_from")
+def _start_totals(rows: DataFrame, key: str, totals: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(AddedTotals(path, key, totals)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def _deposit_totals(deposits: DataFrame) -> DataFrame:
+    grouped = _by_day(deposits, "withdrawal_address", "tx_from")
     return grouped.agg(F.count(F.lit(1)).alias("deposits"), eth_sum("amount_staked").alias("staked_eth"))
 
 
+def start_daily_deposits(deposits: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep deposits per subject, day and depositor; :func:`read_daily_deposits` counts these."""
+    rows = deposits.select("deposit_index", "block_time", "withdrawal_address", "tx_from", "amount_staked")
+    return _start_totals(rows, "deposit_index", _deposit_totals, path, checkpoint, available_now)
+
+
 def read_daily_deposits(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, DEPOSITOR_KEYS).groupBy(*DAILY_KEYS).agg(
+    # Dealt by day already, so that both groupings take a single shuffle.
+    members = added_totals(spark, path).repartition(*DAILY_KEYS).groupBy(*DAILY_KEYS, "tx_from")
+    return members.agg(F.sum("deposits").alias("deposits"), eth_sum("staked_eth").alias("staked_eth")).groupBy(*DAILY_KEYS).agg(
         F.sum("deposits").alias("deposits"), eth_sum("staked_eth").alias("staked_eth"), F.count("tx_from").alias("depositors")
     )
 
 
-def daily_rewards_updates(withdrawals: DataFrame) -> DataFrame:
-    """Rewards per subject, day and validator; :func:`read_daily_rewards` counts these."""
-    rewards = withdrawals.where(F.col("amount") < F.lit(REWARD_LIMIT_GWEI)).dropDuplicates(["withdrawal_index"])
+def _reward_totals(rewards: DataFrame) -> DataFrame:
     grouped = _by_day(rewards, "address", "validator_index")
     return grouped.agg(F.count(F.lit(1)).alias("reward_events"), F.sum("amount").alias("rewards_gwei"))
 
 
+def start_daily_rewards(withdrawals: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep rewards per subject, day and validator; :func:`read_daily_rewards` counts these."""
+    rewards = withdrawals.where(F.col("amount") < F.lit(REWARD_LIMIT_GWEI))
+    return _start_totals(rewards, "withdrawal_index", _reward_totals, path, checkpoint, available_now)
+
+
 def read_daily_rewards(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, EARNER_KEYS).groupBy(*DAILY_KEYS).agg(
+    members = added_totals(spark, path).repartition(*DAILY_KEYS).groupBy(*DAILY_KEYS, "validator_index")
+    return members.agg(F.sum("reward_events").alias("reward_events"), F.sum("rewards_gwei").alias("rewards_gwei")).groupBy(*DAILY_KEYS).agg(
         F.sum("reward_events").alias("reward_events"),
         F.count("validator_index").alias("validators"),
         F.sum("rewards_gwei").alias("rewards_gwei"),
     )
 
 
-def validator_rollup_updates(withdrawals: DataFrame) -> DataFrame:
-    w = withdrawals.dropDuplicates(["withdrawal_index"])
-    amount = F.col("amount")
-    return w.groupBy(F.col("address").alias("subject"), "validator_index").agg(
-        F.count(F.lit(1)).alias("withdrawals"),
-        F.sum(amount).alias("withdrawn_gwei"),
-        F.sum(F.when(amount < REWARD_LIMIT_GWEI, amount).otherwise(F.lit(0).cast("long"))).alias("rewards_gwei"),
-        F.max(amount).alias("peak_gwei"),
-        F.min("block_time").alias("first_activity"),
-        F.max("block_time").alias("last_activity"),
-    )
+def start_validator_rollup(withdrawals: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the validator rollup; :func:`read_validator_rollup` returns it."""
+    rows = withdrawals.withColumnRenamed("address", "subject")
+    return _start_totals(rows, "withdrawal_index", validator_rollup, path, checkpoint, available_now)
 
 
-def _stream_legs(transactions: DataFrame) -> DataFrame:
-    t = transactions.where(F.col("success") & (F.col("value") > F.lit(0).cast("decimal(38,0)"))).dropDuplicates(["tx_hash"])
-    legs = t.withColumn("subject", F.explode(F.array_distinct(F.array("from_address", "to_address")))).where(
-        F.col("subject").isNotNull()
-    )
-    return legs.withColumn("is_out", F.col("from_address") == F.col("subject")).withColumn(
-        "is_in", F.coalesce(F.col("to_address") == F.col("subject"), F.lit(False))
-    )
+def read_validator_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return combined_rollups(added_totals(spark, path))
 
 
-def subject_flows_updates(transactions: DataFrame) -> DataFrame:
-    legs = _stream_legs(transactions)
-    zero = F.lit(0).cast("decimal(38,0)")
-    v = F.col("value")
-    grouped = _by_day(legs, "subject")
-    return grouped.agg(
+def _flow_totals(transfers: DataFrame) -> DataFrame:
+    legs = transfers.withColumn("subject", F.explode(F.array_distinct(F.array("from_address", "to_address")))).where(
+        F.col("subject").isNotNull()
+    )
+    is_out = F.col("from_address") == F.col("subject")
+    is_in = F.coalesce(F.col("to_address") == F.col("subject"), F.lit(False))
+    zero, v = F.lit(0).cast("decimal(38,0)"), F.col("value")
+    return _by_day(legs, "subject").agg(
         F.count(F.lit(1)).alias("transfers"),
-        F.sum(F.when(F.col("is_in"), 1).otherwise(0)).cast("long").alias("inbound"),
-        F.sum(F.when(F.col("is_out"), 1).otherwise(0)).cast("long").alias("outbound"),
-        F.sum(F.when(F.col("is_in"), v).otherwise(zero)).alias("received_wei"),
-        F.sum(F.when(F.col("is_out"), v).otherwise(zero)).alias("sent_wei"),
-        F.sum(F.when(F.col("is_out"), gas_fee_wei()).otherwise(zero)).alias("gas_wei"),
+        F.sum(F.when(is_in, 1).otherwise(0)).cast("long").alias("inbound"),
+        F.sum(F.when(is_out, 1).otherwise(0)).cast("long").alias("outbound"),
+        F.sum(F.when(is_in, v).otherwise(zero)).alias("received_wei"),
+        F.sum(F.when(is_out, v).otherwise(zero)).alias("sent_wei"),
+        F.sum(F.when(is_out, gas_fee_wei()).otherwise(zero)).alias("gas_wei"),
     )
 
 
-def start_keyed(updates: DataFrame, path: str, keys: list[str], checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run an ``update``-mode aggregation into a replay-safe keyed table."""
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(KeyedUpdates(path, keys))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def start_subject_flows(transactions: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep transfers, flows and gas per subject and day; :func:`read_subject_flows` returns them."""
+    transfers = transactions.where(F.col("success") & (F.col("value") > F.lit(0).cast("decimal(38,0)")))
+    rows = transfers.select("tx_hash", "block_time", "from_address", "to_address", "value", "gas_used", "gas_price")
+    return _start_totals(rows, "tx_hash", _flow_totals, path, checkpoint, available_now)
 
 
-def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    return latest_rows(spark, path, keys)
+def read_subject_flows(spark: SparkSession, path: str) -> DataFrame:
+    added = added_totals(spark, path)
+    return added.groupBy(*DAILY_KEYS).agg(*[F.sum(c).alias(c) for c in added.columns if c not in DAILY_KEYS])
 
 
 class ExitAlerts:

@@ -9,7 +9,7 @@ broken attempt and repeats of a replayed one never count, and nothing has to be
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +32,39 @@ def complete_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/rows").join(complete, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").drop(ATTEMPT_COLUMN)
 
 
-class KeyedUpdates:
-    """``foreachBatch`` handler for ``update``-mode aggregations keyed by ``keys``."""
+class AddedTotals:
+    """``foreachBatch`` handler that stores the totals of each batch's new rows.
 
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
-        self.keys = list(keys)
+    ``totals`` turns rows into additive totals, so that the stored ones of all batches only
+    have to be combined. Rows equal in ``key`` are copies: those in one batch count once, and
+    those that an earlier batch brought don't count again. For that, the keys of every batch
+    are stored with their ``block_time``; as copies share it, only keys from the time that a
+    batch spans are read again. Memory doesn't grow with the feed.
+    """
+
+    def __init__(self, path: str, key: str, totals: Callable[[DataFrame], DataFrame]):
+        self.path, self.key, self.totals = path, key, totals
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        append_batch(df, self.path, batch_id)
+        spark, keys = df.sparkSession, f"{self.path}/keys"
+        # Whole seconds, as Parquet keeps no ranges for timestamps by which files could be skipped.
+        append_batch(df.select(self.key, F.unix_seconds("block_time").alias("second")), keys, batch_id)
+        stored, batch = complete_rows(spark, keys), F.col(BATCH_COLUMN)
+        first, last = stored.where(batch == batch_id).agg(F.min("second"), F.max("second")).first()
+        new = df.distinct()
+        if first is not None:
+            earlier = stored.where((batch < batch_id) & F.col("second").between(first, last))
+            new = new.join(earlier.select(self.key), self.key, "left_anti")
+        append_batch(self.totals(new), f"{self.path}/totals", batch_id)
+
+
+def added_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals that :class:`AddedTotals` stored, batch by batch."""
+    return appended_rows(spark, f"{path}/totals")
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest version of each keyed row written by :class:`KeyedUpdates`."""
+    """The newest version of each keyed row written with :func:`append_batch`."""
     df = complete_rows(spark, path)
     values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
