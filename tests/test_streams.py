@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stakelens.sources.schemas import WITHDRAWALS
+from stakelens.sources.schemas import TRANSACTIONS, WITHDRAWALS
 from stakelens.streaming import jobs
 
 T0 = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
@@ -37,3 +38,19 @@ def test_daily_rewards_stream(spark, work_dir):
         group[1].add(validator)
     got = jobs.read_daily_rewards(spark, out).withColumn("day", F.to_date("day")).collect()
     assert {(bytes(r.subject), r.day): [r.reward_events, r.validators, r.rewards_gwei] for r in got} == {k: [n, len(v), s] for k, (n, v, s) in expected.items()}
+
+
+def test_subject_flows_stream(spark, work_dir):
+    # Made-up transfers among three addresses, to themselves and to nobody too.
+    ends = (A, B, b"\x03" * 20, None)
+    rows = [(bytes([i]) * 32, T0 + dt.timedelta(days=i * 5 % 3), ends[i % 3], ends[i // 3 % 4], Decimal(10**18 + i), 21_000, Decimal(7), i % 11 != 0) for i in range(40)]
+    out = feed_twice(spark, work_dir, "eth_transactions", TRANSACTIONS, rows, jobs.start_subject_flows)
+    expected = {}
+    for _, at, sender, recipient, value, _, _, success in rows:
+        for subject in {sender, recipient} - {None} if success else ():
+            sent, received = subject == sender, subject == recipient
+            new = (1, received, sent, received * value, sent * value, sent * 147_000)
+            key = (subject, at.date())
+            expected[key] = tuple(map(sum, zip(expected.get(key, (0,) * 6), new, strict=True)))
+    got = jobs.read_subject_flows(spark, out).withColumn("day", F.to_date("day")).collect()
+    assert {(bytes(r.subject), r.day): tuple(r)[2:] for r in got} == expected
