@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stakelens.sources.schemas import TRANSACTIONS, WITHDRAWALS
+from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
 from stakelens.streaming import jobs
 
 T0 = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
@@ -54,3 +54,18 @@ def test_subject_flows_stream(spark, work_dir):
             expected[key] = tuple(map(sum, zip(expected.get(key, (0,) * 6), new, strict=True)))
     got = jobs.read_subject_flows(spark, out).withColumn("day", F.to_date("day")).collect()
     assert {(bytes(r.subject), r.day): tuple(r)[2:] for r in got} == expected
+
+
+def test_daily_deposits_stream(spark, work_dir):
+    # Made-up deposits of two depositors for two addresses, some without an amount.
+    rows = [(i, T0 + dt.timedelta(days=i * 7 % 4), (A, B)[i % 2], (A, B)[i // 5 % 2], None if i % 4 == 0 else 32.0, None, None) for i in range(40)]
+    out = feed_twice(spark, work_dir, "deposits", DEPOSITS, rows, jobs.start_daily_deposits)
+    groups = {}
+    for _, at, subject, sender, amount, *_ in rows:
+        groups.setdefault((subject, at.date()), []).append((sender, amount))
+    expected = {}
+    for key, members in groups.items():
+        amounts = [a for _, a in members if a is not None]
+        expected[key] = (len(members), sum(amounts) if amounts else None, len({s for s, _ in members}))
+    got = jobs.read_daily_deposits(spark, out).withColumn("day", F.to_date("day")).collect()
+    assert {(bytes(r.subject), r.day): tuple(r)[2:] for r in got} == expected
