@@ -112,18 +112,25 @@ class IncrementalTable:
             raise FileNotFoundError(f"nothing merged into {self.root} yet")
         return self.spark.read.parquet(c.table_path)
 
+    def new_rows(self, batch: DataFrame, ledger_paths: Sequence[str]) -> DataFrame:
+        """The batch's rows whose key isn't in the ledger, each once."""
+        # Dealt by key, so that dropping repeats and seen keys takes a single shuffle of the batch.
+        rows = dedupe(batch.repartition(self.key), self.key)
+        if ledger_paths:
+            seen = _between(self.spark.read.parquet(*ledger_paths), self.key, batch).select(self.key)
+            batch_keys = batch.select(self.key)
+            if batch_keys.count() <= BATCH_KEYS_BROADCAST_MAX:
+                seen = seen.join(F.broadcast(batch_keys), self.key, "left_semi")
+            rows = rows.join(seen, self.key, "left_anti")
+        return rows
+
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Apply one batch; False when ``batch_id`` was already applied."""
         c = self.latest()
         if c is not None and batch_id in c.batch_ids:
             return False
         ledger_paths = list(c.ledger_paths) if c else []
-        rows = dedupe(batch, self.key)
-        if ledger_paths:
-            batch_keys = bounded_broadcast(rows.select(self.key), BATCH_KEYS_BROADCAST_MAX)
-            ledger = _between(self.spark.read.parquet(*ledger_paths), self.key, rows)
-            seen = ledger.select(self.key).join(batch_keys, self.key, "left_semi")
-            rows = rows.join(seen, self.key, "left_anti")
+        rows = self.new_rows(batch, ledger_paths)
         version = new_version()
         new_path = f"{self.root}/ledger/{version}"
         rows.write.mode("errorifexists").parquet(new_path)

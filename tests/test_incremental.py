@@ -35,6 +35,16 @@ def test_rollup_store_absorbs_replays(spark, work_dir):
     assert _same(store.table().select(*expected.columns), expected)
 
 
+def test_a_batch_is_shuffled_once_to_find_its_new_rows(spark, work_dir):
+    # Made-up withdrawals, half of them merged before.
+    rows = spark.range(40).selectExpr("id AS withdrawal_index", "timestamp'2024-01-01 00:00:00' AS block_time", "X'01' AS address", "id % 3 AS validator_index", "id AS amount")
+    store = validator_rollup_store(spark, f"{work_dir}/rollup-shuffles")
+    store.merge(rows.where("withdrawal_index < 20"), "first")
+    new = store.new_rows(rows.union(rows), store.latest().ledger_paths)
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(r.withdrawal_index for r in new.collect()) == list(range(20, 40))
+
+
 def test_rollup_store_on_sample(spark, data_dir, work_dir):
     w = read_withdrawals(spark, f"{data_dir}/odd")
     store = validator_rollup_store(spark, f"{work_dir}/rollup-odd")
