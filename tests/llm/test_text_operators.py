@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stakelens.llm import contamination, domain_loss, ngram_join, piece_spans, sharding, token_store, toxicity, weak_quality
 
@@ -186,6 +187,18 @@ def test_toxicity_on_held_out_texts(labelled, no_docs, docs):
     assert toxicity.remove_toxic(no_docs, model).columns == no_docs.columns
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, labelled, monkeypatch):
+    # A made-up insult of texts that training doesn't start on; all other texts are as before.
+    monkeypatch.setattr(toxicity, "FIRST_TEXTS", 200)
+    order = [r.doc_id for r in labelled.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
+    late = F.col("doc_id").isin(order[200:])
+    texts = labelled.withColumn("text", F.when(late, F.regexp_replace("text", "zuffhead|zuffling|grobble", "mirkwort")).otherwise(F.col("text")))
+    model = toxicity.fit_toxicity(texts.select("doc_id", "text"), texts.select("doc_id", "toxic"))
+    rows = toxicity.score_toxicity(texts.where(late), model).collect()
+    assert len(rows) == 100
+    assert np.mean([r.toxic for r in rows]) > 0.95
+
+
 @pytest.mark.parametrize("known", ["toxic IS NULL", "toxic = 1", "toxic = 0"])
 def test_without_both_labels_nothing_is_toxic(labelled, docs, known):
     model = toxicity.fit_toxicity(labelled.select("doc_id", "text"), labelled.where(known).select("doc_id", "toxic"))
