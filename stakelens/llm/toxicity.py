@@ -233,13 +233,24 @@ def _first_training(known: DataFrame, codes: np.ndarray) -> tuple[Training, int]
     short = known.where(F.coalesce(F.length("text"), F.lit(0)) <= FIRST_CHARACTERS)
     ranked = [short.where(F.col("toxic") == k).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_TEXTS) for k in (0, 1)]
     chosen = F.broadcast(ranked[0].unionByName(ranked[1]).distinct())
-    rows = short.join(chosen, "doc_id", "left_semi").orderBy("doc_id").select("text", "toxic").toArrow()
-    parts = [_hashes(step) for step in text_steps(rows.to_batches())]
+    shared = known.sparkSession.sparkContext.broadcast(codes)
+
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in text_steps(batches):
+            hashes, first = _hashes(step)
+            number = pa.array(_number(shared.value, hashes).ravel().astype(np.int32))
+            words = pa.ListArray.from_arrays(pa.array((first * 3).astype(np.int32)), number)
+            yield pa.RecordBatch.from_arrays([step.rows.column("doc_id"), words, step.rows.column("toxic")], ["doc_id", "words", "toxic"])
+
+    # The driver gets the numbers of the words only, as it holds them all at once.
+    rows = short.join(chosen, "doc_id", "left_semi").select("doc_id", "text", "toxic")
+    rows = rows.mapInArrow(numbered, "doc_id long, words array<int>, toxic int").orderBy("doc_id").toArrow()
     rng = np.random.default_rng(11)
     training = _untrained(len(codes), rng)
-    if parts:
-        number = _number(codes, np.concatenate([h for h, _ in parts]))
-        first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in parts]))])
+    if len(rows):
+        words = rows["words"].combine_chunks()
+        number = words.flatten().to_numpy().reshape(-1, 3)
+        first = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy() // 3, dtype=np.int64)])
         for _ in range(EPOCHS):
             training = _learn(training, number, first, rows["toxic"].to_numpy(), rng.permutation(len(rows)))
     return training, len(rows)

@@ -154,17 +154,27 @@ def _mean_weight(features: np.ndarray, first: np.ndarray, weights: np.ndarray) -
     return np.diff(total) / np.maximum(np.diff(first), 1)
 
 
-def train(texts: list[str], sound: np.ndarray, rounds: int = 150) -> np.ndarray:
+def _shape_shares(rows: DataFrame) -> DataFrame:
+    """For each text its distinct shape features, each with its share of the text's words, and ``sound``."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_steps(batches):
+            words = words_of(texts, SPACED, lower=False)
+            sizes = np.diff(words.first)
+            key, count = np.unique(np.repeat(row_of(words.first), 2) * BUCKETS + shapes(texts, words).ravel(), return_counts=True)
+            row, feature = key // BUCKETS, key % BUCKETS
+            begin = pa.array(np.searchsorted(row, np.arange(len(sizes) + 1)).astype(np.int32))
+            columns = [pa.ListArray.from_arrays(begin, pa.array(v)) for v in (feature, count / sizes[row])]
+            yield pa.RecordBatch.from_arrays([*columns, texts.rows.column("sound")], ["features", "shares", "sound"])
+
+    return rows.mapInArrow(describe, "features array<long>, shares array<double>, sound int")
+
+
+def train(texts: pa.Table, rounds: int = 150) -> np.ndarray:
     """Weights of the shape features and, last, the bias, by logistic regression."""
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    parts = [(shapes(s, w), w.first) for s in text_steps([batch]) for w in [words_of(s, SPACED, lower=False)]]
-    features = np.concatenate([f for f, _ in parts]) if parts else np.empty((0, 2), np.int64)
-    sizes = np.concatenate([np.diff(f) for _, f in parts]) if parts else np.empty(0, np.int64)
-    # Equal features of a text are one entry with their share of its words.
-    row = np.repeat(np.arange(len(sizes)), sizes * 2)
-    key, count = np.unique(row * BUCKETS + features.ravel(), return_counts=True)
-    row, column = key // BUCKETS, key % BUCKETS
-    share = count / np.maximum(sizes[row], 1)
+    sound, features, shares = (texts[c].combine_chunks() for c in ("sound", "features", "shares"))
+    sound, sizes = sound.to_numpy(zero_copy_only=False), features.value_lengths().to_numpy(zero_copy_only=False)
+    row, column, share = np.repeat(np.arange(len(sizes)), sizes), features.flatten().to_numpy(), shares.flatten().to_numpy()
     weights, speed = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
     for _ in range(rounds):
         logit = np.bincount(row, share * weights[column], minlength=len(sizes)) + weights[-1]
@@ -202,8 +212,8 @@ def fit_quality(docs: DataFrame, most: int = TRAINING_TEXTS) -> np.ndarray:
         for label, patterns in known.items()
     ]
     chosen = F.broadcast(ranked[0].unionByName(ranked[1]))
-    rows = docs.join(chosen, "doc_id").select("text", "sound").toArrow()
-    return train(rows["text"].to_pylist(), rows["sound"].to_numpy())
+    # The driver gets the few distinct features of each text, not the texts.
+    return train(_shape_shares(docs.join(chosen, "doc_id").select("text", "sound")).toArrow())
 
 
 def score_texts(texts: Texts, weights: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -224,6 +225,19 @@ def test_quality_without_labels(spark, labelled):
     assert np.mean([keep == (i % 7 != 0) for i, keep in kept.items()]) > 0.98
 
 
+def test_quality_training_holds_no_texts_on_the_driver(spark):
+    text = F.concat(F.repeat(F.lit("quiet words about rivers and hills. "), 1200), F.col("doc_id").cast("string"))
+    junk = F.repeat(F.lit("%% ## $$ "), 3000)
+    docs = spark.range(200).withColumnRenamed("id", "doc_id").withColumn("text", F.when(F.col("doc_id") % 4 == 0, junk).otherwise(text))
+    tracemalloc.start()
+    weights = weak_quality.fit_quality(docs)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    size = docs.agg(F.sum(F.length("text"))).first()[0]
+    assert most < size, (most, size)
+    assert {r.keep for r in weak_quality.score_quality(docs.where("doc_id % 4 = 0"), weights).collect()} == {False}
+
+
 def test_domain_loss_prefers_the_target(labelled, docs, no_docs):
     rows = domain_loss.score_domain(docs, docs.where("doc_id >= 100 AND doc_id < 140").select("doc_id")).collect()
     assert next(r.difference for r in rows if r.doc_id == 0) is None
