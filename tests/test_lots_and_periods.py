@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 import random
 from collections import defaultdict, deque
 
@@ -117,6 +118,26 @@ def test_exposure_equals_following_all_transfers(spark, data_dir, sample):
     assert {(bytes(r.watched), bytes(r.address)): (r.hops, r.reached_at) for r in found} == wanted
 
 
+def test_exposure_does_not_store_what_is_known_once_a_round(spark, monkeypatch):
+    # Made-up transfers: one address sends to 3,000 others, the last of which begins a long chain.
+    start, name = dt.datetime(2025, 1, 1), lambda n: n.to_bytes(20, "big")
+    sent = [(1, n, 0) for n in range(2, 3002)] + [(n, n + 1, n - 3000) for n in range(3001, 3015)]
+    schema = "from_address binary, to_address binary, block_time timestamp, success boolean, value decimal(38,0)"
+    tx = spark.createDataFrame([(name(a), name(b), start + dt.timedelta(hours=h), True, Decimal(1)) for a, b, h in sent], schema)
+    stored, kind = [], type(tx)
+    checkpoint = kind.checkpoint
+
+    def counted(df, *args, **kw):
+        out = checkpoint(df, *args, **kw)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(kind, "checkpoint", counted)
+    found = watchlist_exposure(spark.createDataFrame([(name(1),)], "address binary"), tx).collect()
+    assert {(bytes(r.address), r.hops) for r in found} == {(name(n), max(1, n - 3000)) for n in range(2, 3016)}
+    assert sum(stored) < 8 * 3000
+
+
 def test_ledger_look_up(spark, data_dir):
     ledger = jobs.address_ledger(spark, f"{data_dir}/sf0.001")
     who = ledger.groupBy("address").count().orderBy(F.desc("count")).first()
