@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from stakelens import jobs
-from stakelens.plans.refresh import REPORTS
+from stakelens.plans.refresh import REPORTS, stage_inputs
 from stakelens.sources import loaders
 from stakelens.sources.publish import current_version, publish, read_published
 from stakelens.sources.readers import read_table
@@ -78,3 +80,21 @@ def test_refresh_publishes_every_report(spark, data_dir):
     for name in REPORTS:
         assert out[name] == getattr(jobs, name)(spark, folder).count()
         assert read_published(spark, root, f"reports/{name}").count() == out[name]
+
+
+def test_refresh_stages_rows_that_reports_add_up_together(spark, tmp_path):
+    start, name = dt.datetime(2025, 1, 1), lambda n: n.to_bytes(20, "big")
+    rows = [(i, start + dt.timedelta(days=i), i % 5, name(i % 5), 1000 + i) for i in range(200)]
+    withdrawals = spark.createDataFrame([*rows, *rows[:20]], "withdrawal_index long, block_time timestamp, validator_index long, address binary, amount long")
+    none = spark.createDataFrame([], "deposit_index long")
+    no_transfers = spark.createDataFrame([], "tx_hash binary, from_address binary, to_address binary")
+    coalesced = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesced)
+    spark.conf.set(coalesced, "false")
+    try:
+        staged = stage_inputs(none, withdrawals, no_transfers, str(tmp_path))[1]
+    finally:
+        spark.conf.set(coalesced, before)
+    assert staged.count() == 200
+    files = staged.select("validator_index", F.input_file_name().alias("file")).groupBy("validator_index").agg(F.countDistinct("file").alias("n"))
+    assert {r.n for r in files.collect()} == {1}
