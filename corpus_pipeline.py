@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 
 from stakelens.llm import contamination, ngram_join, piece_spans, toxicity, weak_quality
 from stakelens.llm.queries import PIECE_MODEL, held_out, table, tokenizer_file
-from stakelens.session import new_run_id, work_root
+from stakelens.session import bound_batches, new_run_id, work_root
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    bound_batches(spark)
     labels = table(spark, source, "labels").where(~held_out())
     return toxicity.remove_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def remove_junk(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    bound_batches(spark)
     return weak_quality.remove_junk(docs, weak_quality.fit_quality(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    bound_batches(spark)
     # Written once, so that every later reading finds the same key at a row.
     run = new_run_id()
     key, folder = f"row_{run}", f"{work_root(spark)}/keyed_rows/{run}"
@@ -45,10 +48,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    bound_batches(spark)
     return contamination.remove_contaminated(docs, table(spark, source, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    bound_batches(spark)
     return piece_spans.encode_documents(docs, tokenizer_file(PIECE_MODEL), spans=False)
 
 
