@@ -138,7 +138,7 @@ def _set_codes(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _parity(codes: np.ndarray) -> bytes:
     """For each hash value whether an odd number of the shingles has it, as bits."""
-    bits = int(min(_MOST_SKETCH_BITS, max(64, 2 ** int(np.ceil(np.log2(2 * max(1, len(codes))))))))
+    bits = int(min(_MOST_SKETCH_BITS, max(64, 2 ** int(np.ceil(np.log2(max(1, len(codes))))))))
     return np.packbits(np.bincount((codes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -227,7 +227,10 @@ def _index(docs: DataFrame, common: np.ndarray, similarity: tuple[int, int], buc
 
 
 def _shared_entries(table: pa.Table) -> pa.Table:
-    """Sets that share an entry, each with the one of them that shares most within the bucket."""
+    """Sets that share an entry, each with the one of them that shares most within the bucket.
+
+    Of the entries that just the same sets share, one is returned: near copies have most in common.
+    """
     join = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
     entry, node = join("entries", np.uint32), join("nodes", np.int64)
     order = np.lexsort([node, entry])
@@ -243,9 +246,12 @@ def _shared_entries(table: pa.Table) -> pa.Table:
     names, which = np.unique(node, return_inverse=True)
     degree = np.bincount(which, count[group] - 1, minlength=len(names))[which]
     order = np.lexsort([node, -degree, group])
-    leader = node[order][np.cumsum(count) - count] if len(count) else node
+    first = np.cumsum(count) - count
+    leader = node[order][first] if len(count) else node
+    members = _sums(mixed(node.view(np.uint64) + np.uint64(3)), first) + count.astype(np.uint64)
+    kept = np.isin(group, np.unique(members, return_index=True)[1])
     bucket = np.int64(table["bucket"][0].as_py())
-    return pa.table({"entry": (bucket << 32) | entry.astype(np.int64), "node": node, "leader": leader[group]})
+    return pa.table({"entry": (bucket << 32) | entry[kept].astype(np.int64), "node": node[kept], "leader": leader[group[kept]]})
 
 
 def _may_be_similar(size_a, parity_a: np.ndarray, size_b, parity_b: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
@@ -397,7 +403,7 @@ def _open_pairs(shared: DataFrame, known: DataFrame, sets: DataFrame, similarity
     groups = shared.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_ = groups.groupBy("entry").agg(F.count("*").alias("members"), F.min("component").alias("c"), F.max("component").alias("d"))
     held = groups.join(open_.where("members > 2 AND c < d").select("entry"), "entry")
-    held = held.groupBy(F.shiftright("entry", 32).alias("bucket"), "node").agg(F.collect_list("entry").alias("entries"), F.first("component").alias("component"))
+    held = held.groupBy(F.shiftright("entry", 32).alias("bucket"), "node").agg(F.collect_list("entry").alias("entries"), F.first("component").alias("component")).checkpoint()
     tiles = held.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_SETS).alias("tiles"))
     held = held.join(tiles, "bucket").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
     held = held.select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))

@@ -11,8 +11,10 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,15 @@ def test_similar_sets_always_share_an_index_entry():
             assert set(entry[owner == 0]) & set(entry[owner == 1])
 
 
+def test_one_entry_stands_for_all_that_the_same_sets_share():
+    entries, nodes = [1, 1, 1, 2, 2, 2, 3, 3, 4], [7, 8, 9, 7, 8, 9, 7, 8, 9]
+    packed = {"bucket": [2], "entries": [np.array(entries, np.uint32).tobytes()], "nodes": [np.array(nodes, np.int64).tobytes()]}
+    groups = {}
+    for row in ngram_join._shared_entries(pa.table(packed)).to_pylist():
+        groups.setdefault(row["entry"], []).append(row["node"])
+    assert sorted(groups.values()) == [[7, 8], [7, 8, 9]]
+
+
 def test_benchmark_windows_match_a_plain_search(spark, docs, texts):
     known = {i: t for i, t in texts}
     passage = " ".join(known[5].split()[50:75])
