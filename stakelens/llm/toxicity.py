@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.ngram_join import document_place, possible_rows
 from stakelens.llm.words import ALPHANUMERIC, LOWER, Texts, keep_texts, row_of, span_codes, text_steps, words_of
-from stakelens.session import ensure_checkpoint_dir
+from stakelens.session import new_run_id, work_root
 
 #: Most texts of each class, and characters of each, that training starts on.
 FIRST_TEXTS, FIRST_CHARACTERS = 2500, 20_000
@@ -315,13 +315,16 @@ def _with_thresholds(known: DataFrame, model: Model) -> Model:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on all documents with a label."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
     marked = labels.where("toxic IN (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("toxic"))
     # Only texts that may have a label are shuffled to meet it.
     keep = possible_rows(docs, marked)
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("place", document_place("doc_id"))
     rows = rows.mapInArrow(lambda batches: map(keep, batches), "doc_id long, text string, place long").drop("place")
-    known = rows.join(marked.hint("merge"), "doc_id").checkpoint()
+    # Stored compressed, as a checkpoint would hold all these texts at full length.
+    folder = f"{work_root(spark)}/labelled_texts/{new_run_id()}"
+    rows.join(marked.hint("merge"), "doc_id").write.option("compression", "zstd").parquet(folder)
+    known = spark.read.parquet(folder)
     texts = dict(known.groupBy("toxic").count().collect())
     if not texts.get(0) or not texts.get(1):
         return _nothing_learned()

@@ -211,6 +211,15 @@ def test_toxicity_learns_from_every_labelled_text(spark, labelled, monkeypatch):
     assert np.mean([r.toxic for r in rows]) > 0.95
 
 
+def test_labelled_texts_are_stored_compressed(spark, work_dir):
+    stored = lambda: sum(p.stat().st_size for p in Path(work_dir, "checkpoints").rglob("*") if p.is_file())
+    # Texts made up for this test.
+    texts = [(i, f"{('fine', 'vile')[i % 2]} words of text {i} " * 800, i % 2) for i in range(100)]
+    rows, before = spark.createDataFrame(texts, "doc_id long, text string, toxic int"), stored()
+    toxicity.fit_toxicity(rows.drop("toxic"), rows.drop("text"))
+    assert stored() - before < sum(len(t) for _, t, _ in texts) / 4
+
+
 @pytest.mark.parametrize("known", ["toxic IS NULL", "toxic = 1", "toxic = 0"])
 def test_without_both_labels_nothing_is_toxic(labelled, docs, known):
     model = toxicity.fit_toxicity(labelled.select("doc_id", "text"), labelled.where(known).select("doc_id", "toxic"))
