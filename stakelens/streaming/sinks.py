@@ -51,7 +51,8 @@ class AddedTotals:
         append_batch(df.select(self.key, F.unix_seconds("block_time").alias("second")), keys, batch_id)
         stored, batch = complete_rows(spark, keys), F.col(BATCH_COLUMN)
         first, last = stored.where(batch == batch_id).agg(F.min("second"), F.max("second")).first()
-        new = df.distinct()
+        # Dealt by key first: all cores then look for copies, however few files the batch has.
+        new = df.repartition(self.key).distinct()
         if first is not None:
             earlier = stored.where((batch < batch_id) & F.col("second").between(first, last))
             new = new.join(earlier.select(self.key), self.key, "left_anti")
