refresh_report_tables: add up withdrawals and transfers once for all reports

Symptom: each report read the stored withdrawals or transfers again, and several computed the same sums.
Evidence: at ten times sf0.1 a run read 35.0 million rows for 4.3 million of input; six reports group withdrawals by validator, two group transfers by address.
Fix: these two summaries are stored once per run, and the eight reports read them; reward and withdrawal totals now build on the validator rollup too.
Effect: at 1 GB of input CPU 1492 -> 1498 s, shuffle 8.10 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 5.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5941 -> 5221 s, shuffle 50.31 -> 46.58 GB, spill 0.00 -> 0.00 GB, read 51.15 -> 33.31 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1668 -> 1439 s, shuffle 8.42 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 10.08 -> 6.16 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.classifiers import EXIT_THRESHOLD_GWEI, REWARD_LIMIT_GWEI
 
 
-def validator_rollup(withdrawals: DataFrame) -> DataFrame:
+def validator_rollup(withdrawals: DataFrame, *more: Column) -> DataFrame:
     """One row per ``(subject, validator_index)`` of de-duplicated, subject-keyed withdrawals.
 
     ``withdrawals``: count; ``withdrawn_gwei``: sum; ``rewards_gwei``: sum of amounts under
     1 ETH, 0 if none; ``peak_gwei``: largest amount; ``first_activity`` / ``last_activity``.
     All amounts stay exact gwei. Grouping on the validator as well as the address keeps a
     hot address spread over many tasks; partial aggregation runs before the shuffle.
+    ``more`` adds measures.
     """
     amount = F.col("amount")
     return withdrawals.groupBy("subject", "validator_index").agg(
@@ -26,6 +27,19 @@ def validator_rollup(withdrawals: DataFrame) -> DataFrame:
         F.max(amount).alias("peak_gwei"),
         F.min("block_time").alias("first_activity"),
         F.max("block_time").alias("last_activity"),
+        *more,
+    )
+
+
+def reward_rollup(withdrawals: DataFrame) -> DataFrame:
+    """:func:`validator_rollup` that also counts and dates each validator's rewards.
+
+    ``reward_events``: withdrawals under 1 ETH; ``first_reward`` / ``last_reward``: NULL if none.
+    """
+    reward = F.col("amount") < REWARD_LIMIT_GWEI
+    at = F.when(reward, F.col("block_time"))
+    return validator_rollup(
+        withdrawals, F.count(F.when(reward, 1)).alias("reward_events"), F.min(at).alias("first_reward"), F.max(at).alias("last_reward")
     )
 
 

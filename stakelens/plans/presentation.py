@@ -76,7 +76,7 @@ def watchlist_dashboard(
         semi_join_subjects(withdrawals, "address", watchlist),
         ends[0].unionByName(ends[1]),
     )
-    reports = build_reports(*stage_inputs(*narrowed, root), as_of, rank_col=RANK)
+    reports = build_reports(*stage_inputs(*narrowed, root), root, as_of, rank_col=RANK)
     shown = None
     for name, report in reports.items():
         values = titled_values(semi_join_subjects(report, "subject", watchlist), name)

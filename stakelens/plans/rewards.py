@@ -27,6 +27,7 @@ from stakelens.functions.numeric import (
 )
 from stakelens.operators.combine import combine_summaries, full_combine
 from stakelens.operators.quantiles import histogram_lower_median, lower_median, with_histogram_ranks
+from stakelens.operators.rollups import reward_rollup
 from stakelens.operators.scope import Addresses, reward_withdrawals, trailing_days
 from stakelens.operators.series import moving_average, running_total, top_k
 from stakelens.plans._inputs import deposits_of, requested_subjects, withdrawals_of
@@ -46,24 +47,27 @@ def reward_measures(
     as_of: dt.date | str | None = None,
     *,
     deduplicated: bool = False,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Unrounded reward summary per subject (every address of deposits or withdrawals).
 
-    One conditional aggregation over the withdrawals gives both the reward measures and
-    the withdrawal total, so the table is scanned once.
+    One rollup of the withdrawals by validator gives both the reward measures and the
+    withdrawal total, so the table is scanned once, or not at all if its ``rollup`` is given.
     """
     until = ts_lit(as_of_instant(as_of))
     staked = deposits_of(deposits, addresses, deduplicated, columns=["amount_staked"]).groupBy("subject").agg(
         eth_sum("amount_staked").alias("staked")
     )
-    reward = _is_reward()
-    w = withdrawals_of(withdrawals, addresses, deduplicated).groupBy("subject").agg(
-        F.count(F.when(reward, F.lit(1))).alias("reward_events"),
-        F.sum(F.when(reward, F.col("amount"))).alias("rewards_gwei"),
-        F.countDistinct(F.when(reward, F.col("validator_index"))).alias("earning_validators"),
-        F.min(F.when(reward, F.col("block_time"))).alias("first_reward"),
-        F.max(F.when(reward, F.col("block_time"))).alias("last_reward"),
-        F.sum("amount").alias("withdrawn_gwei"),
+    if rollup is None:
+        rollup = reward_rollup(withdrawals_of(withdrawals, addresses, deduplicated))
+    earning = F.col("reward_events") > 0
+    w = rollup.groupBy("subject").agg(
+        F.sum("reward_events").alias("reward_events"),
+        F.sum(F.when(earning, F.col("rewards_gwei"))).alias("rewards_gwei"),
+        F.count(F.when(earning, F.col("validator_index"))).alias("earning_validators"),
+        F.min("first_reward").alias("first_reward"),
+        F.max("last_reward").alias("last_reward"),
+        F.sum("withdrawn_gwei").alias("withdrawn_gwei"),
     )
     base = requested_subjects(deposits.sparkSession, addresses)
     joined = full_combine(staked, w) if base is None else combine_summaries(base, staked, w)
@@ -115,13 +119,14 @@ def reward_summary(
     as_of: dt.date | str | None = None,
     *,
     deduplicated: bool = False,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Reward totals, return on stake, estimated APR and a rating per subject.
 
     ``as_of`` (a date taken at 00:00 UTC, default 2026-07-01) replaces "today" in the APR
     only; later rows still count.
     """
-    m = reward_measures(deposits, withdrawals, addresses, as_of, deduplicated=deduplicated)
+    m = reward_measures(deposits, withdrawals, addresses, as_of, deduplicated=deduplicated, rollup=rollup)
     return present_reward_summary(m, "subject")
 
 

@@ -53,8 +53,10 @@ def _flow_aggregates() -> list:
     ]
 
 
-def flow_measures(transactions: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False) -> DataFrame:
-    """Unrounded per-subject flows in exact wei."""
+def flow_measures(transactions: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False, flows: DataFrame | None = None) -> DataFrame:
+    """Unrounded per-subject flows in exact wei, or ``flows`` if they are stored already."""
+    if flows is not None:
+        return flows
     legs = legs_of(transactions, addresses, deduplicated)
     return legs.groupBy("subject").agg(
         *_flow_aggregates(),
@@ -81,13 +83,13 @@ def present_flow_summary(m: DataFrame, *lead: str) -> DataFrame:
     )
 
 
-def flow_summary(transactions: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False) -> DataFrame:
+def flow_summary(transactions: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False, flows: DataFrame | None = None) -> DataFrame:
     """Inflow, outflow, net flow, gas and active span per address with a value transfer.
 
     With literal addresses every requested subject gets a row; one without transfers
     has 0 transfers and NULL elsewhere.
     """
-    m = flow_measures(transactions, addresses, deduplicated=deduplicated)
+    m = flow_measures(transactions, addresses, deduplicated=deduplicated, flows=flows)
     base = requested_subjects(transactions.sparkSession, addresses)
     if base is not None:
         m = combine_summaries(base, m).fillna(0, subset=["transfers"])

@@ -44,9 +44,14 @@ from stakelens.plans._inputs import requested_subjects, withdrawals_of
 VALIDATOR_STAKE_ETH = 32.0
 
 
-def validator_rollup(withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False) -> DataFrame:
-    """One row per ``(subject, validator_index)``: counts, totals, rewards, peak and span."""
-    return rollup_withdrawals(withdrawals_of(withdrawals, addresses, deduplicated))
+def validator_rollup(
+    withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False, rollup: DataFrame | None = None
+) -> DataFrame:
+    """One row per ``(subject, validator_index)``: counts, totals, rewards, peak and span.
+
+    Reports pass on a ``rollup`` of the same withdrawals that is stored already, if they have one.
+    """
+    return rollup_withdrawals(withdrawals_of(withdrawals, addresses, deduplicated)) if rollup is None else rollup
 
 
 def validator_measures(rollup: DataFrame) -> DataFrame:
@@ -79,22 +84,22 @@ def present_validator_summary(m: DataFrame, *lead: str) -> DataFrame:
     )
 
 
-def validator_summary(withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False) -> DataFrame:
+def validator_summary(withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False, rollup: DataFrame | None = None) -> DataFrame:
     """Per subject: validators, exited and active counts, per-validator averages.
 
     With literal addresses every requested subject gets a row, one without withdrawals
     having 0 validators and NULL elsewhere.
     """
-    m = validator_measures(validator_rollup(withdrawals, addresses, deduplicated=deduplicated))
+    m = validator_measures(validator_rollup(withdrawals, addresses, deduplicated=deduplicated, rollup=rollup))
     base = requested_subjects(withdrawals.sparkSession, addresses)
     if base is not None:
         m = combine_summaries(base, m).fillna(0, subset=["validators"])
     return present_validator_summary(m, "subject")
 
 
-def validator_status_breakdown(withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False) -> DataFrame:
+def validator_status_breakdown(withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False, rollup: DataFrame | None = None) -> DataFrame:
     """Per subject, validators in four lifecycle classes with withdrawal and reward totals."""
-    r = validator_rollup(withdrawals, addresses, deduplicated=deduplicated).withColumn(
+    r = validator_rollup(withdrawals, addresses, deduplicated=deduplicated, rollup=rollup).withColumn(
         "status", lifecycle_status("peak_gwei", "rewards_gwei")
     )
     g = r.groupBy("subject", "status").agg(
@@ -128,13 +133,13 @@ def _validator_performance(r: DataFrame) -> DataFrame:
     )
 
 
-def top_validators(withdrawals: DataFrame, addresses: Addresses = None, k: int = 10, *, deduplicated: bool = False, rank_col: str | None = None) -> DataFrame:
+def top_validators(withdrawals: DataFrame, addresses: Addresses = None, k: int = 10, *, deduplicated: bool = False, rank_col: str | None = None, rollup: DataFrame | None = None) -> DataFrame:
     """Per subject, the ``k`` validators with the highest rewards (above 0).
 
     Ties go to the lower validator index. ``days_active`` counts both end days, so a
     single reward is annualized at 365.25 times its amount.
     """
-    r = validator_rollup(withdrawals, addresses, deduplicated=deduplicated).where(F.col("rewards_gwei") > 0)
+    r = validator_rollup(withdrawals, addresses, deduplicated=deduplicated, rollup=rollup).where(F.col("rewards_gwei") > 0)
     top = top_k(r, k, [F.col("rewards_gwei").desc(), F.col("validator_index").asc()], rank_col=rank_col or "_rank")
     p = _validator_performance(top)
     return p.select(
@@ -174,9 +179,9 @@ def _present_cohorts(g: DataFrame, *lead: str) -> DataFrame:
     )
 
 
-def validator_cohorts(withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False) -> DataFrame:
+def validator_cohorts(withdrawals: DataFrame, addresses: Addresses = None, *, deduplicated: bool = False, rollup: DataFrame | None = None) -> DataFrame:
     """Per subject, validators grouped by the UTC quarter of their first withdrawal."""
-    r = validator_rollup(withdrawals, addresses, deduplicated=deduplicated).withColumn(
+    r = validator_rollup(withdrawals, addresses, deduplicated=deduplicated, rollup=rollup).withColumn(
         "cohort", quarter_start("first_activity")
     )
     g = _cohort_measures(r, ["subject", "cohort"])

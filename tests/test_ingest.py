@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stakelens import jobs
-from stakelens.plans.refresh import REPORTS, stage_inputs
+from stakelens.plans.refresh import REPORTS, build_reports, stage_inputs
 from stakelens.sources import loaders
 from stakelens.sources.publish import current_version, publish, read_published
 from stakelens.sources.readers import read_table
-from stakelens.sources.schemas import WITHDRAWALS
+from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
 
 
 def test_quality_summary_adds_up(spark, data_dir):
@@ -98,3 +98,27 @@ def test_refresh_stages_rows_that_reports_add_up_together(spark, tmp_path):
     assert staged.count() == 200
     files = staged.select("validator_index", F.input_file_name().alias("file")).groupBy("validator_index").agg(F.countDistinct("file").alias("n"))
     assert {r.n for r in files.collect()} == {1}
+
+
+def test_reports_share_what_is_added_up_once(spark, tmp_path):
+    """Few reports read single rows; missing values count in sums as they do in these."""
+    day, a = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), b"\x01" * 20
+    # Made-up withdrawals: of two validators, an unknown one, without an amount, exits and no rewards.
+    rows = [
+        (0, day, a, 7, 500), (1, day + dt.timedelta(days=2), a, 7, 700), (2, day, a, 8, 32_000_000_000), (3, day, a, None, 100),
+        (4, day, a, 9, None), (5, day, b"\x02" * 20, 9, 33_000_000_000), (6, day, None, 5, 40), (6, day, None, 5, 40),
+    ]
+    tables = (spark.createDataFrame([], DEPOSITS), spark.createDataFrame(rows, WITHDRAWALS), spark.createDataFrame([], TRANSACTIONS))
+    staged = stage_inputs(*tables, str(tmp_path))
+    reports = build_reports(*staged, str(tmp_path))
+    readers = lambda table: {name for name, report in reports.items() if set(table.inputFiles()) & set(report.inputFiles())}
+    assert readers(staged[1]) == {"daily_rewards"}
+    assert readers(staged[2]) == {"monthly_flows", "top_counterparties", "transfer_size_distribution"}
+
+    by_subject = lambda name, *columns: {r[0] and bytes(r[0]): tuple(r)[1:] for r in reports[name].select("subject", *columns).collect()}
+    assert by_subject("staking_overview", "validators", "withdrawals", "withdrawn_eth") == {
+        a: (3, 5, 32.0), b"\x02" * 20: (1, 1, 33.0), None: (1, 1, 0.0)
+    }
+    assert by_subject("reward_summary", "reward_events", "earning_validators", "avg_reward_eth", "days_earning") == {
+        a: (3, 1, 0.0, 2), b"\x02" * 20: (0, 0, None, None), None: (1, 1, 0.0, 0)
+    }
