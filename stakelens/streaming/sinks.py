@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.session import new_run_id
@@ -48,13 +48,14 @@ class AddedTotals:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark, keys = df.sparkSession, f"{self.path}/keys"
         # Whole seconds, as Parquet keeps no ranges for timestamps by which files could be skipped.
-        append_batch(df.select(self.key, F.unix_seconds("block_time").alias("second")), keys, batch_id)
-        stored, batch = complete_rows(spark, keys), F.col(BATCH_COLUMN)
-        first, last = stored.where(batch == batch_id).agg(F.min("second"), F.max("second")).first()
+        span = Observation()
+        seen = df.select(self.key, F.unix_seconds("block_time").alias("second"))
+        append_batch(seen.observe(span, F.min("second").alias("first"), F.max("second").alias("last")), keys, batch_id)
+        first, last = span.get["first"], span.get["last"]
         # Dealt by key first: all cores then look for copies, however few files the batch has.
         new = df.repartition(self.key).distinct()
         if first is not None:
-            earlier = stored.where((batch < batch_id) & F.col("second").between(first, last))
+            earlier = complete_rows(spark, keys).where((F.col(BATCH_COLUMN) < batch_id) & F.col("second").between(first, last))
             new = new.join(earlier.select(self.key), self.key, "left_anti")
         append_batch(self.totals(new), f"{self.path}/totals", batch_id)
 

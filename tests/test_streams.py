@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stakelens.sources.schemas import DEPOSITS, TRANSACTIONS, WITHDRAWALS
-from stakelens.streaming import jobs
+from stakelens.streaming import jobs, sinks
 
 T0 = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
 A, B = b"\x01" * 20, b"\x02" * 20
@@ -69,3 +69,15 @@ def test_daily_deposits_stream(spark, work_dir):
         expected[key] = (len(members), sum(amounts) if amounts else None, len({s for s, _ in members}))
     got = jobs.read_daily_deposits(spark, out).withColumn("day", F.to_date("day")).collect()
     assert {(bytes(r.subject), r.day): tuple(r)[2:] for r in got} == expected
+
+
+def test_batches_find_earlier_copies_without_reading_their_own_keys(spark, tmp_path, monkeypatch):
+    # Made-up rows: the second batch repeats the first; rows without a key or time can't be told from new ones.
+    first = [(1, T0), (2, T0), (3, None), (None, T0)]
+    batches = [first, [*first[1:], (2, T0), (4, T0)], [], [(5, None)]]
+    stored = sinks.complete_rows
+    monkeypatch.setattr(sinks, "complete_rows", lambda spark, path: stored(spark, path).where(F.col(sinks.BATCH_COLUMN) < 1))
+    add = sinks.AddedTotals(str(tmp_path), "key", lambda new: new.groupBy().agg(F.count("*").alias("n")))
+    for number, rows in enumerate(batches):
+        add(spark.createDataFrame(rows, "key long, block_time timestamp"), number)
+    assert sorted((r[sinks.BATCH_COLUMN], r.n) for r in stored(spark, f"{tmp_path}/totals").collect()) == [(0, 4), (1, 3), (2, 0), (3, 1)]
